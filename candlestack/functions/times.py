@@ -18,7 +18,9 @@ ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 COMPACT_PATTERN = r"^[0-9]{8}T[0-9]{6}Z$"
 DIGITS_PATTERN = r"^[0-9]{1,15}$"
 
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a zone-less timestamp."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c: Column | str) -> Column:
@@ -51,7 +53,7 @@ def epoch_ms_to_ntz(ms: Column | str) -> Column:
     """Epoch milliseconds to a zone-less timestamp, the fraction of a second truncated."""
     ms = _col(ms).cast("long")
     whole_seconds = F.floor(ms / F.lit(1000))
-    return F.timestamp_add("SECOND", whole_seconds, EPOCH)
+    return F.timestamp_add("SECOND", whole_seconds, epoch())
 
 
 def ntz_to_iso(ts: Column | str) -> Column:
@@ -80,7 +82,7 @@ def candle_instant(c: Column | str) -> Column:
 
 def time_key(ts: Column | str) -> Column:
     """Time dimension id: whole seconds since 1970-01-01 00:00:00."""
-    return F.timestamp_diff("SECOND", EPOCH, _col(ts))
+    return F.timestamp_diff("SECOND", epoch(), _col(ts))
 
 
 def day_of_week(ts: Column | str) -> Column:

@@ -17,7 +17,10 @@ from candlestack.operators.sizing import broadcast_if_small
 from candlestack.operators.warehouse import all_present
 
 SERIES = ["coin_key", "currency_key", "interval_key"]
-HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def hours(n: int = 1):
+    return F.make_dt_interval(F.lit(0), F.lit(n))
 
 
 def daily_candles(fact: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def hourly_returns(fact: DataFrame) -> DataFrame:
     rows = fact.where(all_present([*SERIES, "open_time_utc", "close_price"])) \
         .select(*SERIES, "open_time_utc", "close_price")
     prev = rows.where(F.col("close_price") != 0).select(
-        *SERIES, (F.col("open_time_utc") + HOUR).alias("open_time_utc"),
+        *SERIES, (F.col("open_time_utc") + hours()).alias("open_time_utc"),
         F.col("close_price").alias("_prev"))
     j = rows.join(prev, [*SERIES, "open_time_utc"])
     ret = F.col("close_price").cast("double") / F.col("_prev").cast("double") - F.lit(1.0)
@@ -69,21 +72,21 @@ def candle_gaps(fact: DataFrame, coins: DataFrame) -> DataFrame:
     Only these boundary rows are ordered per series, to pair each island end
     with the next start.
     """
-    hours = fact.where(all_present([*SERIES, "open_time_utc"])) \
+    present = fact.where(all_present([*SERIES, "open_time_utc"])) \
         .select(*SERIES, "open_time_utc").distinct()
-    shifted_back = hours.select(*SERIES, (F.col("open_time_utc") - HOUR).alias("open_time_utc"))
-    shifted_fwd = hours.select(*SERIES, (F.col("open_time_utc") + HOUR).alias("open_time_utc"))
+    shifted_back = present.select(*SERIES, (F.col("open_time_utc") - hours()).alias("open_time_utc"))
+    shifted_fwd = present.select(*SERIES, (F.col("open_time_utc") + hours()).alias("open_time_utc"))
     key = [*SERIES, "open_time_utc"]
-    starts = hours.join(shifted_fwd, key, "left_anti").withColumn("_kind", F.lit(0))
-    ends = hours.join(shifted_back, key, "left_anti").withColumn("_kind", F.lit(1))
+    starts = present.join(shifted_fwd, key, "left_anti").withColumn("_kind", F.lit(0))
+    ends = present.join(shifted_back, key, "left_anti").withColumn("_kind", F.lit(1))
     bounds = ends.unionByName(starts)
     w = Window.partitionBy(*SERIES).orderBy("open_time_utc", "_kind")
     nxt = bounds.withColumn("_next", F.lead("open_time_utc").over(w)) \
         .withColumn("_next_kind", F.lead("_kind").over(w))
     gaps = nxt.where((F.col("_kind") == 1) & (F.col("_next_kind") == 0) & F.col("_next").isNotNull()
                      & (F.col("_next") > F.col("open_time_utc")))
-    gap_start = F.col("open_time_utc") + HOUR
-    gap_end = F.col("_next") - HOUR
+    gap_start = F.col("open_time_utc") + hours()
+    gap_end = F.col("_next") - hours()
     missing = (F.timestamp_diff("HOUR", gap_start, gap_end) + 1).cast("long")
     out = gaps.select(*SERIES, gap_start.alias("gap_start"), gap_end.alias("gap_end"),
                       missing.alias("missing_hours")).where(F.col("missing_hours") > 0)

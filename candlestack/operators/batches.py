@@ -13,7 +13,11 @@ from candlestack import schemas
 from candlestack.functions import times
 
 BATCH = "batch_file"
-LOAD_ORDER = F.struct("batch_modified_at", "batch_file")
+
+
+def load_order():
+    """A batch's place in load order: modification time, then name."""
+    return F.struct("batch_modified_at", "batch_file")
 VERSION_COLS = [*schemas.MEASURES, "number_of_trades"]
 
 
@@ -26,7 +30,7 @@ def newest_batch_name(tidy: DataFrame) -> tuple[str, object]:
 
     One aggregate over two columns; fails when there is no batch.
     """
-    row = tidy.agg(F.max(LOAD_ORDER).alias("m")).first()
+    row = tidy.agg(F.max(load_order()).alias("m")).first()
     if row is None or row["m"] is None:
         raise NoBatchError("no tidy batch to load")
     return row["m"]["batch_file"], row["m"]["batch_modified_at"]
@@ -128,7 +132,7 @@ def batch_overlap_report(tidy: DataFrame) -> DataFrame:
     partitioned by candle, which bound each task to one candle's batches.
     """
     rows = _candles_with_versions(tidy).select(
-        LOAD_ORDER.alias("load_key"), BATCH, *CANDLE, "version").distinct()
+        load_order().alias("load_key"), BATCH, *CANDLE, "version").distinct()
     by_candle = Window.partitionBy(*CANDLE)
     by_version = Window.partitionBy(*CANDLE, "version")
     marked = rows.select(

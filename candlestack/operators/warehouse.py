@@ -273,11 +273,12 @@ FOREIGN_KEYS = [("coin_key", "dim_coin", "coin_key"), ("currency_key", "dim_curr
                 ("close_time_utc", "dim_time", "ts_utc")]
 
 
-def _violations(df: DataFrame, table: str, rule: str, cols: list[str], cond: Column) -> DataFrame:
-    first = df.columns[0]
+def _violations(df: DataFrame, table: str, rule: str, cols: list[str], cond: Column,
+                ref: str) -> DataFrame:
+    """Violation rows; ``ref`` is the table's first column, reported as the row's reference."""
     return df.where(cond).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                                  F.lit(",".join(cols)).alias("column_names"),
-                                 F.col(first).cast("string").alias("row_ref"))
+                                 F.col(ref).cast("string").alias("row_ref"))
 
 
 def _shared(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -296,19 +297,21 @@ def check_constraints(tables: dict[str, DataFrame], names: dict[str, str] | None
     parts = []
     for t, df in tables.items():
         pk = PRIMARY_KEYS[t]
-        parts.append(_violations(df, names[t], "primary_key", [pk], F.col(pk).isNull()))
-        parts.append(_violations(_shared(df, [pk]), names[t], "primary_key", [pk], F.lit(True)))
+        first = df.columns[0]
+        parts.append(_violations(df, names[t], "primary_key", [pk], F.col(pk).isNull(), first))
+        parts.append(_violations(_shared(df, [pk]), names[t], "primary_key", [pk], F.lit(True), first))
         uk = UNIQUE_KEYS[t]
-        parts.append(_violations(_shared(df, uk), names[t], "unique", uk, F.lit(True)))
+        parts.append(_violations(_shared(df, uk), names[t], "unique", uk, F.lit(True), first))
         if t != "fact_candle":
             for c in df.columns:
                 if c != pk:
-                    parts.append(_violations(df, names[t], "not_null", [c], F.col(c).isNull()))
+                    parts.append(_violations(df, names[t], "not_null", [c], F.col(c).isNull(), first))
     fact = tables["fact_candle"]
     for col, dim, dim_col in FOREIGN_KEYS:
         ref = broadcast_if_small(tables[dim].select(F.col(dim_col).alias(col)).distinct())
         orphans = fact.where(F.col(col).isNotNull()).join(ref, col, "left_anti")
-        parts.append(_violations(orphans, names["fact_candle"], "foreign_key", [col], F.lit(True)))
+        parts.append(_violations(orphans, names["fact_candle"], "foreign_key", [col], F.lit(True),
+                                 fact.columns[0]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

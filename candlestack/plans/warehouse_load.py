@@ -25,7 +25,7 @@ from candlestack import schemas
 from candlestack.functions import times
 from candlestack.operators import staging
 from candlestack.operators import warehouse as W
-from candlestack.operators.batches import LOAD_ORDER, newest_batch_name
+from candlestack.operators.batches import load_order, newest_batch_name
 from candlestack.operators.keys import assign_surrogate_keys, next_key_floor
 from candlestack.operators.sizing import broadcast_if_small
 from candlestack.session import materialize
@@ -108,7 +108,7 @@ def batch_verdicts(tidy: DataFrame) -> DataFrame:
     for m in schemas.MEASURES:
         bad_measure = bad_measure | staging.measure_rejected(F.col(m))
     extra = tidy.groupBy("batch_file").agg(F.bool_or(bad_measure).alias("bad_measure"),
-                                           F.max(LOAD_ORDER).alias("load_key"))
+                                           F.max(load_order()).alias("load_key"))
     v = ready.join(extra, "batch_file")
     reason = F.lit(None).cast("string")
     for rule in reversed(FAILURE_ORDER):
@@ -198,7 +198,7 @@ def replay_into_store(tidy: DataFrame, store: WarehouseStore) -> int:
     if done:
         bound = F.struct(F.lit(done[0]).cast("timestamp_ntz").alias("batch_modified_at"),
                          F.lit(done[1]).alias("batch_file"))
-        pending = tidy.where(LOAD_ORDER > bound)
+        pending = tidy.where(load_order() > bound)
     if pending.limit(1).count() == 0:
         return version
     result = replay_batches(wh, pending, dedupe=not manifest.get("key_enforced", False))
