@@ -160,17 +160,45 @@ def trade_count_overflow(tidy: DataFrame) -> DataFrame:
 
 
 def check_batch(rows: DataFrame) -> None:
-    """Raise ``LoadError`` if a staged-to-be batch breaks a load rule.
+    """Raise ``LoadError`` if a batch breaks a load rule.
 
-    ``rows`` is one batch with its tidy columns (text times).  The checks run
-    as aggregates over the batch; nothing is collected but the verdict.
+    ``rows`` is one batch with its tidy columns (text times).  All rules are
+    evaluated by one job: three small aggregates whose verdicts are unioned,
+    so only the names of broken rules reach the driver.
     """
-    if label_conflicts(rows, []).limit(1).count():
-        raise LoadError("label_conflict", "a coin carries two labels in one batch")
-    null_label = F.col("coin_id").isNotNull() & (F.col("symbol").isNull() | F.col("name").isNull())
-    if rows.where(null_label).limit(1).count():
-        raise LoadError("null_label", "a coin has a null symbol or name")
-    if repeated_candles(rows, []).limit(1).count():
-        raise LoadError("repeated_candle", "a candle key occurs twice in one batch")
-    if rows.where(candle_key_present() & trade_overflow(F.col("number_of_trades"))).limit(1).count():
-        raise LoadError("trade_overflow", "a trade count does not fit a 32-bit integer")
+    labels = (rows.where(F.col("coin_id").isNotNull())
+              .groupBy("coin_id")
+              .agg(F.count_distinct(F.struct("symbol", "name")).alias("labels"),
+                   F.bool_or(F.col("symbol").isNull() | F.col("name").isNull()).alias("null_label")))
+    label_rules = labels.select(
+        F.explode(F.array(
+            F.when(F.col("labels") > 1, F.lit("label_conflict")),
+            F.when(F.col("null_label"), F.lit("null_label")))).alias("rule"))
+    repeated = (rows.where(candle_key_present())
+                .groupBy("coin_id", "vs_currency", "open_time").count()
+                .where(F.col("count") > 1).select(F.lit("repeated_candle").alias("rule")))
+    bad_time = F.lit(False)
+    for n in schemas.TIME_COLUMNS:
+        bad_time = bad_time | time_text_rejected(F.col(n))
+    bad_measure = F.lit(False)
+    for n in schemas.MEASURES:
+        bad_measure = bad_measure | measure_rejected(F.col(n))
+    row_rules = rows.select(F.explode(F.array(
+        F.when(candle_key_present() & trade_overflow(F.col("number_of_trades")), F.lit("trade_overflow")),
+        F.when(bad_time | bad_measure, F.lit("bad_value")))).alias("rule"))
+    broken = {r["rule"] for r in label_rules.unionByName(repeated).unionByName(row_rules)
+              .where(F.col("rule").isNotNull()).distinct().collect()}
+    for rule in RULE_ORDER:
+        if rule in broken:
+            raise LoadError(rule, RULE_TEXT[rule])
+
+
+# Load rules in the order a failure is reported, with their meaning.
+RULE_ORDER = ["bad_value", "label_conflict", "null_label", "repeated_candle", "trade_overflow"]
+RULE_TEXT = {
+    "bad_value": "a value does not fit its staging type",
+    "label_conflict": "a coin carries two labels in one batch",
+    "null_label": "a coin has a null symbol or name",
+    "repeated_candle": "a candle key occurs twice in one batch",
+    "trade_overflow": "a trade count does not fit a 32-bit integer",
+}

@@ -25,6 +25,7 @@ from candlestack.functions import times
 from candlestack.operators.keys import assign_surrogate_keys, next_key_floor
 from candlestack.operators.sizing import broadcast_if_small
 from candlestack.operators.staging import LoadError
+from candlestack.session import materialize
 
 KEY = schemas.FACT_KEY
 TRACKED = schemas.FACT_TRACKED
@@ -240,8 +241,13 @@ def upsert_fact_candle(fact: DataFrame, incoming: DataFrame, id_floor: int | Non
     next_known = joined.select(
         F.col("o.candle_id").alias("candle_id"), *[F.col("o." + k).alias(k) for k in KEY],
         *[F.when(matched, F.col("n." + c)).otherwise(F.col("o." + c)).alias(c) for c in TRACKED])
-    hits = joined.where(matched).select(*[F.col("n." + k).alias(k) for k in KEY],
-                                        differs("o", "n", TRACKED).alias("_changed"))
+    # Only the fact's rows inside the batch's time range can match; the range
+    # filter reaches the Parquet scan and skips row groups and date folders.
+    bounds = incoming.agg(F.min("open_time_utc"), F.max("open_time_utc")).first()
+    probe = fact.where(F.col("open_time_utc").between(bounds[0], bounds[1])).alias("o") \
+        if bounds[0] is not None else fact.where(F.lit(False)).alias("o")
+    hits = materialize(probe.join(inc, _key_match("o", "n")).select(
+        *[F.col("n." + k).alias(k) for k in KEY], differs("o", "n", TRACKED).alias("_changed")))
     hits_stats = hits.agg(F.count("*").alias("m"), times.count_where(F.col("_changed")).alias("u")).first()
     new = incoming.join(broadcast_if_small(hits.select(*KEY)), KEY, "left_anti")
     floor = id_floor if id_floor is not None else next_key_floor(fact.select("candle_id"))

@@ -111,13 +111,13 @@ def upsert_dim_coin(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     members = W.coin_members(_newest(spark, root))
     W.check_coin_members(members)
-    floor, _ = WL.key_floors(wh)
+    floor, _, _ = WL.key_floors(wh)
     return W.upsert_dim_coin(wh.dim_coin, members, floor)
 
 
 def insert_dim_currency(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    _, floor = WL.key_floors(wh)
+    _, floor, _ = WL.key_floors(wh)
     return W.insert_dim_currency(wh.dim_currency, _newest(spark, root), floor)
 
 

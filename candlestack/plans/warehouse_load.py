@@ -43,38 +43,49 @@ class LoadResult:
         return self.inserts > 0 or self.updates > 0
 
 
-def key_floors(wh: W.Warehouse) -> tuple[int, int]:
-    """Floors for new coin and currency keys.
+def key_floors(wh: W.Warehouse) -> tuple[int, int, int]:
+    """Floors for new coin, currency and candle keys.
 
-    They are above every dimension key and every key the fact refers to, so
-    a fact row pointing at a missing member never gets attached to a new one.
+    Coin and currency keys start above every dimension key and every key the
+    fact refers to, so a fact row pointing at a missing member never gets
+    attached to a new one.  The fact is scanned once, for all three maxima.
     """
-    coin = next_key_floor(wh.dim_coin.select("coin_key"), wh.fact_candle.select("coin_key"))
-    cur = next_key_floor(wh.dim_currency.select("currency_key"), wh.fact_candle.select("currency_key"))
-    return coin, cur
+    f = wh.fact_candle.agg(F.max("coin_key"), F.max("currency_key"), F.max("candle_id")).first()
+    coin = max(next_key_floor(wh.dim_coin.select("coin_key")), f[0] or 0)
+    cur = max(next_key_floor(wh.dim_currency.select("currency_key")), f[1] or 0)
+    return coin, cur, int(f[2] or 0)
 
 
 def next_dimensions(wh: W.Warehouse, batch_rows: DataFrame, staged: DataFrame,
-                    interval=W.ONE_HOUR) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    coin_floor, cur_floor = key_floors(wh)
+                    interval=W.ONE_HOUR, floors: tuple[int, int, int] | None = None
+                    ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The four dimensions after upserting one batch's members."""
+    coin_floor, cur_floor, _ = floors or key_floors(wh)
     members = W.coin_members(batch_rows)
     W.check_coin_members(members)
-    coins = W.upsert_dim_coin(wh.dim_coin, members, coin_floor)
-    currencies = W.insert_dim_currency(wh.dim_currency, batch_rows, cur_floor)
-    intervals = W.seed_dim_interval(wh.dim_interval, *interval)
-    time_dim = W.insert_dim_time(wh.dim_time, W.batch_instants(staged))
+    coins = materialize(W.upsert_dim_coin(wh.dim_coin, members, coin_floor))
+    currencies = materialize(W.insert_dim_currency(wh.dim_currency, batch_rows, cur_floor))
+    intervals = materialize(W.seed_dim_interval(wh.dim_interval, *interval))
+    time_dim = materialize(W.insert_dim_time(wh.dim_time, W.batch_instants(staged)))
     return coins, currencies, intervals, time_dim
 
 
 def load_batch(wh: W.Warehouse, batch_rows: DataFrame, dedupe: bool = True,
                interval=W.ONE_HOUR) -> LoadResult:
-    """The warehouse after loading one tidy batch; raises ``LoadError`` and changes nothing on failure."""
+    """The warehouse after loading one tidy batch; raises ``LoadError`` and changes nothing on failure.
+
+    The batch is written once to the shared work folder (the staging
+    table), so every check and join after that reads the small staged
+    table instead of the batch table it came from.
+    """
+    batch_rows = materialize(batch_rows.select(*schemas.TIDY_NAMES))
     staging.check_batch(batch_rows)
-    staged = staging.stage_strictly(batch_rows)
+    staged = materialize(staging.typed(batch_rows))
     fact = W.dedupe_fact(wh.fact_candle) if dedupe else wh.fact_candle
-    coins, currencies, intervals, time_dim = next_dimensions(wh, batch_rows, staged, interval)
-    incoming = W.project_fact_rows(staged, coins, currencies, intervals, time_dim, interval[0])
-    merge = W.upsert_fact_candle(fact, incoming)
+    floors = key_floors(wh)
+    coins, currencies, intervals, time_dim = next_dimensions(wh, batch_rows, staged, interval, floors)
+    incoming = materialize(W.project_fact_rows(staged, coins, currencies, intervals, time_dim, interval[0]))
+    merge = W.upsert_fact_candle(fact, incoming, id_floor=floors[2])
     nxt = W.Warehouse(coins, currencies, intervals, time_dim, merge.fact)
     return LoadResult(nxt, merge.inserts, merge.updates)
 
@@ -132,13 +143,13 @@ def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
     through = (last["batch_modified_at"], last["batch_file"]) if last else None
     loadable = broadcast_if_small(verdicts.where(F.col("reason").isNull()).select("batch_file", "load_key"))
     any_loadable = verdicts.where(F.col("reason").isNull()).limit(1).count() > 0
-    rows = tidy.join(loadable, "batch_file")
+    rows = materialize(tidy.join(loadable, "batch_file").select("load_key", *schemas.TIDY_NAMES))
 
     fact = W.dedupe_fact(wh.fact_candle) if dedupe else wh.fact_candle
     if not any_loadable:
         return ReplayResult(W.Warehouse(wh.dim_coin, wh.dim_currency, wh.dim_interval, wh.dim_time, fact),
                             failures, through)
-    coin_floor, cur_floor = key_floors(wh)
+    coin_floor, cur_floor, id_floor = key_floors(wh)
 
     labels = rows.where(F.col("coin_id").isNotNull()).groupBy(F.col("coin_id").alias("coin_code")).agg(
         F.max_by(F.struct("symbol", "name"), "load_key").alias("_l"), F.min("load_key").alias("_first"))
@@ -180,7 +191,7 @@ def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
         F.col("open_time").alias("open_time_utc"), F.col("close_time").alias("close_time_utc"),
         *[F.col(mm).cast(schemas.MONEY) for mm in schemas.MEASURES],
         F.col("number_of_trades").cast("int").alias("number_of_trades"), "_first")
-    merge = W.upsert_fact_candle(fact, incoming, id_order=["_first", *W.KEY])
+    merge = W.upsert_fact_candle(fact, incoming, id_floor=id_floor, id_order=["_first", *W.KEY])
     return ReplayResult(W.Warehouse(coins, currencies, intervals, time_dim, merge.fact), failures, through)
 
 
