@@ -40,3 +40,18 @@ def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
         else:
             frames[table] = spark.createDataFrame([], schema)
     return Warehouse(**frames)
+
+
+def stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a file stream: every file that appears is read once, oldest first.
+
+    A table stored as a single file is addressed by a one-item glob, so the
+    file source watches its folder for that name.
+    """
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    target = path if fs.is_dir(spark, path) else f"{root.rstrip('/')}/{{{name}.parquet}}"
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(target)

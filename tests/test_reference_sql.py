@@ -7,11 +7,11 @@ breaks a load rule; the readiness SQL says whether it does.
 import pytest
 
 from candlestack.operators.staging import LoadError
-from candlestack.plans import batches, ingest, reference_sql, warehouse
+from candlestack.plans import batches, files, ingest, reference_sql, streams, warehouse
 from tests.compare import assert_same_rows, duckdb_rows
 
 JOBS = {}
-for module in (batches, ingest, warehouse):
+for module in (batches, files, ingest, streams, warehouse):
     for name in reference_sql.available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
