@@ -14,6 +14,7 @@ from candlestack.functions import labels as L
 from candlestack.functions import times
 from candlestack.operators import requests as R
 from candlestack.operators import tidy as T
+from candlestack.operators.sizing import broadcast_if_small
 from candlestack.sources import tables
 
 
@@ -124,3 +125,32 @@ def duplicate_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
 def newest_candle_values(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     return T.newest_candle_values(_snapshots(spark, root))
+
+
+def extract_to_csv(spark: SparkSession, payloads: DataFrame, pairs: DataFrame, landing_root: str,
+                   batches_root: str) -> DataFrame:
+    """The extract-to-CSV job over recorded responses.
+
+    Lands one snapshot document per landed request (JSON Lines, one folder
+    per run), flattens the landed documents of completed runs into tidy rows
+    and writes one CSV batch per run.  Returns, per completed run, the files
+    landed, the rows written and the batch name.
+    """
+    from candlestack.sources import csv, snapshots
+
+    session.prepare(spark)
+    snapshots.write_snapshots(R.snapshot_documents(payloads, pairs), landing_root)
+    summary = R.run_summaries(payloads)
+    landed = snapshots.read_snapshots(spark, landing_root)
+    docs = landed.join(broadcast_if_small(summary.select("run_stamp", "batch_file")), "run_stamp")
+    rows = T.flatten_snapshots(docs.withColumn("snapshot_id", F.lit(0).cast("long")), carry=("batch_file",))
+    tidy = rows.select(
+        "batch_file",
+        T.stamp_to_iso(F.col("extracted_at_utc"), True).alias("extracted_at_utc"),
+        "coin_id", "symbol", "name", "vs_currency",
+        times.epoch_ms_to_iso("open_time").alias("open_time"),
+        times.epoch_ms_to_iso("close_time").alias("close_time"),
+        "open_price", "high_price", "low_price", "close_price", "volume", "quote_asset_volume",
+        "number_of_trades")
+    csv.write_batches(tidy, batches_root)
+    return summary

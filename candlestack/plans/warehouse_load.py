@@ -161,14 +161,14 @@ def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
         F.when(F.col("_n").isNotNull(), F.col("_n")).otherwise(F.col("name")).alias("name"))
     new_coins = members.join(wh.dim_coin.select("coin_code"), "coin_code", "left_anti")
     new_coins = assign_surrogate_keys(new_coins, "coin_key", ["_first", "coin_code"], coin_floor)
-    coins = W.conform(known.unionByName(W.conform(new_coins, schemas.DIM_COIN)), schemas.DIM_COIN)
+    coins = materialize(W.conform(known.unionByName(W.conform(new_coins, schemas.DIM_COIN)), schemas.DIM_COIN))
 
     cur_first = rows.where(F.col("vs_currency").isNotNull()).groupBy(
         F.col("vs_currency").alias("currency_code")).agg(F.min("load_key").alias("_first"))
     new_cur = cur_first.join(wh.dim_currency.select("currency_code"), "currency_code", "left_anti")
     new_cur = assign_surrogate_keys(new_cur, "currency_key", ["_first", "currency_code"], cur_floor)
-    currencies = W.conform(wh.dim_currency.unionByName(W.conform(new_cur, schemas.DIM_CURRENCY)),
-                           schemas.DIM_CURRENCY)
+    currencies = materialize(W.conform(wh.dim_currency.unionByName(W.conform(new_cur, schemas.DIM_CURRENCY)),
+                                       schemas.DIM_CURRENCY))
     intervals = W.seed_dim_interval(wh.dim_interval, *interval)
     typed = staging.typed(rows)
     time_dim = W.insert_dim_time(wh.dim_time, W.batch_instants(typed))
@@ -186,11 +186,11 @@ def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
     c = broadcast_if_small(coins.select(F.col("coin_code").alias("coin_id"), "coin_key"))
     cur = broadcast_if_small(currencies.select(F.col("currency_code").alias("vs_currency"), "currency_key"))
     ikey = W.interval_key(intervals, interval[0])
-    incoming = last.join(c, "coin_id").join(cur, "vs_currency").select(
+    incoming = materialize(last.join(c, "coin_id").join(cur, "vs_currency").select(
         "coin_key", "currency_key", F.lit(ikey).cast("long").alias("interval_key"),
         F.col("open_time").alias("open_time_utc"), F.col("close_time").alias("close_time_utc"),
         *[F.col(mm).cast(schemas.MONEY) for mm in schemas.MEASURES],
-        F.col("number_of_trades").cast("int").alias("number_of_trades"), "_first")
+        F.col("number_of_trades").cast("int").alias("number_of_trades"), "_first"))
     merge = W.upsert_fact_candle(fact, incoming, id_floor=id_floor, id_order=["_first", *W.KEY])
     return ReplayResult(W.Warehouse(coins, currencies, intervals, time_dim, merge.fact), failures, through)
 
