@@ -202,3 +202,28 @@ RULE_TEXT = {
     "repeated_candle": "a candle key occurs twice in one batch",
     "trade_overflow": "a trade count does not fit a 32-bit integer",
 }
+
+
+# Price and volume checks on one candle, with the name each reports under.
+CONSISTENCY_RULES = [
+    ("high_below_open", lambda: F.col("high_price") < F.col("open_price")),
+    ("high_below_close", lambda: F.col("high_price") < F.col("close_price")),
+    ("high_below_low", lambda: F.col("high_price") < F.col("low_price")),
+    ("low_above_open", lambda: F.col("low_price") > F.col("open_price")),
+    ("low_above_close", lambda: F.col("low_price") > F.col("close_price")),
+    ("negative_volume", lambda: F.col("volume") < 0),
+    ("negative_quote_volume", lambda: F.col("quote_asset_volume") < 0),
+    ("negative_trades", lambda: F.col("number_of_trades") < 0),
+]
+
+
+def ohlc_consistency(tidy: DataFrame) -> DataFrame:
+    """Tidy rows whose prices contradict each other or whose volumes are negative.
+
+    A load stores such candles as they are, so they are worth finding per
+    batch first.  Comparisons with a null value do not count as problems.
+    """
+    problems = F.array(*[F.when(rule(), F.lit(name)) for name, rule in CONSISTENCY_RULES])
+    flagged = tidy.select(BATCH, "coin_id", "vs_currency", "open_time",
+                          F.filter(problems, lambda x: x.isNotNull()).alias("problems"))
+    return flagged.where(F.size("problems") > 0)

@@ -104,3 +104,9 @@ def approx_distinct_coins_per_day(spark: SparkSession, root: str) -> DataFrame:
 def approx_heavy_coins(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     return B.heavy_coins(_tidy(spark, root))
+
+
+def ohlc_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Tidy rows with contradictory prices or negative volumes, per batch."""
+    session.prepare(spark)
+    return S.ohlc_consistency(_tidy(spark, root))

@@ -130,3 +130,14 @@ def test_new_keys_skip_orphan_references(spark):
     keys = {r["coin_code"]: r["coin_key"] for r in nxt.dim_coin.collect()}
     assert keys["bitcoin"] == 8
     assert nxt.fact_candle.where(F.col("coin_key") == 7).count() == 1
+
+
+def test_ohlc_consistency_flags_contradictions(spark):
+    from candlestack.operators.staging import ohlc_consistency
+
+    good = tidy_row()
+    bad = list(tidy_row(volume=-1.0))
+    bad[8] = 90.0  # high below open, close and low
+    rows = spark.createDataFrame([("b", *good), ("b", *bad)], "batch_file string, " + TIDY)
+    (r,) = ohlc_consistency(rows).collect()
+    assert r["problems"] == ["high_below_open", "high_below_close", "high_below_low", "negative_volume"]
