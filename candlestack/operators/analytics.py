@@ -106,12 +106,14 @@ def latest_close_per_coin(fact: DataFrame, coins: DataFrame, currencies: DataFra
                     "w.open_time_utc", "w.close_price", "w.volume")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, null_safe: list[str], exact: list[str]) -> DataFrame:
+    """Inner join where ``null_safe`` columns match null to null and ``exact`` ones by equality."""
+    cols = null_safe + exact
     r = right.select(*[F.col(c).alias("_r_" + c) for c in cols],
                      *[c for c in right.columns if c not in cols])
     cond = None
     for c in cols:
-        e = F.col(c).eqNullSafe(F.col("_r_" + c))
+        e = F.col(c).eqNullSafe(F.col("_r_" + c)) if c in null_safe else F.col(c) == F.col("_r_" + c)
         cond = e if cond is None else cond & e
     return left.join(r, cond).drop(*["_r_" + c for c in cols])
 
@@ -132,9 +134,7 @@ def latest_n_candles(fact: DataFrame, n: int = 24, salt_buckets: int = 32) -> Da
     w2 = Window.partitionBy(*SERIES).orderBy(F.desc("open_time_utc"))
     ranked = candidates.withColumn("recency", F.row_number().over(w2).cast("int")) \
         .where(F.col("recency") <= n)
-    kept = _null_safe_join(fact.where(F.col("open_time_utc").isNotNull()),
-                           ranked.withColumnRenamed("open_time_utc", "_t"), SERIES)
-    kept = kept.where(F.col("open_time_utc") == F.col("_t"))
+    kept = _null_safe_join(fact.where(F.col("open_time_utc").isNotNull()), ranked, SERIES, ["open_time_utc"])
     return kept.select("candle_id", *SERIES, "open_time_utc", "close_price", "volume", "recency")
 
 

@@ -6,7 +6,7 @@ A tidy batch is the rows of one CSV file written by one run, identified by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlestack import schemas
@@ -107,19 +107,16 @@ CANDLE = ["coin_id", "vs_currency", "open_time"]
 def candle_revisions(tidy: DataFrame) -> DataFrame:
     """Candles seen with two or more distinct value tuples across batches.
 
-    Versions are made distinct per (candle, version) first, so each candle
-    reaches the final aggregate as a handful of rows.
+    Both distinct counts combine map-side, keyed by candle and the counted
+    value, so a candle repeated by many batches is never gathered in one
+    place.
     """
     rows = _candles_with_versions(tidy)
-    per_version = rows.groupBy(*CANDLE, "version").agg(
-        F.collect_set(BATCH).alias("files"),
+    per_candle = rows.groupBy(*CANDLE).agg(
+        F.count_distinct("version").alias("versions"),
+        F.count_distinct(BATCH).alias("batches"),
         F.min("batch_modified_at").alias("first_modified"),
         F.max("batch_modified_at").alias("last_modified"))
-    per_candle = per_version.groupBy(*CANDLE).agg(
-        F.count("*").alias("versions"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("files")))).cast("long").alias("batches"),
-        F.min("first_modified").alias("first_modified"),
-        F.max("last_modified").alias("last_modified"))
     return per_candle.where(F.col("versions") >= 2)
 
 
@@ -128,17 +125,14 @@ def batch_overlap_report(tidy: DataFrame) -> DataFrame:
 
     A candle is new in the first batch naming it; later it is the same if
     every version the batch gives was held by an earlier batch, else
-    revised.  Both "first batch" facts are minimum load keys over windows
-    partitioned by candle, which bound each task to one candle's batches.
+    revised.  The first batch of each version and of each candle are
+    minimum load keys from map-side aggregates, joined back by key.
     """
     rows = _candles_with_versions(tidy).select(
         load_order().alias("load_key"), BATCH, *CANDLE, "version").distinct()
-    by_candle = Window.partitionBy(*CANDLE)
-    by_version = Window.partitionBy(*CANDLE, "version")
-    marked = rows.select(
-        BATCH, "load_key", *CANDLE,
-        F.min("load_key").over(by_candle).alias("candle_first"),
-        F.min("load_key").over(by_version).alias("version_first"))
+    version_first = rows.groupBy(*CANDLE, "version").agg(F.min("load_key").alias("version_first"))
+    candle_first = version_first.groupBy(*CANDLE).agg(F.min("version_first").alias("candle_first"))
+    marked = rows.join(version_first, [*CANDLE, "version"]).join(candle_first, CANDLE)
     per_batch_candle = marked.groupBy(BATCH, *CANDLE).agg(
         F.bool_or(F.col("candle_first") == F.col("load_key")).alias("is_new"),
         F.bool_or(F.col("version_first") == F.col("load_key")).alias("has_unseen"))

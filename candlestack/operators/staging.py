@@ -114,11 +114,11 @@ def trade_overflow(c: Column) -> Column:
     return (c > F.lit(schemas.INT_MAX)) | (c < F.lit(schemas.INT_MIN))
 
 
-def batch_readiness(tidy: DataFrame) -> DataFrame:
+def batch_readiness(tidy: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     """One row per batch: which load rule would stop it, and whether it loads.
 
-    Row-level rules are one grouped aggregate; the two key rules are keyed
-    aggregates joined back by batch name.
+    Row-level rules are one grouped aggregate (with any ``extra`` aggregate
+    columns); the two key rules are keyed aggregates joined back by batch.
     """
     bad_time = F.lit(False)
     for n in schemas.TIME_COLUMNS:
@@ -128,14 +128,16 @@ def batch_readiness(tidy: DataFrame) -> DataFrame:
     per_batch = tidy.groupBy(BATCH).agg(
         F.bool_or(bad_time).alias("bad_time_text"),
         F.bool_or(null_label).alias("null_label"),
-        F.bool_or(overflow).alias("trade_overflow"))
+        F.bool_or(overflow).alias("trade_overflow"),
+        *(extra or []))
     labels = label_conflicts(tidy, [BATCH]).select(BATCH).distinct() \
         .withColumn("label_conflict", F.lit(True))
     candles = repeated_candles(tidy, [BATCH]).select(BATCH).distinct() \
         .withColumn("repeated_candle", F.lit(True))
     out = per_batch.join(labels, BATCH, "left").join(candles, BATCH, "left")
     flags = ["bad_time_text", "label_conflict", "repeated_candle", "null_label", "trade_overflow"]
-    out = out.select(BATCH, *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags])
+    kept = [c for c in per_batch.columns if c not in flags and c != BATCH]
+    out = out.select(BATCH, *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags], *kept)
     loadable = ~(F.col(flags[0]) | F.col(flags[1]) | F.col(flags[2]) | F.col(flags[3]) | F.col(flags[4]))
     return out.withColumn("loadable", loadable)
 

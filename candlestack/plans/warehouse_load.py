@@ -114,13 +114,11 @@ FAILURE_ORDER = ["bad_time_text", "bad_measure", "label_conflict", "null_label",
 
 def batch_verdicts(tidy: DataFrame) -> DataFrame:
     """One row per batch with its load key and the first rule that stops it (null if none)."""
-    ready = staging.batch_readiness(tidy)
     bad_measure = F.lit(False)
     for m in schemas.MEASURES:
         bad_measure = bad_measure | staging.measure_rejected(F.col(m))
-    extra = tidy.groupBy("batch_file").agg(F.bool_or(bad_measure).alias("bad_measure"),
-                                           F.max(load_order()).alias("load_key"))
-    v = ready.join(extra, "batch_file")
+    v = staging.batch_readiness(tidy, extra=[F.bool_or(bad_measure).alias("bad_measure"),
+                                             F.max(load_order()).alias("load_key")])
     reason = F.lit(None).cast("string")
     for rule in reversed(FAILURE_ORDER):
         reason = F.when(F.col(rule), F.lit(rule)).otherwise(reason)
