@@ -79,3 +79,36 @@ def scan_by_header(spark: SparkSession, root: str, columns: list[str] = schemas.
                      F.try_element_at(values, F.array_position("_header", F.lit(c)).cast("int")))
               .alias(c) for c in columns]
     return data.select(BATCH, *picked)
+
+
+# Marker Spark writes into a folder once a write has finished.
+FINISHED_MARKER = "_SUCCESS"
+
+
+def newest_finished_batch(spark: SparkSession, landing_root: str) -> str:
+    """The most recently modified batch folder that a finished write left.
+
+    Only folders holding the finished marker are candidates; ties go to the
+    greater path.  No finished batch is an error.
+    """
+    from candlestack.sources import fs
+
+    done = [(mtime, path) for path, mtime in fs.list_folders(spark, landing_root)
+            if fs.exists(spark, f"{path}/{FINISHED_MARKER}")]
+    if not done:
+        raise FileNotFoundError(f"no finished batch under {landing_root}")
+    return max(done)[1]
+
+
+def read_staging(spark: SparkSession, path: str) -> DataFrame:
+    """One tidy CSV batch typed strictly as staging holds it; any bad value fails.
+
+    Columns bind by position after the header, times must be ISO text and
+    measures decimal(38,8).  Every column is parsed by a no-op write before
+    the frame is returned, because a bare count would parse none of them.
+    """
+    df = (spark.read.schema(schemas.STAGING_SCHEMA).options(**READ_OPTIONS)
+          .option("mode", "FAILFAST").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss'Z'")
+          .csv(path))
+    df.write.format("noop").mode("overwrite").save()
+    return df

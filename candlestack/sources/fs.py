@@ -52,3 +52,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def list_folders(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Sub-folders of ``path`` with their modification times (ms), or [] if absent."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [(str(s.getPath().toString()), int(s.getModificationTime()))
+            for s in fs.listStatus(p) if s.isDirectory()]

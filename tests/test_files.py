@@ -153,3 +153,24 @@ def test_snapshots_to_tidy_keeps_stamps_when_one_fails(spark):
                                    ("20260210T125721Z", "x", "usd", "s", [], 5)], schema)
     out = T.snapshots_to_tidy(empty)
     assert out.count() == 0 and out.columns == schemas.TIDY_NAMES
+
+
+def test_staging_read_is_strict_and_picks_finished_batches(spark):
+    import pytest
+
+    root = tempfile.mkdtemp() + "/landing"
+    good = [("b1", "2026-02-10T12:57:21Z", "x", "x", "X", "usd", "2026-02-10T12:00:00Z", "2026-02-10T12:59:59Z",
+             1.0, 2.0, 0.5, 1.5, 3.0, 4.0, 5)]
+    bad = [("b2", "20260210T125721Z", "x", "x", "X", "usd", "junk", None,
+            1.0, 2.0, 0.5, 1.5, 3.0, 4.0, 5)]
+    for name, rows in (("one", good), ("two", bad)):
+        df = spark.createDataFrame(rows, "batch_file string, " + TIDY).drop("batch_file")
+        df.coalesce(1).write.options(**csv.WRITE_OPTIONS).csv(f"{root}/{name}")
+    os.makedirs(f"{root}/three-unfinished")
+    staged = csv.read_staging(spark, f"{root}/one").collect()
+    assert staged[0]["open_time"].isoformat() == "2026-02-10T12:00:00"
+    assert str(staged[0]["volume"]) == "3.00000000"
+    with pytest.raises(Exception):
+        csv.read_staging(spark, f"{root}/two")
+    newest = csv.newest_finished_batch(spark, root)
+    assert newest.endswith("/two")
