@@ -109,7 +109,3 @@ def calendar_columns(ts: str = "ts_utc", with_key: bool = True) -> list[Column]:
         F.weekofyear(t).cast("int").alias("week_of_year"),
     ]
 
-
-def count_where(cond: Column) -> Column:
-    """Aggregate: the number of rows for which ``cond`` holds, as bigint."""
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("long")

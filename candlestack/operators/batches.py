@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candlestack import schemas
 from candlestack.functions import times
+from candlestack.functions.aggregates import count_where
 
 BATCH = "batch_file"
 
@@ -137,9 +138,9 @@ def batch_overlap_report(tidy: DataFrame) -> DataFrame:
         F.bool_or(F.col("candle_first") == F.col("load_key")).alias("is_new"),
         F.bool_or(F.col("version_first") == F.col("load_key")).alias("has_unseen"))
     return per_batch_candle.groupBy(BATCH).agg(
-        times.count_where(F.col("is_new")).alias("new_candles"),
-        times.count_where(~F.col("is_new") & ~F.col("has_unseen")).alias("same_candles"),
-        times.count_where(~F.col("is_new") & F.col("has_unseen")).alias("revised_candles"))
+        count_where(F.col("is_new")).alias("new_candles"),
+        count_where(~F.col("is_new") & ~F.col("has_unseen")).alias("same_candles"),
+        count_where(~F.col("is_new") & F.col("has_unseen")).alias("revised_candles"))
 
 
 def approx_distinct_coins_per_day(tidy: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from candlestack import schemas
 from candlestack.functions import times
+from candlestack.functions.aggregates import count_where
 
 BATCH = "batch_file"
 
@@ -147,11 +148,11 @@ def null_key_rows(tidy: DataFrame) -> DataFrame:
     n = {c: F.col(c).isNull() for c in ("coin_id", "vs_currency", "open_time", "close_time")}
     any_null = n["coin_id"] | n["vs_currency"] | n["open_time"] | n["close_time"]
     g = tidy.groupBy(BATCH).agg(
-        times.count_where(n["coin_id"]).alias("null_coin"),
-        times.count_where(n["vs_currency"]).alias("null_currency"),
-        times.count_where(n["open_time"]).alias("null_open_time"),
-        times.count_where(n["close_time"]).alias("null_close_time"),
-        times.count_where(any_null).alias("dropped"))
+        count_where(n["coin_id"]).alias("null_coin"),
+        count_where(n["vs_currency"]).alias("null_currency"),
+        count_where(n["open_time"]).alias("null_open_time"),
+        count_where(n["close_time"]).alias("null_close_time"),
+        count_where(any_null).alias("dropped"))
     return g.where(F.col("dropped") > 0)
 
 

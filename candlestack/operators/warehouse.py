@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from candlestack import schemas
 from candlestack.functions import times
+from candlestack.functions.aggregates import count_where
 from candlestack.operators.keys import assign_surrogate_keys, next_key_floor
 from candlestack.operators.sizing import broadcast_if_small
 from candlestack.operators.staging import LoadError
@@ -248,7 +249,7 @@ def upsert_fact_candle(fact: DataFrame, incoming: DataFrame, id_floor: int | Non
         if bounds[0] is not None else fact.where(F.lit(False)).alias("o")
     hits = materialize(probe.join(inc, _key_match("o", "n")).select(
         *[F.col("n." + k).alias(k) for k in KEY], differs("o", "n", TRACKED).alias("_changed")))
-    hits_stats = hits.agg(F.count("*").alias("m"), times.count_where(F.col("_changed")).alias("u")).first()
+    hits_stats = hits.agg(F.count("*").alias("m"), count_where(F.col("_changed")).alias("u")).first()
     new = incoming.join(broadcast_if_small(hits.select(*KEY)), KEY, "left_anti")
     floor = id_floor if id_floor is not None else next_key_floor(fact.select("candle_id"))
     new = assign_surrogate_keys(new, "candle_id", id_order or KEY, floor)

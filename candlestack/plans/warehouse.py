@@ -15,7 +15,6 @@ from candlestack.operators import analytics as A
 from candlestack.operators import staging as S
 from candlestack.operators import warehouse as W
 from candlestack.operators.batches import newest_batch
-from candlestack.operators.keys import assign_surrogate_keys as assign_keys
 from candlestack.plans import warehouse_load as WL
 from candlestack.sources import tables
 from candlestack.sources.warehouse_store import WarehouseStore
