@@ -37,6 +37,7 @@ class LoadResult:
     warehouse: W.Warehouse
     inserts: int
     updates: int
+    touched_dates: list | None = None
 
     @property
     def changed(self) -> bool:
@@ -87,7 +88,12 @@ def load_batch(wh: W.Warehouse, batch_rows: DataFrame, dedupe: bool = True,
     incoming = materialize(W.project_fact_rows(staged, coins, currencies, intervals, time_dim, interval[0]))
     merge = W.upsert_fact_candle(fact, incoming, id_floor=floors[2])
     nxt = W.Warehouse(coins, currencies, intervals, time_dim, merge.fact)
-    return LoadResult(nxt, merge.inserts, merge.updates)
+    return LoadResult(nxt, merge.inserts, merge.updates, None if dedupe else open_dates(incoming))
+
+
+def open_dates(incoming: DataFrame) -> list:
+    """The open dates of the candles a load writes (one small aggregate)."""
+    return [r[0] for r in incoming.select(F.to_date("open_time_utc")).distinct().collect()]
 
 
 def load_newest_batch(tidy: DataFrame, store: WarehouseStore) -> tuple[int, LoadResult]:
@@ -102,7 +108,8 @@ def load_newest_batch(tidy: DataFrame, store: WarehouseStore) -> tuple[int, Load
     result = load_batch(wh, rows, dedupe=not manifest.get("key_enforced", False))
     if result.changed or version == 0:
         version = store.commit(result.warehouse, {"batch": name, "key_enforced": True,
-                                                  "inserts": result.inserts, "updates": result.updates})
+                                                  "inserts": result.inserts, "updates": result.updates},
+                               touched_dates=result.touched_dates)
     return version, result
 
 
@@ -130,6 +137,7 @@ class ReplayResult:
     warehouse: W.Warehouse
     failures: DataFrame
     through: tuple | None
+    touched_dates: list | None = None
 
 
 def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
@@ -190,7 +198,8 @@ def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
         *[F.col(mm).cast(schemas.MONEY) for mm in schemas.MEASURES],
         F.col("number_of_trades").cast("int").alias("number_of_trades"), "_first"))
     merge = W.upsert_fact_candle(fact, incoming, id_floor=id_floor, id_order=["_first", *W.KEY])
-    return ReplayResult(W.Warehouse(coins, currencies, intervals, time_dim, merge.fact), failures, through)
+    return ReplayResult(W.Warehouse(coins, currencies, intervals, time_dim, merge.fact), failures, through,
+                        None if dedupe else open_dates(incoming))
 
 
 def replay_into_store(tidy: DataFrame, store: WarehouseStore) -> int:
@@ -213,4 +222,4 @@ def replay_into_store(tidy: DataFrame, store: WarehouseStore) -> int:
     result = replay_batches(wh, pending, dedupe=not manifest.get("key_enforced", False))
     through = [result.through[0].isoformat(sep=" "), result.through[1]] if result.through else done
     return store.commit(result.warehouse, {"through": through, "key_enforced": True},
-                        extra={"batch_failures": result.failures})
+                        extra={"batch_failures": result.failures}, touched_dates=result.touched_dates)

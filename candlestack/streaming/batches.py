@@ -20,7 +20,7 @@ def load_micro_batch(batch: DataFrame, epoch: int, store: WarehouseStore) -> Non
         return
     result = WL.replay_batches(wh, batch, dedupe=not manifest.get("key_enforced", False))
     store.commit(result.warehouse, {"epoch": epoch, "key_enforced": True},
-                 extra={"batch_failures": result.failures})
+                 extra={"batch_failures": result.failures}, touched_dates=result.touched_dates)
 
 
 def run(tidy_stream: DataFrame, store: WarehouseStore, checkpoint: str, available_now: bool = True):
