@@ -86,11 +86,38 @@ def load_batch(wh: W.Warehouse, batch_rows: DataFrame, dedupe: bool = True,
     floors = key_floors(wh)
     coins, currencies, intervals, time_dim = next_dimensions(wh, batch_rows, staged, interval, floors)
     incoming = materialize(W.project_fact_rows(staged, coins, currencies, intervals, time_dim, interval[0]))
+    validate(coins, currencies, intervals, time_dim, incoming)
     merge = W.upsert_fact_candle(fact, incoming, id_floor=floors[2])
     nxt = W.Warehouse(coins, currencies, intervals, time_dim, merge.fact)
     return LoadResult(nxt, merge.inserts, merge.updates, None if dedupe else open_dates(incoming))
 
 
+def validate(coins: DataFrame, currencies: DataFrame, intervals: DataFrame, time_dim: DataFrame,
+             incoming: DataFrame) -> None:
+    """Check the next dimensions and the incoming candles before anything is written.
+
+    Every dimension column must be non-null and every incoming candle must
+    carry all its keys and both times.  Keys and codes are unique by
+    construction (new members are anti-joined against the dimension and
+    keyed above its largest key), so no distinct count is repeated here.
+    One job over the small tables; the stored fact is not rescanned.
+    """
+    def nulls(name: str, df: DataFrame, cols: list[str]) -> DataFrame:
+        missing = F.lit(False)
+        for c in cols:
+            missing = missing | F.col(c).isNull()
+        return df.agg(F.lit(name).alias("table"), F.count_if(missing).alias("bad"))
+
+    stats = (nulls("dim_coin", coins, coins.columns)
+             .unionByName(nulls("dim_currency", currencies, currencies.columns))
+             .unionByName(nulls("dim_interval", intervals, intervals.columns))
+             .unionByName(nulls("dim_time", time_dim, time_dim.columns))
+             .unionByName(nulls("fact_candle", incoming, [*W.KEY, "close_time_utc"])))
+    broken = [r["table"] for r in stats.where(F.col("bad") > 0).collect()]
+    if broken:
+        raise staging.LoadError("constraint", "missing values in " + ", ".join(broken))
+
+
 def open_dates(incoming: DataFrame) -> list:
     """The open dates of the candles a load writes (one small aggregate)."""
     return [r[0] for r in incoming.select(F.to_date("open_time_utc")).distinct().collect()]
