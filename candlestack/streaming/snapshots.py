@@ -48,9 +48,16 @@ def latest_close_updates(docs: DataFrame) -> DataFrame:
 
 
 def run_to_table(updates: DataFrame, table_root: str, checkpoint: str, key: list[str],
-                 available_now: bool = True, processing_time: str | None = None):
-    """Run an update-mode aggregate into a commit-once table under ``table_root``."""
-    table = EpochTable(updates.sparkSession, table_root, updates.schema)
+                 available_now: bool = True, processing_time: str | None = None,
+                 state_partitions: int | None = None):
+    """Run an update-mode aggregate into a commit-once table under ``table_root``.
+
+    The aggregate's state is split into ``state_partitions`` parts (default:
+    the cluster's parallelism).  A query keeps the count it first started
+    with, so it is set only for the start and restored afterwards.
+    """
+    spark = updates.sparkSession
+    table = EpochTable(spark, table_root, updates.schema)
 
     def write(batch: DataFrame, epoch: int) -> None:
         table.commit(epoch, batch)
@@ -59,7 +66,14 @@ def run_to_table(updates: DataFrame, table_root: str, checkpoint: str, key: list
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start(), table
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions",
+                   str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return query, table
 
 
 def newest_per_key(table: EpochTable, key: list[str]) -> DataFrame:
