@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 import uuid
 
@@ -41,8 +42,9 @@ def work_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, not yet existing folder under the work root for one run."""
-    return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, not yet existing folder under the work root, stamped with the UTC time."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    return f"{work_root(spark)}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -59,6 +59,13 @@ class EpochTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def read_side(self, name: str, schema: T.StructType) -> DataFrame:
+        """A side table across all committed epochs."""
+        folders = [f"{folder}/{name}" for _, folder in self._folders()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def latest_side(self, name: str, schema: T.StructType) -> DataFrame:
         """The side table of the newest committed epoch, empty if none."""
         folders = self._folders()

@@ -21,6 +21,7 @@ from candlestack.operators.sizing import broadcast_if_small
 from candlestack.streaming.epochs import EpochTable
 
 PENDING = "pending"
+SNAPSHOTS = "snapshots"
 SETTLE_SECONDS = 3600
 
 
@@ -51,7 +52,8 @@ def process(batch: DataFrame, epoch: int, table: EpochTable, pairs: DataFrame,
     pending = table.latest_side(PENDING, batch.schema)
     payloads = pending.unionByName(batch)
     settled, still_open = split_settled(payloads, settle_seconds)
-    table.commit(epoch, R.tidy_from_payloads(settled, pairs), side={PENDING: still_open})
+    table.commit(epoch, R.tidy_from_payloads(settled, pairs),
+                 side={PENDING: still_open, SNAPSHOTS: R.snapshot_documents(settled, pairs)})
 
 
 def run(payload_stream: DataFrame, pairs: DataFrame, table_root: str, checkpoint: str,
