@@ -19,10 +19,3 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
         return F.broadcast(df)
     return df
 
-
-def scalar(df: DataFrame, default=None):
-    """First column of the only row of a one-row aggregate, or ``default``."""
-    row = df.first()
-    if row is None or row[0] is None:
-        return default
-    return row[0]

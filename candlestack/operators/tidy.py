@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from candlestack import schemas
 from candlestack.functions import times
 
-CANDLE_FIELDS = [f.name for f in schemas.CANDLE_STRUCT.fields]
-
-
 def skip_empty_snapshots(snapshots: DataFrame) -> DataFrame:
     """Documents that hold candles, with their candle count (null elements counted)."""
     return snapshots.where(F.size("market_data") > 0) \
