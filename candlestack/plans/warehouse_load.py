@@ -176,7 +176,9 @@ def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
     through = (last["batch_modified_at"], last["batch_file"]) if last else None
     loadable = broadcast_if_small(verdicts.where(F.col("reason").isNull()).select("batch_file", "load_key"))
     any_loadable = verdicts.where(F.col("reason").isNull()).limit(1).count() > 0
-    rows = materialize(tidy.join(loadable, "batch_file").select("load_key", *schemas.TIDY_NAMES))
+    # Each consumer below reads only its columns of the batch table, joined to
+    # the small verdict table; the batch table itself is never copied.
+    rows = tidy.join(loadable, "batch_file").select("load_key", *schemas.TIDY_NAMES)
 
     fact = W.dedupe_fact(wh.fact_candle) if dedupe else wh.fact_candle
     if not any_loadable:
