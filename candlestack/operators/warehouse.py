@@ -73,23 +73,22 @@ def differs(old: str, new: str, cols: list[str]) -> Column:
 
 # ---------------------------------------------------------------- repair
 
-def duplicate_fact_keys(fact: DataFrame) -> DataFrame:
+def duplicate_fact_keys(fact: DataFrame, with_versions: bool = False) -> DataFrame:
     """Full non-null natural keys held by two or more rows, with the largest id.
 
     A grouped aggregate combines map-side, so one key held by a third of all
-    rows still leaves each task a bounded share.
+    rows still leaves each task a bounded share.  ``with_versions`` also
+    counts the distinct tracked values among the copies.
     """
     full = fact.where(all_present(KEY))
-    tracked = F.struct(*TRACKED)
-    return full.groupBy(*KEY).agg(
-        F.count("*").alias("copies"),
-        F.max("candle_id").alias("kept_candle_id"),
-        F.count_distinct(tracked).alias("_versions"),
-    ).where(F.col("copies") >= 2)
+    aggs = [F.count("*").alias("copies"), F.max("candle_id").alias("kept_candle_id")]
+    if with_versions:
+        aggs.append(F.count_distinct(F.struct(*TRACKED)).alias("_versions"))
+    return full.groupBy(*KEY).agg(*aggs).where(F.col("copies") >= 2)
 
 
 def fact_duplicate_keys(fact: DataFrame) -> DataFrame:
-    d = duplicate_fact_keys(fact)
+    d = duplicate_fact_keys(fact, with_versions=True)
     return d.select(*KEY, "copies", "kept_candle_id", (F.col("_versions") > 1).alias("differs"))
 
 
