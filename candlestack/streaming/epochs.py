@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from candlestack.sources import fs
 
 MARKER_SUFFIX = ".committed"
+BASE_PREFIX = "base-"
 
 
 class EpochTable:
@@ -47,18 +48,46 @@ class EpochTable:
     def _folders(self) -> list[tuple[int, str]]:
         out = []
         for name in fs.list_names(self.spark, self.root):
-            if name.endswith(MARKER_SUFFIX):
+            if name.endswith(MARKER_SUFFIX) and not name.startswith(BASE_PREFIX):
                 meta = json.loads(fs.read_text(self.spark, f"{self.root}/{name}"))
                 out.append((meta["epoch"], meta["folder"]))
         return sorted(out)
 
+    def _base(self) -> tuple[int, str | None]:
+        """The newest compacted base: (last epoch it holds, its folder)."""
+        bases = sorted(n for n in fs.list_names(self.spark, self.root)
+                       if n.startswith(BASE_PREFIX) and n.endswith(MARKER_SUFFIX))
+        if not bases:
+            return -1, None
+        meta = json.loads(fs.read_text(self.spark, f"{self.root}/{bases[-1]}"))
+        return meta["through"], meta["folder"]
+
     def read(self) -> DataFrame:
-        """All committed rows, oldest epoch first in no particular row order."""
-        folders = [f"{folder}/rows" for _, folder in self._folders()]
+        """All committed rows: the compacted base, then every later epoch."""
+        through, base = self._base()
+        folders = ([base] if base else []) + [f"{folder}/rows" for epoch, folder in self._folders()
+                                              if epoch > through]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def compact(self, collapse) -> int:
+        """Fold every committed epoch into one base folder; returns the last epoch folded.
+
+        ``collapse`` turns all rows into the rows worth keeping (for example
+        the newest row per key).  Epoch folders stay in place; readers skip
+        the ones a base holds.  Run it while no micro-batch is committing.
+        """
+        folders = self._folders()
+        if not folders:
+            return -1
+        through = folders[-1][0]
+        folder = f"{self.root}/{BASE_PREFIX}{through:012d}-{uuid.uuid4().hex[:12]}"
+        collapse(self.read()).write.mode("errorifexists").parquet(folder)
+        fs.write_text(self.spark, f"{self.root}/{BASE_PREFIX}{through:012d}{MARKER_SUFFIX}",
+                      json.dumps({"folder": folder, "through": through}))
+        return through
+
     def read_side(self, name: str, schema: T.StructType) -> DataFrame:
         """A side table across all committed epochs."""
         folders = [f"{folder}/{name}" for _, folder in self._folders()]

@@ -76,8 +76,18 @@ def run_to_table(updates: DataFrame, table_root: str, checkpoint: str, key: list
     return query, table
 
 
+def newest_updates(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Of the update rows, the newest per key (same layout as the rows)."""
+    return rows.groupBy(*key).agg(F.max_by(F.struct("v", "arrival"), "arrival").alias("w")) \
+        .select(*key, "w.v", "w.arrival")
+
+
 def newest_per_key(table: EpochTable, key: list[str]) -> DataFrame:
-    """Collapse the committed updates to the newest row per key."""
-    rows = table.read()
-    return rows.groupBy(*key).agg(F.max_by(F.struct("v"), "arrival").alias("w")).select(*key, "w.v.*")
+    """Collapse the committed updates to the newest row per key, values flattened."""
+    return newest_updates(table.read(), key).select(*key, "v.*")
+
+
+def compact(table: EpochTable, key: list[str]) -> int:
+    """Fold the committed updates into one base holding the newest row per key."""
+    return table.compact(lambda rows: newest_updates(rows, key))
 
