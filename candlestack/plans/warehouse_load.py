@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlestack import schemas
@@ -231,24 +231,50 @@ def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
                         None if dedupe else open_dates(incoming))
 
 
-def replay_into_store(tidy: DataFrame, store: WarehouseStore) -> int:
-    """Replay the batches ``store`` has not yet covered and commit them as one version.
+def replay_into_store(tidy: DataFrame, store: WarehouseStore, commit_every: str = "all") -> int:
+    """Replay the batches ``store`` has not yet covered, committing as it goes.
 
-    The manifest records the load key of the last batch covered, so a rerun
-    after a stop resumes with the first batch not yet committed, and a rerun
-    with nothing new changes nothing.  Failed batches are kept in the
-    version's ``batch_failures`` table with their reason.
+    ``commit_every`` is ``"all"`` (one version for the whole backlog),
+    ``"day"`` (one version per modification day of the batches) or
+    ``"batch"`` (one version per batch, for modest backlogs: the batch keys
+    are listed on the driver).  Each version's manifest records the load
+    key of the last batch it covers, so a rerun after a stop resumes with
+    the first batch not yet committed, and a rerun with nothing new changes
+    nothing.  Failed batches are kept in each version's ``batch_failures``
+    table with their reason.
     """
-    version, wh, manifest = store.current()
-    done = manifest.get("through")
-    pending = tidy
-    if done:
-        bound = F.struct(F.lit(done[0]).cast("timestamp_ntz").alias("batch_modified_at"),
-                         F.lit(done[1]).alias("batch_file"))
-        pending = tidy.where(load_order() > bound)
+    version, _, manifest = store.current()
+    pending = _after(tidy, manifest.get("through"))
     if pending.limit(1).count() == 0:
         return version
-    result = replay_batches(wh, pending, dedupe=not manifest.get("key_enforced", False))
-    through = [result.through[0].isoformat(sep=" "), result.through[1]] if result.through else done
-    return store.commit(result.warehouse, {"through": through, "key_enforced": True},
-                        extra={"batch_failures": result.failures}, touched_dates=result.touched_dates)
+    if commit_every == "all":
+        bounds = [None]
+    elif commit_every in ("day", "batch"):
+        keys = pending.groupBy("batch_file").agg(F.max(load_order()).alias("k"))
+        if commit_every == "day":
+            keys = keys.groupBy(F.to_date("k.batch_modified_at")).agg(F.max("k").alias("k"))
+        bounds = [r["k"] for r in keys.orderBy("k").select("k").collect()]
+    else:
+        raise ValueError(f"commit_every must be 'all', 'day' or 'batch', not {commit_every!r}")
+    for bound in bounds:
+        version, wh, manifest = store.current()
+        segment = _after(tidy, manifest.get("through"))
+        if bound is not None:
+            segment = segment.where(load_order() <= _key_literal(
+                (bound["batch_modified_at"].isoformat(sep=" "), bound["batch_file"])))
+        result = replay_batches(wh, segment, dedupe=not manifest.get("key_enforced", False))
+        through = [result.through[0].isoformat(sep=" "), result.through[1]] if result.through \
+            else manifest.get("through")
+        version = store.commit(result.warehouse, {"through": through, "key_enforced": True},
+                               extra={"batch_failures": result.failures}, touched_dates=result.touched_dates)
+    return version
+
+
+def _key_literal(key) -> Column:
+    return F.struct(F.lit(key[0]).cast("timestamp_ntz").alias("batch_modified_at"),
+                    F.lit(key[1]).alias("batch_file"))
+
+
+def _after(tidy: DataFrame, done) -> DataFrame:
+    """Rows of batches after the load key ``done`` (all rows when ``done`` is empty)."""
+    return tidy.where(load_order() > _key_literal(done)) if done else tidy
