@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlestack import session
-from candlestack.plans.warehouse import _with_codes
+from candlestack.plans.warehouse import with_codes
 from candlestack.sources import tables
 from candlestack.sources.warehouse_store import WarehouseStore
 from candlestack.streaming import batches as SB
@@ -59,4 +59,4 @@ def stream_batches_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
     query = SB.run(tables.stream(spark, root, "tidy_batches"), store, f"{work}/checkpoint")
     query.awaitTermination()
     version, wh, _ = store.current()
-    return _with_codes(wh)
+    return with_codes(wh)

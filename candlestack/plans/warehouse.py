@@ -29,8 +29,8 @@ def _tidy(spark: SparkSession, root: str) -> DataFrame:
     return tables.read(spark, root, "tidy_batches")
 
 
-def _with_codes(wh: W.Warehouse) -> DataFrame:
-    return W.fact_with_codes(wh.fact_candle, wh.dim_coin, wh.dim_currency, wh.dim_interval)
+def with_codes(wh: W.Warehouse) -> DataFrame:
+    return W.factwith_codes(wh.fact_candle, wh.dim_coin, wh.dim_currency, wh.dim_interval)
 
 
 # ---------------------------------------------------------------- repair and checks
@@ -141,7 +141,7 @@ def project_fact_rows(spark: SparkSession, root: str) -> DataFrame:
 def upsert_fact_candle(spark: SparkSession, root: str) -> DataFrame:
     """The next fact after merging the newest batch, keys shown as codes."""
     result = WL.load_batch(_wh(spark, root), _newest(spark, root))
-    return _with_codes(result.warehouse)
+    return with_codes(result.warehouse)
 
 
 def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +168,7 @@ def _matched_batch(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     """Newest batch rows with full keys, and the deduped 1h fact by codes."""
     wh = _wh(spark, root)
     staged = S.stage_strictly(_newest(spark, root))
-    fact = W.fact_with_codes(W.dedupe_fact(wh.fact_candle), wh.dim_coin, wh.dim_currency, wh.dim_interval)
+    fact = W.factwith_codes(W.dedupe_fact(wh.fact_candle), wh.dim_coin, wh.dim_currency, wh.dim_interval)
     fact = fact.where(F.col("interval_name") == F.lit(W.ONE_HOUR[0]))
     return staged, fact
 
@@ -238,7 +238,7 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     store = WarehouseStore(spark, session.fresh_folder(spark, "warehouse"), base=wh)
     version, _ = WL.load_newest_batch(_tidy(spark, root), store)
-    return _with_codes(store.read_version(version))
+    return with_codes(store.read_version(version))
 
 
 def replay_batches_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -246,4 +246,4 @@ def replay_batches_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     store = WarehouseStore(spark, session.fresh_folder(spark, "warehouse"), base=wh)
     version = WL.replay_into_store(_tidy(spark, root), store)
-    return _with_codes(store.read_version(version))
+    return with_codes(store.read_version(version))

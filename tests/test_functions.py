@@ -9,6 +9,7 @@ from candlestack.functions import times
 
 
 def test_labels_and_pairs(spark):
+    # Made-up slugs and pairs.
     pairs = spark.createDataFrame([("bitcoin", "BTCUSDT"), ("usdc coin", "BTCUSDC"), ("lira", "USDTTRY")],
                                   "coin_slug string, pair string")
     slugs = spark.createDataFrame([("shiba inu",), ("bitcoin",), ("usdc coin",), ("lira",), ("ñandu",),

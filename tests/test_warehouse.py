@@ -15,6 +15,7 @@ T0 = dt.datetime(2026, 2, 10, 12)
 TIDY = ", ".join(f"{n} {t.simpleString()}" for n, t in schemas.TIDY_COLUMNS)
 
 
+# The candle rows below are made up for the tests.
 def tidy_row(coin="bitcoin", symbol="btc", name="Bitcoin", open_time="2026-02-10T12:00:00Z",
              close_time="2026-02-10T12:59:59Z", volume=12.5, trades=42, currency="usd", price=100.5):
     return ("2026-02-10T12:57:21Z", coin, symbol, name, currency, open_time, close_time,
