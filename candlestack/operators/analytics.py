@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestack import schemas
+from candlestack.functions import times
 from candlestack.operators.sizing import broadcast_if_small
 from candlestack.operators.warehouse import all_present
 
 SERIES = ["coin_key", "currency_key", "interval_key"]
 
 
-def hours(n: int = 1):
+def hours_interval(n: int = 1):
+    """A day-time interval of ``n`` hours."""
     return F.make_dt_interval(F.lit(0), F.lit(n))
 
 
@@ -57,43 +59,76 @@ def hourly_returns(fact: DataFrame) -> DataFrame:
     rows = fact.where(all_present([*SERIES, "open_time_utc", "close_price"])) \
         .select(*SERIES, "open_time_utc", "close_price")
     prev = rows.where(F.col("close_price") != 0).select(
-        *SERIES, (F.col("open_time_utc") + hours()).alias("open_time_utc"),
+        *SERIES, (F.col("open_time_utc") + hours_interval()).alias("open_time_utc"),
         F.col("close_price").alias("_prev"))
     j = rows.join(prev, [*SERIES, "open_time_utc"])
     ret = F.col("close_price").cast("double") / F.col("_prev").cast("double") - F.lit(1.0)
     return j.select(*SERIES, "open_time_utc", ret.alias("simple_return"))
 
 
-def candle_gaps(fact: DataFrame, coins: DataFrame) -> DataFrame:
-    """Runs of missing hours inside each series, between its first and last candle.
+def hour_gaps(hours: DataFrame, series: list[str], time_col: str) -> DataFrame:
+    """Runs of missing whole hours between the first and last hour of each series.
 
-    Hours whose next hour is absent end an island, hours whose previous hour
-    is absent start one; both are found with equi-joins on (series, hour).
-    Only these boundary rows are ordered per series, to pair each island end
-    with the next start.
+    ``hours`` holds distinct (series, hour) rows with no null part.  Hours
+    whose next hour is absent end an island and hours whose previous hour is
+    absent start one; both are found with equi-joins on (series, hour).
+    Only these boundary rows are ordered per series, to pair each island
+    end with the next start.
     """
-    present = fact.where(all_present([*SERIES, "open_time_utc"])) \
-        .select(*SERIES, "open_time_utc").distinct()
-    shifted_back = present.select(*SERIES, (F.col("open_time_utc") - hours()).alias("open_time_utc"))
-    shifted_fwd = present.select(*SERIES, (F.col("open_time_utc") + hours()).alias("open_time_utc"))
-    key = [*SERIES, "open_time_utc"]
+    key = [*series, time_col]
+    present = hours.select(*key)
+    shifted_back = present.select(*series, (F.col(time_col) - hours_interval()).alias(time_col))
+    shifted_fwd = present.select(*series, (F.col(time_col) + hours_interval()).alias(time_col))
     starts = present.join(shifted_fwd, key, "left_anti").withColumn("_kind", F.lit(0))
     ends = present.join(shifted_back, key, "left_anti").withColumn("_kind", F.lit(1))
-    bounds = ends.unionByName(starts)
-    w = Window.partitionBy(*SERIES).orderBy("open_time_utc", "_kind")
-    nxt = bounds.withColumn("_next", F.lead("open_time_utc").over(w)) \
+    w = Window.partitionBy(*series).orderBy(time_col, "_kind")
+    nxt = starts.unionByName(ends).withColumn("_next", F.lead(time_col).over(w)) \
         .withColumn("_next_kind", F.lead("_kind").over(w))
     gaps = nxt.where((F.col("_kind") == 1) & (F.col("_next_kind") == 0) & F.col("_next").isNotNull()
-                     & (F.col("_next") > F.col("open_time_utc")))
-    gap_start = F.col("open_time_utc") + hours()
-    gap_end = F.col("_next") - hours()
+                     & (F.col("_next") > F.col(time_col)))
+    gap_start = F.col(time_col) + hours_interval()
+    gap_end = F.col("_next") - hours_interval()
     missing = (F.timestamp_diff("HOUR", gap_start, gap_end) + 1).cast("long")
-    out = gaps.select(*SERIES, gap_start.alias("gap_start"), gap_end.alias("gap_end"),
-                      missing.alias("missing_hours")).where(F.col("missing_hours") > 0)
+    return gaps.select(*series, gap_start.alias("gap_start"), gap_end.alias("gap_end"),
+                       missing.alias("missing_hours")).where(F.col("missing_hours") > 0)
+
+
+def candle_gaps(fact: DataFrame, coins: DataFrame) -> DataFrame:
+    """Runs of missing hours inside each fact series, between its first and last candle."""
+    present = fact.where(all_present([*SERIES, "open_time_utc"])) \
+        .select(*SERIES, "open_time_utc").distinct()
+    out = hour_gaps(present, SERIES, "open_time_utc")
     out = out.join(broadcast_if_small(coins.select("coin_key", "coin_code")), "coin_key", "left")
     return out.select(*SERIES, "coin_code", "gap_start", "gap_end", "missing_hours")
 
 
+# Most candles the exchange returns for one request.
+MAX_CANDLES_PER_REQUEST = 1000
+
+
+def refetch_plan(tidy: DataFrame, max_per_request: int = MAX_CANDLES_PER_REQUEST) -> DataFrame:
+    """Exchange requests that would fill the holes in each coin's tidy candles.
+
+    Holes are runs of missing hours between a coin's first and last readable
+    open hour (per quote currency).  Each hole becomes requests of at most
+    ``max_per_request`` candles: a start time (also as epoch ms) and a limit.
+    """
+    opened = tidy.where(F.col("coin_id").isNotNull() & F.col("vs_currency").isNotNull()) \
+        .select("coin_id", "vs_currency", times.candle_instant(F.col("open_time")).alias("open_time"))
+    hours = opened.where(F.col("open_time").isNotNull()
+                         & (F.minute("open_time") == 0) & (F.second("open_time") == 0)).distinct()
+    gaps = hour_gaps(hours, ["coin_id", "vs_currency"], "open_time")
+    chunks = gaps.select("coin_id", "vs_currency", "gap_start", "missing_hours",
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("missing_hours") - 1,
+                                              F.lit(max_per_request).cast("long"))).alias("offset"))
+    start = F.timestamp_add("HOUR", F.col("offset"), F.col("gap_start"))
+    return chunks.select(
+        "coin_id", "vs_currency", start.alias("start_time"),
+        (times.time_key(start) * 1000).alias("start_ms"),
+        F.least(F.lit(max_per_request).cast("long"), F.col("missing_hours") - F.col("offset"))
+        .cast("int").alias("row_limit"))
+
+
 def latest_close_per_coin(fact: DataFrame, coins: DataFrame, currencies: DataFrame) -> DataFrame:
     """Each (coin, currency)'s newest candle: latest open time, then smallest interval."""
     rows = fact.where(all_present(["coin_key", "currency_key", "open_time_utc"]))

@@ -110,3 +110,11 @@ def ohlc_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Tidy rows with contradictory prices or negative volumes, per batch."""
     session.prepare(spark)
     return S.ohlc_consistency(_tidy(spark, root))
+
+
+def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Requests (start time, limit) that would fill the holes in each coin's tidy candles."""
+    from candlestack.operators.analytics import refetch_plan as plan
+
+    session.prepare(spark)
+    return plan(_tidy(spark, root))

@@ -142,3 +142,16 @@ def test_ohlc_consistency_flags_contradictions(spark):
     rows = spark.createDataFrame([("b", *good), ("b", *bad)], "batch_file string, " + TIDY)
     (r,) = ohlc_consistency(rows).collect()
     assert r["problems"] == ["high_below_open", "high_below_close", "high_below_low", "negative_volume"]
+
+
+def test_refetch_plan_splits_long_holes(spark):
+    from candlestack.operators.analytics import refetch_plan
+
+    first = tidy_row(open_time="2026-01-01T00:00:00Z")
+    after = dt.datetime(2026, 1, 1) + dt.timedelta(hours=2501)
+    last = tidy_row(open_time=after.strftime("%Y-%m-%dT%H:%M:%SZ"))
+    rows = spark.createDataFrame([("b", *first), ("b", *last)], "batch_file string, " + TIDY)
+    plan = sorted((r["start_time"], r["row_limit"], r["start_ms"]) for r in refetch_plan(rows).collect())
+    starts = [dt.datetime(2026, 1, 1, 1) + dt.timedelta(hours=h) for h in (0, 1000, 2000)]
+    assert [(s, n) for s, n, _ in plan] == list(zip(starts, [1000, 1000, 500]))
+    assert plan[0][2] == int((starts[0] - dt.datetime(1970, 1, 1)).total_seconds()) * 1000
