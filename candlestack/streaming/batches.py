@@ -3,7 +3,9 @@
 Every micro-batch replays the batches it holds in load order, each one
 all-or-nothing, and commits the result as one new warehouse version whose
 manifest records the micro-batch.  A micro-batch already recorded is
-skipped, so a restart from the checkpoint loads nothing twice.
+skipped, so a restart from the checkpoint loads nothing twice.  A batch must
+arrive whole, in one file or one write, as the CSV sink lands it: rows of one
+batch split over two micro-batches would load as two batches.
 """
 
 from __future__ import annotations

@@ -35,3 +35,54 @@ def test_second_load_writes_only_touched_dates(spark, data_dir):
     assert 0 < len(written) < len([d for d in all_days if d.startswith("open_date=")])
     # The version reads back as the whole next fact.
     assert _codes(store.read_version(v2)) == _codes(result.warehouse)
+
+
+def test_init_warehouse_creates_only_absent_tables(spark, data_dir):
+    from candlestack.plans import warehouse
+
+    folder = tempfile.mkdtemp() + "/tables"
+    for name in ("warehouse_coins", "warehouse_candles"):
+        tables.read(spark, f"{data_dir}/sf0.001", name).write.parquet(tables.table_path(folder, name))
+    first = sorted(tuple(r) for r in warehouse.init_warehouse(spark, folder).collect())
+    second = sorted(tuple(r) for r in warehouse.init_warehouse(spark, folder).collect())
+    assert first == second
+    counts = dict(first)
+    assert counts["dim_currency"] == counts["dim_interval"] == counts["dim_time"] == 0
+    assert counts["dim_coin"] == tables.read(spark, f"{data_dir}/sf0.001", "warehouse_coins").count()
+    assert tables.read(spark, folder, "warehouse_times").columns[:2] == ["time_id", "ts_utc"]
+
+
+def test_warehouse_stream_resumes_without_reloading(spark, data_dir):
+    from pyspark.sql import Window
+
+    from candlestack.streaming import batches as SB
+
+    folder = f"{data_dir}/sf0.001"
+    base = tables.read_warehouse(spark, folder)
+    tidy = tables.read(spark, folder, "tidy_batches")
+    work = tempfile.mkdtemp()
+    # Whole batches arrive together: the first half of the batches, then the rest.
+    rank = F.dense_rank().over(Window.orderBy("batch_modified_at", "batch_file"))
+    batches = tidy.select("batch_file", "batch_modified_at").distinct().withColumn("_r", rank)
+    half = batches.count() // 2
+    parts = tidy.join(batches.select("batch_file", F.when(F.col("_r") <= half, 1).otherwise(2).alias("_p")),
+                      "batch_file").select(*tidy.columns, "_p")
+    store = WarehouseStore(spark, f"{work}/wh", base=base)
+
+    def run():
+        stream = spark.readStream.schema(tidy.schema).option("maxFilesPerTrigger", "1") \
+            .parquet(f"{work}/landing/*")
+        SB.run(stream, store, f"{work}/checkpoint").awaitTermination()
+
+    parts.where("_p = 1").drop("_p").coalesce(1).write.parquet(f"{work}/landing/part-1")
+    run()
+    after_first = store.committed_versions()
+    run()
+    assert store.committed_versions() == after_first
+    parts.where("_p = 2").drop("_p").coalesce(1).write.parquet(f"{work}/landing/part-2")
+    run()
+    _, streamed, _ = store.current()
+
+    one = WarehouseStore(spark, tempfile.mkdtemp(prefix="one-"), base=base)
+    v = WL.replay_into_store(tidy, one)
+    assert _codes(streamed) == _codes(one.read_version(v))
