@@ -41,7 +41,8 @@ def word_count(text: Column) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with the letters A to Z in lower case and all else as it is."""
-    return F.translate(text, UPPER, LOWER)
+    # The general function is much faster, and the same where all letters are A to Z.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
 def window_hashes(tokens: Column, length: int) -> Column:

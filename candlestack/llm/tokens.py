@@ -172,9 +172,10 @@ def recount(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = _counts(ranks)
         for batch in batches:
-            out = []
-            for whole, nodes, start, end, new in zip(*(batch[c].to_pylist() for c in (text, "tree", *edit))):
-                tree, encoded = Tree(np.array(nodes, dtype=np.int32).reshape(-1, 2)), 0
+            out, bounds = [], batch["tree"].offsets.to_numpy()
+            nodes = batch["tree"].values.to_numpy()
+            for i, (whole, start, end, new) in enumerate(zip(*(batch[c].to_pylist() for c in (text, *edit)))):
+                tree, encoded = Tree(nodes[bounds[i]:bounds[i + 1]].reshape(-1, 2).copy()), 0
                 if None not in (start, end, new):
                     whole = whole or ""
                     start = min(max(start, 0), len(whole))
