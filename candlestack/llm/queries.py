@@ -69,7 +69,8 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """The secrets of every document: counts by pattern, a digest of the patterns' spans, and all spans."""
     found = secrets.scan(_read(spark, root, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
               for k, name in enumerate(secrets.KINDS)]
     base = secrets.as_text(F.filter("spans", lambda s: s["kind"] < 3))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secrets.as_text(F.col("spans")).alias("spans"))

@@ -118,9 +118,8 @@ class Network:
         """Adam over shuffled batches of the logistic loss, both labels weighing the same."""
         rng = np.random.default_rng(seed)
         weights = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
-        names = ("embedding", "filters", "bias", "output")
-        first, second, step = ({n: np.zeros_like(getattr(self, n)) for n in names} for _ in range(2)), None, 0
-        first, second = first
+        names, step = ("embedding", "filters", "bias", "output"), 0
+        first, second = ({n: np.zeros_like(getattr(self, n)) for n in names} for _ in range(2))
         for _ in range(epochs):
             order = rng.permutation(len(codes))
             for i in range(0, len(order), 128):
@@ -152,19 +151,20 @@ class Network:
 def train(windows: list[str], labels: list[bool], recall: float = RECALL) -> Network | None:
     """Fit a network, calibrate it and set its threshold; None with under ten findings of either label.
 
-    Every fourth finding is kept aside for calibration.  Half of the others
-    are also shown without the text before them, so that the network learns
+    Every fourth finding of a label is kept aside for calibration.  A third of
+    the others are also shown without the text before them, so that the network learns
     the look of a secret and not only the words that announce it.
     """
     labels = np.array(labels, dtype=float)
     if min(labels.sum(), len(labels) - labels.sum()) < 10:
         return None
     codes = Network.codes(windows)
-    aside = np.arange(len(codes)) % 4 == 3
-    fitted, bare = codes[~aside], codes[~aside][::2].copy()
-    bare[:, :BEFORE] = 0
+    place = np.where(labels == 1, np.cumsum(labels), np.cumsum(1 - labels)).astype(int)  # among those of its label
+    aside, bare = place % 4 == 0, place % 4 == 1
+    hidden = codes[bare]
+    hidden[:, :BEFORE] = 0
     network = Network.fresh()
-    network.fit(np.concatenate([fitted, bare]), np.concatenate([labels[~aside], labels[~aside][::2]]))
+    network.fit(np.concatenate([codes[~aside], hidden]), np.concatenate([labels[~aside], labels[bare]]))
     logits, truth = network._forward(codes[aside])[3], labels[aside]
     network.scale = _calibrated(logits, truth)
     secrets = np.sort(network.scores([w for w, a in zip(windows, aside) if a])[truth == 1])
