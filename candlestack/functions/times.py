@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 # Text forms of a UTC time.
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"       # 2026-02-10T12:59:59Z
 COMPACT_FORMAT = "yyyyMMdd'T'HHmmss'Z'"       # 20260210T125721Z
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-COMPACT_PATTERN = r"^[0-9]{8}T[0-9]{6}Z$"
-DIGITS_PATTERN = r"^[0-9]{1,15}$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+COMPACT_PATTERN = r"^[0-9]{8}T[0-9]{6}Z\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+# The largest epoch milliseconds, either side of 1970, a timestamp can hold.
+MOST_EPOCH_MS = 9_223_372_036_854_775
+
 
 def epoch() -> Column:
     """1970-01-01 00:00:00 as a zone-less timestamp."""
@@ -65,19 +68,25 @@ def ntz_to_compact(ts: Column | str) -> Column:
     return F.date_format(_col(ts), COMPACT_FORMAT)
 
 
+def epoch_text_to_ntz(c: Column | str) -> Column:
+    """Integer text as epoch milliseconds; null for other text and for times no timestamp can hold."""
+    c = _col(c)
+    ms = F.when(c.rlike(INTEGER_PATTERN), c.try_cast("long"))
+    return F.when(ms.between(-MOST_EPOCH_MS, MOST_EPOCH_MS), epoch_ms_to_ntz(ms))
+
+
 def epoch_ms_to_iso(ms: Column | str) -> Column:
     """Epoch ms as ISO text.  Truncating keeps 12:59:59.999 in its own hour."""
     return ntz_to_iso(epoch_ms_to_ntz(ms))
 
 
 def candle_instant(c: Column | str) -> Column:
-    """Read a tidy open or close time: ISO text, or digits meaning epoch ms.
+    """Read a tidy open or close time: ISO text, or an integer meaning epoch ms.
 
     Any other text (and null) gives null, so callers skip it.
     """
     c = _col(c)
-    digits = F.when(c.rlike(DIGITS_PATTERN), epoch_ms_to_ntz(c.cast("long")))
-    return F.coalesce(iso_text_to_ntz(c), digits)
+    return F.coalesce(iso_text_to_ntz(c), epoch_text_to_ntz(c))
 
 
 def time_key(ts: Column | str) -> Column:

@@ -22,11 +22,11 @@ BATCH = "batch_file"
 
 
 def _time_ok(c):
-    return c.isNull() | c.rlike(times.DIGITS_PATTERN) | times.iso_text_to_ntz(c).isNotNull()
+    return c.isNull() | times.candle_instant(c).isNotNull()
 
 
 def _time_to_iso(c):
-    return F.when(c.rlike(times.DIGITS_PATTERN), times.epoch_ms_to_iso(c.cast("long"))).otherwise(c)
+    return F.coalesce(times.ntz_to_iso(times.epoch_text_to_ntz(c)), c)
 
 
 def batch_plans(tidy: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ def batch_readiness(tidy: DataFrame, extra: list[Column] | None = None) -> DataF
     for n in schemas.TIME_COLUMNS:
         bad_time = bad_time | time_text_rejected(F.col(n))
     null_label = F.col("coin_id").isNotNull() & (F.col("symbol").isNull() | F.col("name").isNull())
-    overflow = candle_key_present() & (F.col("number_of_trades") > F.lit(schemas.INT_MAX))
+    overflow = candle_key_present() & trade_overflow(F.col("number_of_trades"))
     per_batch = tidy.groupBy(BATCH).agg(
         F.bool_or(bad_time).alias("bad_time_text"),
         F.bool_or(null_label).alias("null_label"),

@@ -21,9 +21,14 @@ def latest_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_newest_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The newest batch typed strictly; any value that does not fit fails the job."""
+    """The newest batch typed strictly and written as the staging table.
+
+    Any value that does not fit fails the job before a table is written.
+    """
     session.prepare(spark)
-    return S.stage_strictly(B.newest_batch(_tidy(spark, root)))
+    path = session.fresh_folder(spark, "staging")
+    S.stage_strictly(B.newest_batch(_tidy(spark, root))).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def conform_tidy_schema(spark: SparkSession, root: str) -> DataFrame:

@@ -73,7 +73,13 @@ def backfill_batches(tidy: DataFrame, out_root: str) -> BackfillReport:
 
 
 def backfill_timestamps(spark: SparkSession, root: str) -> DataFrame:
-    """Every batch with epoch and compact-stamp times converted to ISO text."""
+    """Every batch with epoch and compact-stamp times converted to ISO text.
+
+    The converted batches are written as new CSV files, and the batches left
+    as they are, with the reason, as a table beside them.
+    """
     session.prepare(spark)
-    converted, _ = BF.backfill(_tidy(spark, root))
-    return converted
+    out = session.fresh_folder(spark, "backfill")
+    report = backfill_batches(_tidy(spark, root), f"{out}/batches")
+    report.unconverted.write.parquet(f"{out}/unconverted")
+    return report.converted

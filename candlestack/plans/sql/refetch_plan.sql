@@ -2,7 +2,7 @@ WITH o AS (
   SELECT DISTINCT coin_id, vs_currency, CASE
     WHEN regexp_full_match(open_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
       THEN try_strptime(open_time, '%Y-%m-%dT%H:%M:%SZ')
-    WHEN regexp_full_match(open_time, '[0-9]{1,15}') THEN make_timestamp((open_time::BIGINT // 1000) * 1000000)
+    WHEN regexp_full_match(open_time, '-?[0-9]+') THEN make_timestamp((open_time::BIGINT // 1000) * 1000000)
   END AS t
   FROM tidy_batches WHERE coin_id IS NOT NULL AND vs_currency IS NOT NULL
 ), h AS (

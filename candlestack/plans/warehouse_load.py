@@ -38,10 +38,11 @@ class LoadResult:
     inserts: int
     updates: int
     touched_dates: list | None = None
+    members_changed: bool = False
 
     @property
     def changed(self) -> bool:
-        return self.inserts > 0 or self.updates > 0
+        return self.inserts > 0 or self.updates > 0 or self.members_changed
 
 
 def key_floors(wh: W.Warehouse) -> tuple[int, int, int]:
@@ -89,7 +90,10 @@ def load_batch(wh: W.Warehouse, batch_rows: DataFrame, dedupe: bool = True,
     validate(coins, currencies, intervals, time_dim, incoming)
     merge = W.upsert_fact_candle(fact, incoming, id_floor=floors[2])
     nxt = W.Warehouse(coins, currencies, intervals, time_dim, merge.fact)
-    return LoadResult(nxt, merge.inserts, merge.updates, None if dedupe else open_dates(incoming))
+    before, after = wh.tables(), nxt.tables()
+    members_changed = any(not after[t].exceptAll(W.conform(before[t], schemas.WAREHOUSE_TABLES[t])).isEmpty()
+                          for t in after if t != "fact_candle")
+    return LoadResult(nxt, merge.inserts, merge.updates, None if dedupe else open_dates(incoming), members_changed)
 
 
 def validate(coins: DataFrame, currencies: DataFrame, intervals: DataFrame, time_dim: DataFrame,

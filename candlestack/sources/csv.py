@@ -35,7 +35,7 @@ def write_batches(rows: DataFrame, out_root: str, columns: list[str] | None = No
     that is being read can never be replaced under its reader.
     """
     cols = columns or schemas.TIDY_NAMES
-    rows.select(BATCH, *cols).repartition(BATCH).write.mode("errorifexists") \
+    rows.select(BATCH, *cols).hint("rebalance", BATCH).write.mode("errorifexists") \
         .options(**WRITE_OPTIONS).partitionBy(BATCH).csv(out_root)
     return out_root
 
@@ -56,24 +56,21 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType = schemas.
 def scan_by_header(spark: SparkSession, root: str, columns: list[str] = schemas.TIDY_NAMES) -> DataFrame:
     """Read CSV files whose headers name any subset of ``columns``, in any order, as text.
 
-    Each file's header row is found among its rows (all its fields are
-    column names), turned into a per-file list of names, and every data row
-    picks its values by name.  A column a file lacks reads as null.  One
-    pass over the data; only the small per-file header table is joined.
+    Each file's first row is its header.  It is turned into a per-file list
+    of names, and every other row picks its values by name.  A column a file
+    lacks reads as null.  Only the small per-file header table is joined.
     """
     width = len(columns)
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)]
                               + [T.StructField(BATCH, T.StringType())])
     raw = spark.read.schema(raw_schema).options(**{**READ_OPTIONS, "header": "false"}) \
-        .option("mode", "PERMISSIVE").csv(root).withColumn("_file", F.input_file_name())
+        .option("mode", "PERMISSIVE").csv(root).withColumns(
+            {"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()})
     fields = [F.col(f"_c{i}") for i in range(width)]
-    known = F.array(*[F.lit(c) for c in columns])
-    is_name = [f.isNull() | F.array_contains(known, f) for f in fields]
-    header_row = F.array_contains(known, fields[0])
-    for cond in is_name[1:]:
-        header_row = header_row & cond
-    headers = raw.where(header_row).select("_file", F.array(*fields).alias("_header"))
-    data = raw.where(~header_row).join(broadcast_if_small(headers), "_file")
+    # Files with quoted line breaks are never split, so row numbers rise from a file's first row.
+    headers = raw.groupBy("_file").agg(
+        F.min_by(F.array(*fields), "_row").alias("_header"), F.min("_row").alias("_first"))
+    data = raw.join(broadcast_if_small(headers), "_file").where(F.col("_row") > F.col("_first"))
     values = F.array(*fields)
     picked = [F.when(F.array_position("_header", F.lit(c)) > 0,
                      F.try_element_at(values, F.array_position("_header", F.lit(c)).cast("int")))

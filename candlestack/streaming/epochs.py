@@ -3,13 +3,15 @@
 Each micro-batch (epoch) writes its rows to a folder of its own, then a
 small marker naming that folder.  An epoch whose marker exists is never
 written again, so a query restarted from its checkpoint that replays an
-epoch does not apply it twice.  Readers see only committed epochs.  A
+epoch does not apply it twice.  A stream with a new checkpoint counts its
+epochs from the first number the table has not used.  Readers see only committed epochs.  A
 side table can be committed under the same marker (for example the
 pending state a job carries to the next epoch).
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -20,6 +22,7 @@ from candlestack.sources import fs
 
 MARKER_SUFFIX = ".committed"
 BASE_PREFIX = "base-"
+STREAM_PREFIX = "stream-"
 
 
 class EpochTable:
@@ -27,9 +30,21 @@ class EpochTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.first = 0
+
+    def for_stream(self, checkpoint: str) -> EpochTable:
+        """Count epochs from where the stream of ``checkpoint`` began in this table."""
+        name = STREAM_PREFIX + hashlib.sha256(checkpoint.encode()).hexdigest()[:16] + "-"
+        begun = [int(n[len(name):]) for n in fs.list_names(self.spark, self.root) if n.startswith(name)]
+        if begun and fs.exists(self.spark, f"{checkpoint}/metadata"):
+            self.first = max(begun)
+        else:
+            self.first = max([-1, self._base()[0], *(epoch for epoch, _ in self._folders())]) + 1
+            fs.write_text(self.spark, f"{self.root}/{name}{self.first:012d}", checkpoint)
+        return self
 
     def _marker(self, epoch: int) -> str:
-        return f"{self.root}/epoch-{epoch:012d}{MARKER_SUFFIX}"
+        return f"{self.root}/epoch-{self.first + epoch:012d}{MARKER_SUFFIX}"
 
     def committed(self, epoch: int) -> bool:
         return fs.exists(self.spark, self._marker(epoch))
@@ -38,11 +53,11 @@ class EpochTable:
         """Write ``rows`` (and side tables) for ``epoch`` unless it is already committed."""
         if self.committed(epoch):
             return False
-        folder = f"{self.root}/epoch-{epoch:012d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/epoch-{self.first + epoch:012d}-{uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").parquet(f"{folder}/rows")
         for name, df in (side or {}).items():
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        fs.write_text(self.spark, self._marker(epoch), json.dumps({"folder": folder, "epoch": epoch}))
+        fs.write_text(self.spark, self._marker(epoch), json.dumps({"folder": folder, "epoch": self.first + epoch}))
         return True
 
     def _folders(self) -> list[tuple[int, str]]:

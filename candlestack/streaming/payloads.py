@@ -23,6 +23,7 @@ from candlestack.streaming.epochs import EpochTable
 PENDING = "pending"
 SNAPSHOTS = "snapshots"
 SETTLE_SECONDS = 3600
+EMITTED = "emitted"
 
 
 def split_settled(payloads: DataFrame, settle_seconds: int = SETTLE_SECONDS,
@@ -46,19 +47,25 @@ def tidy_table(spark, root: str) -> EpochTable:
 
 def process(batch: DataFrame, epoch: int, table: EpochTable, pairs: DataFrame,
             settle_seconds: int = SETTLE_SECONDS) -> None:
-    """One micro-batch: add its payloads to the pending ones and emit settled runs."""
+    """One micro-batch: add its payloads to the pending ones and emit settled runs.
+
+    The stamps of emitted runs are kept, and payloads that still arrive for
+    such a run are left out, so that no run is emitted twice.
+    """
     if table.committed(epoch):
         return
     pending = table.latest_side(PENDING, batch.schema)
-    payloads = pending.unionByName(batch)
+    emitted = table.read_side(EMITTED, batch.select("run_stamp").schema)
+    payloads = pending.unionByName(batch).join(emitted, "run_stamp", "left_anti").select(*batch.columns)
     settled, still_open = split_settled(payloads, settle_seconds)
     table.commit(epoch, R.tidy_from_payloads(settled, pairs),
-                 side={PENDING: still_open, SNAPSHOTS: R.snapshot_documents(settled, pairs)})
+                 side={PENDING: still_open, SNAPSHOTS: R.snapshot_documents(settled, pairs),
+                       EMITTED: settled.select("run_stamp").distinct()})
 
 
 def run(payload_stream: DataFrame, pairs: DataFrame, table_root: str, checkpoint: str,
         settle_seconds: int = SETTLE_SECONDS, available_now: bool = True):
-    table = tidy_table(payload_stream.sparkSession, table_root)
+    table = tidy_table(payload_stream.sparkSession, table_root).for_stream(checkpoint)
 
     def write(batch: DataFrame, epoch: int) -> None:
         process(batch, epoch, table, pairs, settle_seconds)

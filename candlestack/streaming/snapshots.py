@@ -57,7 +57,7 @@ def run_to_table(updates: DataFrame, table_root: str, checkpoint: str, key: list
     with, so it is set only for the start and restored afterwards.
     """
     spark = updates.sparkSession
-    table = EpochTable(spark, table_root, updates.schema)
+    table = EpochTable(spark, table_root, updates.schema).for_stream(checkpoint)
 
     def write(batch: DataFrame, epoch: int) -> None:
         table.commit(epoch, batch)
