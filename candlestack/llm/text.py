@@ -7,6 +7,7 @@ vertical tab, form feed and carriage return.
 from __future__ import annotations
 
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,11 @@ def shingle_hashes(tokens: Column, length: int) -> Column:
 
 
 def small_batches(spark: SparkSession, rows: int = 256) -> None:
-    """Send at most ``rows`` documents at a time to Python workers: a document can be very long."""
+    """Prepare Python workers for documents, which can be very long: at most ``rows`` at a time.
+
+    Workers also look for this package where the calling process has it.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
