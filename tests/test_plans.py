@@ -1,6 +1,7 @@
 """Physical plans keep their scale properties: pushed filters, pruned columns, broadcasts."""
 
 from candlestack.operators import warehouse as W
+from candlestack.operators.batches import newest_batch
 from candlestack.plans import batches, warehouse
 from candlestack.sources import tables
 
@@ -12,7 +13,7 @@ def _plan(df, capsys) -> str:
 
 
 def test_newest_batch_filter_reaches_the_scan(spark, data_dir, capsys):
-    plan = _plan(batches.stage_newest_batch(spark, f"{data_dir}/sf0.01"), capsys)
+    plan = _plan(newest_batch(tables.read(spark, f"{data_dir}/sf0.01", "tidy_batches")), capsys)
     assert "PushedFilters: [IsNotNull(batch_file), EqualTo(batch_file," in plan
 
 
