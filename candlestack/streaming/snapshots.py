@@ -2,14 +2,16 @@
 
 Documents arrive in (landed_at, snapshot_id) order.  The last-arriving
 document carrying a candle wins, even over a newer extraction, and nulls
-overwrite.  Both jobs are streaming aggregations whose state lives in the
-query checkpoint: each micro-batch emits the keys it changed, and the sink
-keeps the newest row per key.  A restart resumes from the checkpoint and
+overwrite.  Both jobs reduce each micro-batch to one row per key, and readers
+of the table take the newest row per key, so the stream keeps no state that
+grows with the candles seen.  A restart resumes from the checkpoint and
 commits each micro-batch once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,47 +35,31 @@ def candle_rows(docs: DataFrame) -> DataFrame:
 
 
 def candle_updates(docs: DataFrame) -> DataFrame:
-    """Per candle, the values of the last arrival so far (a streaming aggregate)."""
+    """Per candle, the values of the last arrival among ``docs``."""
     return candle_rows(docs).groupBy(*CANDLE_KEY).agg(
         F.max_by(F.struct(*CANDLE_VALUES), _arrival()).alias("v"),
         F.max(_arrival()).alias("arrival"))
 
 
 def latest_close_updates(docs: DataFrame) -> DataFrame:
-    """Per (coin, currency), the last arrival of its newest candle (a streaming aggregate)."""
+    """Per (coin, currency), the last arrival of its newest candle among ``docs``."""
     order = F.struct("open_time", "landed_at", "snapshot_id", "position")
     return candle_rows(docs).groupBy("coin_id", "vs_currency").agg(
         F.max_by(F.struct("open_time", "close_time", "close_price"), order).alias("v"),
         F.max(order).alias("arrival"))
 
 
-def run_to_table(updates: DataFrame, table_root: str, checkpoint: str, key: list[str],
-                 available_now: bool = True, processing_time: str | None = None,
-                 state_partitions: int | None = None):
-    """Run an update-mode aggregate into a commit-once table under ``table_root``.
-
-    The aggregate's state is split into ``state_partitions`` parts (default:
-    the cluster's parallelism).  A query keeps the count it first started
-    with, so it is set only for the start and restored afterwards.
-    """
-    spark = updates.sparkSession
-    table = EpochTable(spark, table_root, updates.schema).for_stream(checkpoint)
+def run_to_table(docs: DataFrame, updates: Callable[[DataFrame], DataFrame], table_root: str, checkpoint: str,
+                 available_now: bool = True, processing_time: str = "1 minute"):
+    """Commit the ``updates`` of every micro-batch of ``docs`` once to a table under ``table_root``."""
+    table = EpochTable(docs.sparkSession, table_root, updates(docs).schema).for_stream(checkpoint)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        table.commit(epoch, batch)
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(write) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=processing_time or "1 minute")
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions",
-                   str(state_partitions or spark.sparkContext.defaultParallelism))
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    return query, table
+        table.commit(epoch, updates(batch))
+
+    writer = docs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start(), table
 
 
 def newest_updates(rows: DataFrame, key: list[str]) -> DataFrame:
