@@ -8,6 +8,8 @@ offset to the zone-less epoch instead of parsing with a zone.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
+def ntz_literal(moment: datetime.datetime) -> Column:
+    """A zone-less timestamp literal, which a filter can hand to the Parquet scan."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -93,11 +93,24 @@ def hour_gaps(hours: DataFrame, series: list[str], time_col: str) -> DataFrame:
                        missing.alias("missing_hours")).where(F.col("missing_hours") > 0)
 
 
+def hour_grid(opened: DataFrame, series: list[str], time_col: str) -> DataFrame:
+    """The distinct whole hours among the open times of each series.
+
+    A series that begins or ends off the hour also gets the whole hour before
+    its first and after its last open time, so that gaps are sought between them.
+    """
+    hour = F.date_trunc("HOUR", time_col).cast("timestamp_ntz")
+    ends = opened.groupBy(*series).agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"))
+    first, last = (F.date_trunc("HOUR", c).cast("timestamp_ntz") for c in ("_first", "_last"))
+    after = F.when(last == F.col("_last"), last).otherwise(last + hours_interval())
+    ends = ends.select(*series, F.explode(F.array(first, after)).alias(time_col))
+    return opened.where(F.col(time_col) == hour).select(*series, time_col).union(ends).distinct()
+
+
 def candle_gaps(fact: DataFrame, coins: DataFrame) -> DataFrame:
     """Runs of missing hours inside each fact series, between its first and last candle."""
-    present = fact.where(all_present([*SERIES, "open_time_utc"])) \
-        .select(*SERIES, "open_time_utc").distinct()
-    out = hour_gaps(present, SERIES, "open_time_utc")
+    opened = fact.where(all_present([*SERIES, "open_time_utc"])).select(*SERIES, "open_time_utc")
+    out = hour_gaps(hour_grid(opened, SERIES, "open_time_utc"), SERIES, "open_time_utc")
     out = out.join(broadcast_if_small(coins.select("coin_key", "coin_code")), "coin_key", "left")
     return out.select(*SERIES, "coin_code", "gap_start", "gap_end", "missing_hours")
 

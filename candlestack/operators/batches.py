@@ -6,7 +6,7 @@ A tidy batch is the rows of one CSV file written by one run, identified by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestack import schemas
@@ -126,14 +126,15 @@ def batch_overlap_report(tidy: DataFrame) -> DataFrame:
 
     A candle is new in the first batch naming it; later it is the same if
     every version the batch gives was held by an earlier batch, else
-    revised.  The first batch of each version and of each candle are
-    minimum load keys from map-side aggregates, joined back by key.
+    revised.  All rows of a candle meet in one place, after one shuffle; they
+    are as many as the batches that name it.
     """
     rows = _candles_with_versions(tidy).select(
-        load_order().alias("load_key"), BATCH, *CANDLE, "version").distinct()
-    version_first = rows.groupBy(*CANDLE, "version").agg(F.min("load_key").alias("version_first"))
-    candle_first = version_first.groupBy(*CANDLE).agg(F.min("version_first").alias("candle_first"))
-    marked = rows.join(version_first, [*CANDLE, "version"]).join(candle_first, CANDLE)
+        load_order().alias("load_key"), BATCH, *CANDLE, "version").repartition(*CANDLE)
+    earliest = F.min("load_key")
+    marked = rows.withColumns({
+        "version_first": earliest.over(Window.partitionBy(*CANDLE, "version")),
+        "candle_first": earliest.over(Window.partitionBy(*CANDLE))})
     per_batch_candle = marked.groupBy(BATCH, *CANDLE).agg(
         F.bool_or(F.col("candle_first") == F.col("load_key")).alias("is_new"),
         F.bool_or(F.col("version_first") == F.col("load_key")).alias("has_unseen"))

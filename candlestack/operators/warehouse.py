@@ -7,10 +7,11 @@ removes a member the batch does not mention; ``dedupe_fact`` is the only
 removal.
 
 Scale notes.  Dimensions are small and are joined with a checked broadcast.
-The fact is large and is never shuffled by a load: the batch's candles (one
-run's worth) are broadcast against it when their checked size allows, and
-only candles the batch names are compared.  New keys come from
-``assign_surrogate_keys``.
+The fact is large: the batch's candles (one run's worth) are broadcast against
+it when their checked size allows, and only candles the batch names are
+compared.  A load shuffles the fact in two places, the search for duplicate
+keys before the natural key first holds, and the write of the dates it
+touches.  New keys come from ``assign_surrogate_keys``.
 """
 
 from __future__ import annotations
@@ -244,8 +245,7 @@ def upsert_fact_candle(fact: DataFrame, incoming: DataFrame, id_floor: int | Non
     # Only the fact's rows inside the batch's time range can match; the range
     # filter reaches the Parquet scan and skips row groups and date folders.
     bounds = incoming.agg(F.min("open_time_utc"), F.max("open_time_utc")).first()
-    probe = fact.where(F.col("open_time_utc").between(bounds[0], bounds[1])).alias("o") \
-        if bounds[0] is not None else fact.where(F.lit(False)).alias("o")
+    probe = opened_between(fact, *bounds).alias("o")
     hits = materialize(probe.join(inc, _key_match("o", "n")).select(
         *[F.col("n." + k).alias(k) for k in KEY], differs("o", "n", TRACKED).alias("_changed")))
     hits_stats = hits.agg(F.count("*").alias("m"), count_where(F.col("_changed")).alias("u")).first()
@@ -257,6 +257,13 @@ def upsert_fact_candle(fact: DataFrame, incoming: DataFrame, id_floor: int | Non
     return FactMerge(nxt, inserts, int(hits_stats["u"] or 0))
 
 
+def opened_between(fact: DataFrame, first, last) -> DataFrame:
+    """Candles that open from ``first`` to ``last``; none when there are no bounds."""
+    if first is None:
+        return fact.where(F.lit(False))
+    return fact.where(F.col("open_time_utc").between(times.ntz_literal(first), times.ntz_literal(last)))
+
+
 def fact_with_codes(fact: DataFrame, coins: DataFrame, currencies: DataFrame, intervals: DataFrame) -> DataFrame:
     """The fact with dimension codes in place of keys (null when null or unknown)."""
     c = broadcast_if_small(coins.select("coin_key", "coin_code"))
@@ -279,17 +286,22 @@ FOREIGN_KEYS = [("coin_key", "dim_coin", "coin_key"), ("currency_key", "dim_curr
                 ("close_time_utc", "dim_time", "ts_utc")]
 
 
-def _violations(df: DataFrame, table: str, rule: str, cols: list[str], cond: Column,
-                ref: str) -> DataFrame:
-    """Violation rows; ``ref`` is the table's first column, reported as the row's reference."""
-    return df.where(cond).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                                 F.lit(",".join(cols)).alias("column_names"),
-                                 F.col(ref).cast("string").alias("row_ref"))
+def _row_violations(df: DataFrame, name: str, rules: list[tuple[str, list[str], Column]], ref: str) -> DataFrame:
+    """One row per row and broken rule, all rules checked in one pass.
+
+    ``ref`` is the table's first column, reported as the row's reference.
+    """
+    broken = F.array_compact(F.array(*[
+        F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(",".join(cols)).alias("column_names")))
+        for rule, cols, cond in rules]))
+    return df.select(F.lit(name).alias("table_name"), F.explode(broken).alias("_r"),
+                     F.col(ref).cast("string").alias("row_ref")) \
+        .select("table_name", "_r.rule", "_r.column_names", "row_ref")
 
 
 def _shared(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows whose non-null ``cols`` value another row shares (keys found by aggregate)."""
-    dup = df.where(all_present(cols)).groupBy(*cols).count().where(F.col("count") > 1).drop("count")
+    """Rows whose non-null ``cols`` value another row shares (keys found by one aggregate)."""
+    dup = materialize(df.where(all_present(cols)).groupBy(*cols).count().where(F.col("count") > 1).drop("count"))
     return df.join(broadcast_if_small(dup), cols, "left_semi")
 
 
@@ -298,25 +310,24 @@ def check_constraints(tables: dict[str, DataFrame], names: dict[str, str] | None
 
     ``tables`` is keyed by warehouse table (dim_coin ... fact_candle);
     ``names`` maps them to the names reported.  One row per row and rule.
+    Each table is read once for the rules of its rows and once for each key.
     """
     names = names or {t: t for t in tables}
     parts = []
     for t, df in tables.items():
-        pk = PRIMARY_KEYS[t]
-        first = df.columns[0]
-        parts.append(_violations(df, names[t], "primary_key", [pk], F.col(pk).isNull(), first))
-        parts.append(_violations(_shared(df, [pk]), names[t], "primary_key", [pk], F.lit(True), first))
-        uk = UNIQUE_KEYS[t]
-        parts.append(_violations(_shared(df, uk), names[t], "unique", uk, F.lit(True), first))
-        if t != "fact_candle":
-            for c in df.columns:
-                parts.append(_violations(df, names[t], "not_null", [c], F.col(c).isNull(), first))
-    fact = tables["fact_candle"]
-    for col, dim, dim_col in FOREIGN_KEYS:
-        ref = broadcast_if_small(tables[dim].select(F.col(dim_col).alias(col)).distinct())
-        orphans = fact.where(F.col(col).isNotNull()).join(ref, col, "left_anti")
-        parts.append(_violations(orphans, names["fact_candle"], "foreign_key", [col], F.lit(True),
-                                 fact.columns[0]))
+        first, pk, uk = df.columns[0], PRIMARY_KEYS[t], UNIQUE_KEYS[t]
+        rules = [("primary_key", [pk], F.col(pk).isNull())]
+        checked = df
+        if t == "fact_candle":
+            for i, (col, dim, dim_col) in enumerate(FOREIGN_KEYS):
+                known = tables[dim].where(F.col(dim_col).isNotNull()).select(F.col(dim_col).alias(f"_known{i}")).distinct()
+                checked = checked.join(broadcast_if_small(known), F.col(col) == F.col(f"_known{i}"), "left")
+                rules.append(("foreign_key", [col], F.col(col).isNotNull() & F.col(f"_known{i}").isNull()))
+        else:
+            rules += [("not_null", [c], F.col(c).isNull()) for c in df.columns]
+        parts.append(_row_violations(checked, names[t], rules, first))
+        parts.append(_row_violations(_shared(df, [pk]), names[t], [("primary_key", [pk], F.lit(True))], first))
+        parts.append(_row_violations(_shared(df, uk), names[t], [("unique", uk, F.lit(True))], first))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

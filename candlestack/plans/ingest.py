@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestack import session
+from candlestack import schemas, session
 from candlestack.functions import labels as L
 from candlestack.functions import times
 from candlestack.operators import requests as R
 from candlestack.operators import tidy as T
 from candlestack.operators.sizing import broadcast_if_small
-from candlestack.sources import tables
+from candlestack.sources import csv, snapshots, tables
 
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -70,9 +70,8 @@ def payload_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payloads_to_tidy(spark: SparkSession, root: str) -> DataFrame:
-    """Tidy candle rows of every run whose requests all succeeded."""
-    session.prepare(spark)
-    return R.tidy_from_payloads(_payloads(spark, root), _pairs(spark, root))
+    """Tidy candle rows of every run whose requests all succeeded, extracted to CSV batches and read back."""
+    return extract(spark, root)[1].select(*schemas.TIDY_NAMES)
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -133,14 +132,14 @@ def extract_to_csv(spark: SparkSession, payloads: DataFrame, pairs: DataFrame, l
 
     Lands one snapshot document per landed request (JSON Lines, one folder
     per run), flattens the landed documents of completed runs into tidy rows
-    and writes one CSV batch per run.  Returns, per completed run, the files
-    landed, the rows written and the batch name.
+    and writes one CSV batch per run.  Returns, per run, the files landed,
+    the rows written and the batch name, or the failed request that stopped
+    it and why.
     """
-    from candlestack.sources import csv, snapshots
-
     session.prepare(spark)
-    snapshots.write_snapshots(R.snapshot_documents(payloads, pairs), landing_root)
-    summary = R.run_summaries(payloads)
+    outcomes = session.materialize(R.request_outcomes(payloads))
+    snapshots.write_snapshots(R.documents(payloads, R.landed_requests(outcomes), pairs), landing_root)
+    summary = R.summaries(outcomes)
     landed = snapshots.read_snapshots(spark, landing_root)
     docs = landed.join(broadcast_if_small(summary.select("run_stamp", "batch_file")), "run_stamp")
     rows = T.flatten_snapshots(docs.withColumn("snapshot_id", F.lit(0).cast("long")), carry=("batch_file",))
@@ -153,4 +152,19 @@ def extract_to_csv(spark: SparkSession, payloads: DataFrame, pairs: DataFrame, l
         "open_price", "high_price", "low_price", "close_price", "volume", "quote_asset_volume",
         "number_of_trades")
     csv.write_batches(tidy, batches_root)
-    return summary
+    failed = outcomes.where(~F.col("ok")).groupBy("run_stamp").agg(F.min_by(F.struct(
+        F.col("coin_slug").alias("failed_coin"), R.failure_reason(F.col("status"), F.col("problem")).alias("reason")),
+        F.struct("first_received", "coin_slug")).alias("_f"))
+    return summary.unionByName(failed.select("run_stamp", "_f.*"), allowMissingColumns=True)
+
+
+def extract(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    """Extract all recorded responses under ``root`` to a new folder, and write the report there.
+
+    Returns the folder, with ``snapshots``, ``batches`` and ``runs`` in it,
+    and the rows of the batches as read back from their files.
+    """
+    out = session.fresh_folder(session.prepare(spark), "extract")
+    extract_to_csv(spark, _payloads(spark, root), _pairs(spark, root), f"{out}/snapshots", f"{out}/batches") \
+        .write.parquet(f"{out}/runs")
+    return out, csv.read_batches(spark, f"{out}/batches")

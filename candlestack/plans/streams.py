@@ -23,8 +23,7 @@ def stream_snapshots_to_fact(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     work = session.fresh_folder(spark, "stream-candles")
     docs = tables.stream(spark, root, "raw_snapshots")
-    query, table = SS.run_to_table(SS.candle_updates(docs), f"{work}/table", f"{work}/checkpoint",
-                                   SS.CANDLE_KEY)
+    query, table = SS.run_to_table(docs, SS.candle_updates, f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
     return SS.newest_per_key(table, SS.CANDLE_KEY).select(*SS.CANDLE_KEY, *SS.CANDLE_VALUES)
 
@@ -35,7 +34,7 @@ def streaming_latest_close(spark: SparkSession, root: str) -> DataFrame:
     work = session.fresh_folder(spark, "stream-latest-close")
     docs = tables.stream(spark, root, "raw_snapshots")
     key = ["coin_id", "vs_currency"]
-    query, table = SS.run_to_table(SS.latest_close_updates(docs), f"{work}/table", f"{work}/checkpoint", key)
+    query, table = SS.run_to_table(docs, SS.latest_close_updates, f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
     return SS.newest_per_key(table, key).select(*key, "open_time", "close_time", "close_price")
 
@@ -48,7 +47,7 @@ def stream_payloads_to_tidy(spark: SparkSession, root: str) -> DataFrame:
     pairs = tables.read(spark, root, "coin_pairs")
     query, table = SP.run(payloads, pairs, f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
-    return table.read().unionByName(SP.drain(table, pairs, payloads.schema))
+    return table.read().unionByName(SP.drain(table, pairs, payloads.schema, f"{work}/last-snapshots"))
 
 
 def stream_batches_into_warehouse(spark: SparkSession, root: str) -> DataFrame:

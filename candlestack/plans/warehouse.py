@@ -15,6 +15,7 @@ from candlestack.operators import analytics as A
 from candlestack.operators import staging as S
 from candlestack.operators import warehouse as W
 from candlestack.operators.batches import newest_batch
+from candlestack.operators.sizing import broadcast_if_small
 from candlestack.plans import warehouse_load as WL
 from candlestack.sources import tables
 from candlestack.sources.warehouse_store import WarehouseStore
@@ -36,7 +37,8 @@ def with_codes(wh: W.Warehouse) -> DataFrame:
 # ---------------------------------------------------------------- repair and checks
 
 def dedupe_fact(spark: SparkSession, root: str) -> DataFrame:
-    return W.dedupe_fact(_wh(spark, root).fact_candle)
+    """The fact without duplicate candles, written as a new table."""
+    return session.saved(W.dedupe_fact(_wh(spark, root).fact_candle), "fact-candle")
 
 
 def fact_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -106,12 +108,12 @@ def _newest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_dim_coin(spark: SparkSession, root: str) -> DataFrame:
-    """The coin dimension after upserting the newest batch's coins."""
+    """The coin dimension after upserting the newest batch's coins, written as a new table."""
     wh = _wh(spark, root)
     members = W.coin_members(_newest(spark, root))
     W.check_coin_members(members)
     floor, _, _ = WL.key_floors(wh)
-    return W.upsert_dim_coin(wh.dim_coin, members, floor)
+    return session.saved(W.upsert_dim_coin(wh.dim_coin, members, floor), "dim-coin")
 
 
 def insert_dim_currency(spark: SparkSession, root: str) -> DataFrame:
@@ -164,15 +166,6 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(added(nxt.fact_candle, wh.fact_candle, "candle_id", W.KEY, "fact_candle")))
 
 
-def _matched_batch(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Newest batch rows with full keys, and the deduped 1h fact by codes."""
-    wh = _wh(spark, root)
-    staged = S.stage_strictly(_newest(spark, root))
-    fact = W.fact_with_codes(W.dedupe_fact(wh.fact_candle), wh.dim_coin, wh.dim_currency, wh.dim_interval)
-    fact = fact.where(F.col("interval_name") == F.lit(W.ONE_HOUR[0]))
-    return staged, fact
-
-
 def _batch_as_fact(staged: DataFrame) -> DataFrame:
     return staged.where(S.candle_key_present()).select(
         F.col("coin_id").alias("coin_code"), F.col("vs_currency").alias("currency_code"),
@@ -180,38 +173,41 @@ def _batch_as_fact(staged: DataFrame) -> DataFrame:
         *schemas.MEASURES, F.col("number_of_trades").cast("int").alias("number_of_trades"))
 
 
-def _compare(staged: DataFrame, fact: DataFrame) -> DataFrame:
-    b = _batch_as_fact(staged).alias("n")
-    f = fact.alias("o")
-    cond = ((F.col("n.coin_code") == F.col("o.coin_code")) & (F.col("n.currency_code") == F.col("o.currency_code"))
-            & (F.col("n.open_time_utc") == F.col("o.open_time_utc")))
-    j = b.join(f, cond, "left")
-    names = F.array(*[F.when(~F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")), F.lit(c)) for c in W.TRACKED])
-    return j.select("n.coin_code", "n.currency_code", "n.open_time_utc",
-                    F.col("o.candle_id").isNotNull().alias("matched"),
-                    F.filter(names, lambda x: x.isNotNull()).alias("changed_columns"))
+def _matched_candles(wh: W.Warehouse, staged: DataFrame) -> DataFrame:
+    """The batch's candles that the fact holds, with the names of the columns in which they differ.
+
+    Only the part of the fact in the batch's time range is read, and the
+    batch is the side that is broadcast.
+    """
+    batch = _batch_as_fact(staged)
+    bounds = batch.agg(F.min("open_time_utc"), F.max("open_time_utc")).first()
+    near = W.dedupe_fact(W.opened_between(wh.fact_candle, *bounds))
+    fact = W.fact_with_codes(near, wh.dim_coin, wh.dim_currency, wh.dim_interval) \
+        .where(F.col("interval_name") == F.lit(W.ONE_HOUR[0]))
+    key = ["coin_code", "currency_code", "open_time_utc"]
+    new = broadcast_if_small(batch.select(*key, *[F.col(c).alias("_" + c) for c in W.TRACKED]))
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_" + c)), F.lit(c)) for c in W.TRACKED]))
+    return fact.join(new, key).select(*key, changed.alias("changed_columns"))
 
 
 def changed_candles(spark: SparkSession, root: str) -> DataFrame:
-    staged, fact = _matched_batch(spark, root)
-    c = _compare(staged, fact)
-    return c.where(F.col("matched") & (F.size("changed_columns") > 0)) \
-        .select("coin_code", "currency_code", "open_time_utc", "changed_columns")
+    """The newest batch's candles that the fact holds with other values."""
+    wh = _wh(spark, root)
+    staged = session.materialize(S.stage_strictly(_newest(spark, root)))
+    return _matched_candles(wh, staged).where(F.size("changed_columns") > 0)
 
 
 def merge_change_counts(spark: SparkSession, root: str) -> DataFrame:
-    staged, fact = _matched_batch(spark, root)
-    c = _compare(staged, fact)
-    counts = c.agg(
-        F.sum(F.when(~F.col("matched"), 1).otherwise(0)).cast("long").alias("inserts"),
-        F.sum(F.when(F.col("matched") & (F.size("changed_columns") > 0), 1).otherwise(0)).cast("long")
-        .alias("updates"),
-        F.sum(F.when(F.col("matched") & (F.size("changed_columns") == 0), 1).otherwise(0)).cast("long")
-        .alias("unchanged"))
-    dropped = staged.where(~S.candle_key_present()).count()
-    return counts.select(*[F.coalesce(F.col(x), F.lit(0)).cast("long").alias(x)
-                           for x in ("inserts", "updates", "unchanged")],
-                         F.lit(dropped).cast("long").alias("dropped_null_keys"))
+    """What a load of the newest batch would insert, update, leave as it is and drop."""
+    wh = _wh(spark, root)
+    staged = session.materialize(S.stage_strictly(_newest(spark, root)))
+    rows = staged.agg(F.count("*").alias("rows"), F.count_if(S.candle_key_present()).alias("keyed"))
+    held = _matched_candles(wh, staged).agg(
+        F.count("*").alias("matched"), F.count_if(F.size("changed_columns") > 0).alias("updates"))
+    return rows.crossJoin(held).select(  # one row each
+        (F.col("keyed") - F.col("matched")).alias("inserts"), "updates",
+        (F.col("matched") - F.col("updates")).alias("unchanged"),
+        (F.col("rows") - F.col("keyed")).alias("dropped_null_keys"))
 
 
 def stale_coin_labels(spark: SparkSession, root: str) -> DataFrame:

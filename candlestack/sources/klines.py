@@ -1,11 +1,12 @@
 """The exchange's kline endpoint as a partitioned Spark data source.
 
 ``spark.read.format("klines")`` asks the exchange for the newest candles of
-each requested coin and returns one row per request: the final status, the
-body, the attempts used and the back-off waited.  Coins are spread over
-partitions, so requests run in parallel; within a partition they are spaced
-``spacing_seconds`` apart, which keeps the whole job under the exchange's
-rate limit when spacing is scaled by the partition count.
+each requested coin and returns one row per attempt, in the layout in which
+recorded responses are kept and extracted.  Coins are spread over partitions,
+so requests run in parallel; within a partition they are spaced
+``spacing_seconds`` times the number of partitions apart, which keeps the
+whole job under the exchange's rate limit.  Every action on the frame asks
+the exchange again, so ``record`` saves the responses first.
 
 The retry policy: status 429 is retried after 1, 2, then 4 seconds, at
 most three times; any other error status stops at once.  The transport is
@@ -17,11 +18,14 @@ is left to the DataFrame that reads this source.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Iterator
+from datetime import datetime, timezone
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -34,8 +38,8 @@ MAX_RETRIES = 3
 FIRST_BACKOFF_SECONDS = 1.0
 RATE_LIMITED = 429
 
-SCHEMA = ("run_stamp string, coin_slug string, pair string, interval_name string, row_limit int, "
-          "attempts int, wait_seconds double, http_status int, body string")
+SCHEMA = ("payload_id long, run_stamp string, coin_slug string, interval_name string, row_limit int, "
+          "attempt int, http_status int, received_at timestamp_ntz, body string")
 
 
 class CoinGroup(InputPartition):
@@ -43,19 +47,21 @@ class CoinGroup(InputPartition):
         self.coins = coins
 
 
-def fetch_with_retries(transport, coin: str, pair: str, interval: str, limit: int,
-                       sleep=time.sleep, time_scale: float = 1.0) -> tuple[int, str, int, float]:
-    """One request under the retry policy: (status, body, attempts, seconds waited)."""
-    backoff, waited = FIRST_BACKOFF_SECONDS, 0.0
+def attempts(transport, coin: str, pair: str, interval: str, limit: int, sleep=time.sleep,
+             time_scale: float = 1.0) -> Iterator[tuple[int, int, str]]:
+    """The attempts of one request under the retry policy: number, status and body."""
     for attempt in range(1, MAX_RETRIES + 2):
         status, body = transport(coin, pair, interval, limit, attempt)
-        if status == RATE_LIMITED and attempt <= MAX_RETRIES:
-            sleep(backoff * time_scale)
-            waited += backoff
-            backoff *= 2
-            continue
-        return status, body, attempt, waited
-    return status, body, MAX_RETRIES + 1, waited
+        yield attempt, status, body
+        if status != RATE_LIMITED or attempt > MAX_RETRIES:
+            return
+        sleep(FIRST_BACKOFF_SECONDS * 2 ** (attempt - 1) * time_scale)
+
+
+def payload_id(run_stamp: str, coin: str, attempt: int) -> int:
+    """An id that a repeated read gives again."""
+    digest = hashlib.sha256(f"{run_stamp}\n{coin}\n{attempt}".encode()).digest()
+    return int.from_bytes(digest[:8], "big") >> 1
 
 
 class HttpTransport:
@@ -82,26 +88,18 @@ class ReplayTransport:
     """Responses recorded for one run, served in attempt order per coin."""
 
     def __init__(self, path: str, run_stamp: str, coins: list[str]):
-        import pyarrow.compute as pc
         import pyarrow.parquet as pq
 
-        table = pq.read_table(path, columns=["run_stamp", "coin_slug", "attempt", "http_status", "body"])
-        mask = pc.and_(pc.equal(table["run_stamp"], run_stamp), pc.is_in(table["coin_slug"],
-                                                                          value_set=_array(coins)))
+        table = pq.read_table(path, columns=["coin_slug", "attempt", "http_status", "body"],
+                              filters=[("run_stamp", "=", run_stamp), ("coin_slug", "in", coins)])
         self.recorded = {}
-        for row in table.filter(mask).to_pylist():
+        for row in table.to_pylist():
             self.recorded.setdefault((row["coin_slug"], row["attempt"]), (row["http_status"], row["body"]))
 
     def __call__(self, coin, pair, interval, limit, attempt):
         return self.recorded.get((coin, attempt), (599, "no recorded response"))
 
 
-def _array(values):
-    import pyarrow as pa
-
-    return pa.array(values, pa.string())
-
-
 class KlineReader(DataSourceReader):
     def __init__(self, options):
         self.options = options
@@ -128,18 +126,18 @@ class KlineReader(DataSourceReader):
     def read(self, partition: CoinGroup):
         transport = self._transport(partition.coins)
         scale = float(self.options.get("time_scale", "1"))
-        spacing = float(self.options.get("spacing_seconds", SPACING_SECONDS))
+        spacing = float(self.options.get("spacing_seconds", SPACING_SECONDS)) * self.groups
         for i, coin in enumerate(partition.coins):
             if i:
                 time.sleep(spacing * scale)
             pair = self.pairs.get(coin, coin.upper() + "USDT")
-            status, body, attempts, waited = fetch_with_retries(
-                transport, coin, pair, self.interval, self.limit, time_scale=scale)
-            yield (self.run_stamp, coin, pair, self.interval, self.limit, attempts, waited, status, body)
+            for attempt, status, body in attempts(transport, coin, pair, self.interval, self.limit, time_scale=scale):
+                yield (payload_id(self.run_stamp, coin, attempt), self.run_stamp, coin, self.interval, self.limit, attempt,
+                       status, datetime.now(timezone.utc).replace(tzinfo=None), body)
 
 
 class KlineSource(DataSource):
-    """``spark.read.format("klines")``: one row per coin request of a run."""
+    """``spark.read.format("klines")``: one row per attempt to fetch a coin in a run."""
 
     @classmethod
     def name(cls):
@@ -154,3 +152,10 @@ class KlineSource(DataSource):
 
 def register(spark) -> None:
     spark.dataSource.register(KlineSource)
+
+
+def record(spark, path: str, options: dict[str, str]):
+    """Ask the exchange once and save its responses as a new table at ``path``."""
+    register(spark)
+    spark.read.format("klines").options(**options).load().write.parquet(path)
+    return spark.read.parquet(path)

@@ -16,7 +16,7 @@ LINES, INDENTED = "lines", "indented"
 
 def write_snapshots(docs: DataFrame, out_root: str, partition_by: str = "run_stamp") -> str:
     """Write documents as JSON Lines, one folder per run; null fields are kept."""
-    docs.repartition(partition_by).write.mode("errorifexists") \
+    docs.hint("rebalance", partition_by).write.mode("errorifexists") \
         .option("ignoreNullFields", "false").partitionBy(partition_by).json(out_root)
     return out_root
 

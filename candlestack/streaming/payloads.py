@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from candlestack import schemas
 from candlestack.operators import requests as R
 from candlestack.operators.sizing import broadcast_if_small
+from candlestack.sources import snapshots
 from candlestack.streaming.epochs import EpochTable
 
 PENDING = "pending"
@@ -75,7 +76,8 @@ def run(payload_stream: DataFrame, pairs: DataFrame, table_root: str, checkpoint
     return writer.start(), table
 
 
-def drain(table: EpochTable, pairs: DataFrame, payload_schema) -> DataFrame:
-    """Rows the pending runs give if the input has ended (nothing is committed)."""
+def drain(table: EpochTable, pairs: DataFrame, payload_schema, landing_root: str) -> DataFrame:
+    """Rows the pending runs give once the input has ended; their documents land in ``landing_root``."""
     pending = table.latest_side(PENDING, payload_schema)
+    snapshots.write_snapshots(R.snapshot_documents(pending, pairs), landing_root)
     return R.tidy_from_payloads(pending, pairs)

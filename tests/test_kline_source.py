@@ -9,8 +9,13 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from candlestack.functions import klines as K
-from candlestack.sources.klines import fetch_with_retries, register
+from pyspark.sql import functions as F
+
+from candlestack.plans import ingest
+from candlestack.plans.warehouse_load import load_newest_batch
+from candlestack.sources import csv
+from candlestack.sources.klines import attempts, record
+from candlestack.sources.warehouse_store import WarehouseStore
 
 GOOD = json.dumps([[1770724800000, "100.50", "110.00", "99.25", "105.75", "12.5", 1770728399999,
                     "1300.125", 42, "6.0", "630.0", "0"]])
@@ -18,35 +23,39 @@ GOOD = json.dumps([[1770724800000, "100.50", "110.00", "99.25", "105.75", "12.5"
 
 def test_retry_policy_without_waiting():
     waits = []
-    answers = iter([(429, ""), (429, ""), (200, GOOD)])
-    status, body, attempts, waited = fetch_with_retries(
-        lambda *a: next(answers), "bitcoin", "BTCUSDT", "1h", 24, sleep=waits.append, time_scale=0)
-    assert (status, attempts, waited) == (200, 3, 3.0) and waits == [0, 0]
-    answers = iter([(500, "boom"), (200, GOOD)])
-    assert fetch_with_retries(lambda *a: next(answers), "x", "XUSDT", "1h", 24, sleep=waits.append)[:3] == \
-        (500, "boom", 1)
-    answers = iter([(429, "")] * 5)
-    assert fetch_with_retries(lambda *a: next(answers), "x", "XUSDT", "1h", 24, sleep=waits.append,
-                              time_scale=0)[2:] == (4, 7.0)
-
-
-def test_source_reads_recorded_run(spark):
-    path = tempfile.mkdtemp() + "/recorded.parquet"
-    run = "20260210T125721Z"
-    rows = [(run, "bitcoin", 1, 429, "{}"), (run, "bitcoin", 2, 200, GOOD), (run, "shiba inu", 1, 200, "[]"),
+
+    def fetch(*answers):
+        left = iter(answers)
+        return [a[:2] for a in attempts(lambda *a: next(left), "bitcoin", "BTCUSDT", "1h", 24, sleep=waits.append)]
+
+    assert fetch((429, ""), (429, ""), (200, GOOD)) == [(1, 429), (2, 429), (3, 200)] and waits == [1, 2]
+    assert fetch((500, "boom"), (200, GOOD)) == [(1, 500)]
+    waits.clear()
+    assert fetch(*[(429, "")] * 5)[-1] == (4, 429) and waits == [1, 2, 4]
+
+
+def test_recorded_run_goes_from_the_source_to_the_fact(spark):
+    """Responses read through the source are extracted to CSV, and the newest batch folder is loaded."""
+    work = tempfile.mkdtemp()
+    path, run = f"{work}/served.parquet", "20260210T125721Z"
+    rows = [(run, "bitcoin", 1, 429, "{}"), (run, "bitcoin", 2, 200, GOOD), (run, "shiba inu", 1, 200, GOOD),
             ("other", "bitcoin", 1, 500, "{}")]
     pq.write_table(pa.table({"run_stamp": [r[0] for r in rows], "coin_slug": [r[1] for r in rows],
                              "attempt": [r[2] for r in rows], "http_status": [r[3] for r in rows],
                              "body": [r[4] for r in rows]}), path)
-    register(spark)
-    df = (spark.read.format("klines")
-          .option("coins", json.dumps(["bitcoin", "shiba inu"]))
-          .option("pairs", json.dumps({"bitcoin": "BTCUSDT"}))
-          .option("run_stamp", run).option("transport", "replay").option("replay_path", path)
-          .option("time_scale", "0").option("partitions", "2").load())
-    got = {r["coin_slug"]: r for r in df.collect()}
-    assert (got["bitcoin"]["pair"], got["bitcoin"]["attempts"], got["bitcoin"]["http_status"]) == \
-        ("BTCUSDT", 2, 200)
-    assert got["shiba inu"]["pair"] == "SHIBA INUUSDT"
-    decoded = df.select("coin_slug", K.body_problem(K.parse_body(df["body"])).alias("p")).collect()
-    assert {r["coin_slug"]: r["p"] for r in decoded} == {"bitcoin": None, "shiba inu": "empty"}
+    recorded = record(spark, f"{work}/recorded", {
+        "coins": json.dumps(["bitcoin", "shiba inu"]), "pairs": json.dumps({"bitcoin": "BTCUSDT"}), "run_stamp": run,
+        "transport": "replay", "replay_path": path, "time_scale": "0", "partitions": "2"})
+    assert sorted((r["coin_slug"], r["attempt"], r["http_status"]) for r in recorded.collect()) == \
+        [("bitcoin", 1, 429), ("bitcoin", 2, 200), ("shiba inu", 1, 200)]
+    pairs = spark.createDataFrame([("bitcoin", "BTCUSDT")], "coin_slug string, pair string")
+    (report,) = ingest.extract_to_csv(spark, recorded, pairs, f"{work}/landing", f"{work}/runs/{run}").collect()
+    assert (report["raw_files"], report["row_count"], report["reason"]) == (2, 2, None)
+    batch = csv.read_batches(spark, csv.newest_finished_batch(spark, f"{work}/runs"))
+    store = WarehouseStore(spark, f"{work}/warehouse")
+    version, result = load_newest_batch(batch.withColumn("batch_modified_at", F.lit(None).cast("timestamp_ntz")), store)
+    assert result.inserts == 2
+    wh = store.read_version(version)
+    assert sorted(tuple(r) for r in wh.dim_coin.select("coin_code", "symbol", "name").collect()) == \
+        [("bitcoin", "btc", "Bitcoin"), ("shiba inu", "shiba inu", "Shiba inu")]
+    assert wh.fact_candle.count() == 2
