@@ -66,6 +66,42 @@ def hourly_returns(fact: DataFrame) -> DataFrame:
     return j.select(*SERIES, "open_time_utc", ret.alias("simple_return"))
 
 
+def risk_report(fact: DataFrame, coins: DataFrame) -> DataFrame:
+    """Volatility, beta against the market and worst fall from a peak of every series with a return.
+
+    The market's return in an hour is the mean over all series of the same
+    currency and interval.
+    """
+    returns = hourly_returns(fact)
+    hour = ["currency_key", "interval_key", "open_time_utc"]
+    market = returns.groupBy(*hour).agg(F.avg("simple_return").alias("_market"))
+    moves = F.var_samp("_market")
+    report = returns.join(market, hour).groupBy(*SERIES).agg(
+        F.count("*").alias("returns"), F.stddev_samp("simple_return").alias("volatility"),
+        F.when(moves > 0, F.covar_samp("simple_return", "_market") / moves).alias("beta"))
+    report = report.join(max_drawdown(fact), SERIES, "left") \
+        .join(broadcast_if_small(coins.select("coin_key", "coin_code")), "coin_key", "left")
+    return report.select(*SERIES, "coin_code", "returns", "volatility", "beta", "max_drawdown")
+
+
+def max_drawdown(fact: DataFrame) -> DataFrame:
+    """The largest fall of each series' close from its highest close so far, as a share of that.
+
+    The running peak is found within each day and carried over from the
+    days before, so no task orders the candles of a whole series.
+    """
+    rows = fact.where(all_present([*SERIES, "open_time_utc"]) & (F.col("close_price") > 0)).select(
+        *SERIES, "open_time_utc", F.to_date("open_time_utc").alias("_day"), "close_price")
+    earlier = Window.partitionBy(*SERIES).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*SERIES, "_day").agg(F.max("close_price").alias("_high")) \
+        .withColumn("_before", F.max("_high").over(earlier)).drop("_high")
+    today = Window.partitionBy(*SERIES, "_day").orderBy("open_time_utc").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.greatest(F.max("close_price").over(today), "_before")
+    fall = 1 - F.col("close_price").cast("double") / F.col("_peak").cast("double")
+    return rows.join(days, [*SERIES, "_day"]).withColumn("_peak", peak).groupBy(*SERIES).agg(
+        F.max(fall).alias("max_drawdown"))
+
+
 def hour_gaps(hours: DataFrame, series: list[str], time_col: str) -> DataFrame:
     """Runs of missing whole hours between the first and last hour of each series.
 

@@ -38,9 +38,9 @@ def measure_rejected(c: Column) -> Column:
     return c.isNotNull() & c.try_cast(schemas.MONEY).isNull()
 
 
-def typed(rows: DataFrame) -> DataFrame:
-    """The 14 tidy columns typed as staging holds them (no validation)."""
-    cols = []
+def typed(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The 14 tidy columns typed as staging holds them (no validation), after the columns in ``carry``."""
+    cols = list(carry)
     for n, _ in schemas.TIDY_COLUMNS:
         if n in schemas.TIME_COLUMNS:
             cols.append(times.iso_text_to_ntz(F.col(n)).alias(n))

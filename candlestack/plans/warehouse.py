@@ -16,6 +16,7 @@ from candlestack.operators import staging as S
 from candlestack.operators import warehouse as W
 from candlestack.operators.batches import newest_batch
 from candlestack.operators.sizing import broadcast_if_small
+from candlestack.plans import ingest
 from candlestack.plans import warehouse_load as WL
 from candlestack.sources import tables
 from candlestack.sources.warehouse_store import WarehouseStore
@@ -77,6 +78,12 @@ def hourly_returns(spark: SparkSession, root: str) -> DataFrame:
     return A.hourly_returns(W.dedupe_fact(_wh(spark, root).fact_candle))
 
 
+def coin_risk_report(spark: SparkSession, root: str) -> DataFrame:
+    """How risky each coin series is: volatility, market beta and worst fall."""
+    wh = _wh(spark, root)
+    return A.risk_report(W.dedupe_fact(wh.fact_candle), wh.dim_coin)
+
+
 def candle_gaps(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return A.candle_gaps(wh.fact_candle, wh.dim_coin)
@@ -243,3 +250,24 @@ def replay_batches_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
     store = WarehouseStore(spark, session.fresh_folder(spark, "warehouse"), base=wh)
     version = WL.replay_into_store(_tidy(spark, root), store)
     return with_codes(store.read_version(version))
+
+
+def exchange_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """From recorded responses to the star schema: extract every run to a CSV batch and load it from its file.
+
+    Batches are loaded in the order of their run stamps, which their names
+    carry.  Returns the final fact with codes.
+    """
+    wh = _wh(spark, root)
+    out, rows = ingest.extract(spark, root)
+    store = WarehouseStore(spark, f"{out}/warehouse", base=wh)
+    version = WL.replay_into_store(rows.withColumn("batch_modified_at", F.lit("1970-01-01").cast("timestamp_ntz")), store)
+    return with_codes(store.read_version(version))
+
+
+def load_history(spark: SparkSession, root: str) -> DataFrame:
+    """For every batch the version that covers it and what its load changed, or the rules that refused it."""
+    wh = _wh(spark, root)
+    store = WarehouseStore(spark, session.fresh_folder(spark, "warehouse"), base=wh)
+    WL.replay_into_store(_tidy(spark, root), store, record_history=True)
+    return WL.read_history(store)

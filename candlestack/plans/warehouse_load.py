@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlestack import schemas
+from candlestack import schemas, session
 from candlestack.functions import times
 from candlestack.operators import staging
 from candlestack.operators import warehouse as W
@@ -32,6 +32,9 @@ from candlestack.session import materialize
 from candlestack.sources.warehouse_store import WarehouseStore
 
 
+HISTORY = "load_history"
+
+
 @dataclass
 class LoadResult:
     warehouse: W.Warehouse
@@ -149,18 +152,22 @@ def load_newest_batch(tidy: DataFrame, store: WarehouseStore) -> tuple[int, Load
 FAILURE_ORDER = ["bad_time_text", "bad_measure", "label_conflict", "null_label", "repeated_candle",
                  "trade_overflow"]
 
+# The order in which a batch's history lists all rules that refuse it.
+HISTORY_ORDER = ["bad_time_text", "label_conflict", "repeated_candle", "null_label", "trade_overflow", "bad_measure"]
+
 
 def batch_verdicts(tidy: DataFrame) -> DataFrame:
-    """One row per batch with its load key and the first rule that stops it (null if none)."""
+    """One row per batch with its load key, the first rule that stops it (null if none) and all such rules."""
     bad_measure = F.lit(False)
     for m in schemas.MEASURES:
         bad_measure = bad_measure | staging.measure_rejected(F.col(m))
     v = staging.batch_readiness(tidy, extra=[F.bool_or(bad_measure).alias("bad_measure"),
                                              F.max(load_order()).alias("load_key")])
+    reasons = F.array_compact(F.array(*[F.when(F.col(rule), F.lit(rule)) for rule in HISTORY_ORDER]))
     reason = F.lit(None).cast("string")
     for rule in reversed(FAILURE_ORDER):
         reason = F.when(F.col(rule), F.lit(rule)).otherwise(reason)
-    return v.select("batch_file", "load_key", reason.alias("reason"))
+    return v.select("batch_file", "load_key", reason.alias("reason"), reasons.alias("reasons"))
 
 
 @dataclass
@@ -235,7 +242,62 @@ def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
                         None if dedupe else open_dates(incoming))
 
 
-def replay_into_store(tidy: DataFrame, store: WarehouseStore, commit_every: str = "all") -> int:
+def batch_changes(wh: W.Warehouse, tidy: DataFrame) -> DataFrame:
+    """What loading each batch of ``tidy`` in order inserts, updates, leaves as it is and drops.
+
+    A candle is compared with the loadable batch before it that names it, or
+    else with the fact after duplicate repair.  The rows of one candle meet in
+    one place; they are as many as the batches that name it.
+    """
+    verdicts = session.materialize(batch_verdicts(tidy))
+    loadable = broadcast_if_small(verdicts.where("reason is null").select("batch_file", "load_key"))
+    rows = tidy.join(loadable, "batch_file")
+    keyed = staging.candle_key_present()
+    sums = rows.groupBy("batch_file").agg(F.count_if(~keyed).alias("dropped"))
+    values = ["close_time", *schemas.MEASURES, "number_of_trades"]
+    key = ["coin_id", "vs_currency", "open_time"]
+    given = staging.typed(rows.where(keyed), carry=("batch_file", "load_key")).select(
+        "batch_file", "load_key", *key, F.struct(*values).alias("_v"))
+    bounds = given.agg(F.min("open_time"), F.max("open_time")).first()
+    stored = W.fact_with_codes(W.dedupe_fact(W.opened_between(wh.fact_candle, *bounds)), wh.dim_coin, wh.dim_currency,
+                               wh.dim_interval).where(F.col("interval_name") == W.ONE_HOUR[0])
+    stored = stored.select(
+        F.lit(None).cast("string").alias("batch_file"), F.lit(None).cast(given.schema["load_key"].dataType).alias("load_key"),
+        F.col("coin_code").alias("coin_id"), F.col("currency_code").alias("vs_currency"),
+        F.col("open_time_utc").alias("open_time"),
+        F.struct(F.col("close_time_utc").alias("close_time"), *schemas.MEASURES,
+                 F.col("number_of_trades").cast("long").alias("number_of_trades")).alias("_v"))
+    before = F.lag("_v").over(Window.partitionBy(*key).orderBy(F.col("load_key").asc_nulls_first()))
+    compared = given.unionByName(stored).withColumn("_before", before).where("batch_file is not null")
+    held = F.col("_before").isNotNull()
+    changes = compared.groupBy("batch_file").agg(
+        F.count_if(~held).alias("inserts"), F.count_if(held & (F.col("_v") != F.col("_before"))).alias("updates"),
+        F.count_if(held & (F.col("_v") == F.col("_before"))).alias("unchanged"))
+    counts = sums.join(changes, "batch_file", "left").select("batch_file", *[
+        F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("inserts", "updates", "unchanged", "dropped")])
+    return verdicts.select("batch_file", "load_key", "reasons").join(counts, "batch_file", "left")
+
+
+def read_history(store: WarehouseStore) -> DataFrame:
+    """Every batch that ``store`` has covered with recorded history, in load order.
+
+    Refused batches have no version and no counts.
+    """
+    found = None
+    for version in store.committed_versions():
+        part = store.read_extra(version, HISTORY).withColumn("version", F.lit(version).cast("long"))
+        found = part if found is None else found.unionByName(part)
+    schema = ("batch_file string, load_order long, version long, inserts long, updates long, unchanged long, dropped long, "
+              "reasons array<string>")
+    if found is None:
+        return store.spark.createDataFrame([], schema)
+    version = F.when(F.size("reasons") == 0, F.col("version")).alias("version")
+    return assign_surrogate_keys(found, "load_order", ["load_key"], 0).select(
+        "batch_file", "load_order", version, "inserts", "updates", "unchanged", "dropped", "reasons")
+
+
+def replay_into_store(tidy: DataFrame, store: WarehouseStore, commit_every: str = "all",
+                      record_history: bool = False) -> int:
     """Replay the batches ``store`` has not yet covered, committing as it goes.
 
     ``commit_every`` is ``"all"`` (one version for the whole backlog),
@@ -245,7 +307,8 @@ def replay_into_store(tidy: DataFrame, store: WarehouseStore, commit_every: str
     key of the last batch it covers, so a rerun after a stop resumes with
     the first batch not yet committed, and a rerun with nothing new changes
     nothing.  Failed batches are kept in each version's ``batch_failures``
-    table with their reason.
+    table with their reason.  ``record_history`` also stores what each batch
+    changed, for ``read_history``.
     """
     version, _, manifest = store.current()
     pending = _after(tidy, manifest.get("through"))
@@ -269,8 +332,11 @@ def replay_into_store(tidy: DataFrame, store: WarehouseStore, commit_every: str
         result = replay_batches(wh, segment, dedupe=not manifest.get("key_enforced", False))
         through = [result.through[0].isoformat(sep=" "), result.through[1]] if result.through \
             else manifest.get("through")
-        version = store.commit(result.warehouse, {"through": through, "key_enforced": True},
-                               extra={"batch_failures": result.failures}, touched_dates=result.touched_dates)
+        extra = {"batch_failures": result.failures}
+        if record_history:
+            extra[HISTORY] = batch_changes(wh, segment)
+        version = store.commit(result.warehouse, {"through": through, "key_enforced": True}, extra=extra,
+                               touched_dates=result.touched_dates)
     return version
 
 
