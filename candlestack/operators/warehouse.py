@@ -97,10 +97,10 @@ def dedupe_fact(fact: DataFrame) -> DataFrame:
     """Keep the largest candle_id of each repeated full natural key.
 
     Rows with a null key part all survive.  The repeated keys (a small table
-    in any healthy fact) are joined back with a checked broadcast.
+    in any healthy fact) are found once and joined back with a checked broadcast.
     """
-    dups = broadcast_if_small(duplicate_fact_keys(fact).select(*[F.col(k).alias("_d_" + k) for k in KEY],
-                                                               "kept_candle_id"))
+    dups = broadcast_if_small(materialize(duplicate_fact_keys(fact).select(
+        *[F.col(k).alias("_d_" + k) for k in KEY], "kept_candle_id")))
     cond = None
     for k in KEY:
         c = F.col(k) == F.col("_d_" + k)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from candlestack import schemas, session
 from candlestack.operators import backfill as BF
+from candlestack.operators.sizing import broadcast_if_small
 from candlestack.sources import csv, tables
 
 
@@ -31,21 +32,19 @@ def write_tidy_csv(spark: SparkSession, root: str, out_root: str | None = None)
 def write_legacy_style(tidy: DataFrame, out_root: str) -> str:
     """Write each batch with a header naming only its columns that hold a value.
 
-    Batches are grouped by their set of filled columns; each group is one
-    partitioned write, so the job count is the number of distinct layouts.
+    The batch table is split by layout (the columns a batch fills) once, and
+    every layout is then one write of its own part.  A batch without any value
+    names all columns.
     """
-    filled = tidy.groupBy(csv.BATCH).agg(*[F.bool_or(F.col(c).isNotNull()).alias(c)
-                                           for c in schemas.TIDY_NAMES])
-    layouts = [tuple(r) for r in filled.select(*schemas.TIDY_NAMES).distinct().collect()]
-    for i, layout in enumerate(layouts):
-        cols = [c for c, keep in zip(schemas.TIDY_NAMES, layout) if keep]
-        cond = None
-        for c, keep in zip(schemas.TIDY_NAMES, layout):
-            e = F.col(c) if keep else ~F.col(c)
-            cond = e if cond is None else cond & e
-        batch_names = filled.where(cond).select(csv.BATCH)
-        rows = tidy.join(batch_names, csv.BATCH, "left_semi")
-        csv.write_batches(rows, f"{out_root}/layout={i}", columns=cols)
+    spark = tidy.sparkSession
+    named = F.array_join(F.array(*[F.when(F.count(c) > 0, c) for c in schemas.TIDY_NAMES]), ",")
+    layouts = session.materialize(tidy.groupBy(csv.BATCH).agg(named.alias("_columns")).select(
+        csv.BATCH, F.when(F.col("_columns") == "", ",".join(schemas.TIDY_NAMES)).otherwise(F.col("_columns")).alias("_columns")))
+    parts = session.fresh_folder(spark, "batch-layouts")
+    tidy.join(broadcast_if_small(layouts), csv.BATCH).write.partitionBy("_columns").parquet(parts)
+    rows = spark.read.parquet(parts)
+    for i, (columns,) in enumerate(layouts.select("_columns").distinct().collect()):
+        csv.write_batches(rows.where(F.col("_columns") == columns), f"{out_root}/layout={i}", columns=columns.split(","))
     return out_root
 
 

@@ -41,6 +41,7 @@ class LoadResult:
     inserts: int
     updates: int
     touched_dates: list | None = None
+    #: Whether a load that changed no candle changed a dimension.
     members_changed: bool = False
 
     @property
@@ -93,12 +94,18 @@ def load_batch(wh: W.Warehouse, batch_rows: DataFrame, dedupe: bool = True,
     validate(coins, currencies, intervals, time_dim, incoming)
     merge = W.upsert_fact_candle(fact, incoming, id_floor=floors[2])
     nxt = W.Warehouse(coins, currencies, intervals, time_dim, merge.fact)
-    before, after = wh.tables(), nxt.tables()
-    members_changed = any(not after[t].exceptAll(W.conform(before[t], schemas.WAREHOUSE_TABLES[t])).isEmpty()
-                          for t in after if t != "fact_candle")
+    # Asked only where the candles do not already call for a new version.
+    members_changed = merge.inserts == merge.updates == 0 and _members_differ(wh, nxt)
     return LoadResult(nxt, merge.inserts, merge.updates, None if dedupe else open_dates(incoming), members_changed)
 
 
+def _members_differ(before: W.Warehouse, after: W.Warehouse) -> bool:
+    """Whether any dimension of ``after`` holds a row that ``before`` lacks."""
+    old = before.tables()
+    return any(not df.exceptAll(W.conform(old[t], schemas.WAREHOUSE_TABLES[t])).isEmpty()
+               for t, df in after.tables().items() if t != "fact_candle")
+
+
 def validate(coins: DataFrame, currencies: DataFrame, intervals: DataFrame, time_dim: DataFrame,
              incoming: DataFrame) -> None:
     """Check the next dimensions and the incoming candles before anything is written.
@@ -176,6 +183,8 @@ class ReplayResult:
     failures: DataFrame
     through: tuple | None
     touched_dates: list | None = None
+    #: Whether any batch loaded; without one the warehouse is as it was, duplicate candles included.
+    loaded: bool = True
 
 
 def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
@@ -191,10 +200,9 @@ def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
     # the small verdict table; the batch table itself is never copied.
     rows = tidy.join(loadable, "batch_file").select("load_key", *schemas.TIDY_NAMES)
 
-    fact = W.dedupe_fact(wh.fact_candle) if dedupe else wh.fact_candle
     if not any_loadable:
-        return ReplayResult(W.Warehouse(wh.dim_coin, wh.dim_currency, wh.dim_interval, wh.dim_time, fact),
-                            failures, through)
+        return ReplayResult(wh, failures, through, touched_dates=[], loaded=False)
+    fact = W.dedupe_fact(wh.fact_candle) if dedupe else wh.fact_candle
     coin_floor, cur_floor, id_floor = key_floors(wh)
 
     labels = rows.where(F.col("coin_id").isNotNull()).groupBy(F.col("coin_id").alias("coin_code")).agg(
@@ -335,7 +343,8 @@ def replay_into_store(tidy: DataFrame, store: WarehouseStore, commit_every: str
         extra = {"batch_failures": result.failures}
         if record_history:
             extra[HISTORY] = batch_changes(wh, segment)
-        version = store.commit(result.warehouse, {"through": through, "key_enforced": True}, extra=extra,
+        enforced = result.loaded or manifest.get("key_enforced", False)
+        version = store.commit(result.warehouse, {"through": through, "key_enforced": enforced}, extra=extra,
                                touched_dates=result.touched_dates)
     return version
 

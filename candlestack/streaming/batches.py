@@ -23,7 +23,8 @@ def load_micro_batch(batch: DataFrame, epoch: int, store: WarehouseStore, stream
     if streams.get(stream, -1) >= epoch or batch.limit(1).count() == 0:
         return
     result = WL.replay_batches(wh, batch, dedupe=not manifest.get("key_enforced", False))
-    store.commit(result.warehouse, {"streams": {**streams, stream: epoch}, "key_enforced": True},
+    enforced = result.loaded or manifest.get("key_enforced", False)
+    store.commit(result.warehouse, {"streams": {**streams, stream: epoch}, "key_enforced": enforced},
                  extra={"batch_failures": result.failures}, touched_dates=result.touched_dates)
 
 
