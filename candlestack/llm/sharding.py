@@ -34,14 +34,15 @@ def write_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     ``slot`` are replaced), ``shard`` and ``slot``, the row's place in its
     shard, gapless from 0.  Nulls, repeated rows and empty texts are rows like
     others; an empty table gives an empty one.  ``bucket_bytes`` bounds the
-    text a bucket holds on average.
+    text a bucket holds on average.  The same rows and ``seed`` give the same
+    places again.
     """
     docs = docs.drop("shard", "slot")
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 8)).first()[0] or 0
     parts = max(1, -(-total // (bucket_bytes * shards)))
     # Rows that share a key, or have none, spread over a shard's buckets by their text.
-    part = F.pmod(F.xxhash64(F.lit(seed), key, text), F.lit(parts))
-    dealt = docs.withColumn("_bucket", shard_of(F.col(key), shards, seed).cast("long") * parts + part)
+    dealt = docs.withColumn("_mixed", F.xxhash64(F.lit(seed), key, text)).withColumn(
+        "_bucket", shard_of(F.col(key), shards, seed).cast("long") * parts + F.pmod("_mixed", F.lit(parts)))
 
     counts = T.saved(dealt.groupBy("_bucket").count(), "shard-counts")
     in_shard = Window.partitionBy(F.floor(F.col("_bucket") / parts)).orderBy("_bucket")
@@ -49,7 +50,9 @@ def write_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     offsets = counts.select(F.col("_bucket").alias("_b"), before.alias("_offset"))
 
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    buckets = dealt.repartition(shards * parts, "_bucket").groupBy("_bucket").agg(F.collect_list(row).alias("_rows"))
+    # Rows arrive in any order; a fixed one before the shuffle makes its outcome depend on the seed alone.
+    fixed = dealt.repartition(shards * parts, "_bucket").sortWithinPartitions("_bucket", "_mixed")
+    buckets = fixed.groupBy("_bucket").agg(F.collect_list(row).alias("_rows"))
     # One row of 16 bytes for each bucket of ``bucket_bytes``.
     placed = buckets.join(F.broadcast(offsets), F.col("_bucket") == F.col("_b")).select(
         (F.col("_bucket") / parts).cast("int").alias("shard"), "_offset",

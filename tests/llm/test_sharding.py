@@ -40,3 +40,16 @@ def test_order_is_shuffled_and_one_more_shard_takes_rows_only_into_itself(spark)
 def test_empty_table(spark):
     docs = odd_documents(spark).limit(0)
     assert spark.read.schema(docs.schema).parquet(sharding.write_shards(docs, 3)).count() == 0
+
+
+def test_places_depend_on_the_seed_alone(spark):
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat(cast(id as string), 9) as text")
+
+    def places(rows, seed):
+        written = sharding.write_shards(rows, 3, seed=seed, bucket_bytes=1000)
+        return {r["doc_id"]: (r["shard"], r["slot"]) for r in spark.read.parquet(written).collect()}
+
+    first = places(docs, 1)
+    assert first == places(docs.repartition(7).sortWithinPartitions(F.desc("doc_id")), 1) != places(docs, 2)
+    order = sorted(first, key=first.get)
+    assert order != sorted(order)
