@@ -42,7 +42,7 @@ def write_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     parts = max(1, -(-total // (bucket_bytes * shards)))
     # Rows that share a key, or have none, spread over a shard's buckets by their text.
     dealt = docs.withColumn("_mixed", F.xxhash64(F.lit(seed), key, text)).withColumn(
-        "_bucket", shard_of(F.col(key), shards, seed).cast("long") * parts + F.pmod("_mixed", F.lit(parts)))
+        "_bucket", (shard_of(F.col(key), shards, seed) * parts + F.pmod("_mixed", F.lit(parts))).cast("int"))
 
     counts = T.saved(dealt.groupBy("_bucket").count(), "shard-counts")
     in_shard = Window.partitionBy(F.floor(F.col("_bucket") / parts)).orderBy("_bucket")
@@ -50,8 +50,8 @@ def write_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     offsets = counts.select(F.col("_bucket").alias("_b"), before.alias("_offset"))
 
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    # Rows arrive in any order; a fixed one before the shuffle makes its outcome depend on the seed alone.
-    fixed = dealt.repartition(shards * parts, "_bucket").sortWithinPartitions("_bucket", "_mixed")
+    # One bucket a task.  Rows arrive in any order; a fixed one before the shuffle makes its outcome depend on the seed alone.
+    fixed = dealt.repartitionById(shards * parts, "_bucket").sortWithinPartitions("_bucket", "_mixed")
     buckets = fixed.groupBy("_bucket").agg(F.collect_list(row).alias("_rows"))
     # One row of 16 bytes for each bucket of ``bucket_bytes``.
     placed = buckets.join(F.broadcast(offsets), F.col("_bucket") == F.col("_b")).select(
