@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestack.llm import text as T
+from candlestack.llm import tokens
 
 MAX_LENGTH = 2048
 BUCKETS = 12
@@ -71,13 +72,28 @@ def pack(docs: DataFrame, max_length: int = MAX_LENGTH, buckets: int = BUCKETS,
     bucket_length, batch, slot``.  Longer documents are cut into parts and
     keep every token.  Documents without tokens form no sequence and get one
     row with a null batch.  Repeated rows are packed as often as they occur.
+    """
+    sized = T.saved(docs.select("doc_id", F.coalesce("size", F.lit(0)).cast("long").alias("size")), "packing-sizes")
+    return place(pieces(sized, "size", max_length).drop("size"), buckets, batch_tokens)
+
 
-    Only the histogram, at most ``max_length`` rows, reaches the driver.  A
+def pack_texts(docs: DataFrame, vocabulary: str, max_length: int = MAX_LENGTH, buckets: int = BUCKETS,
+               batch_tokens: int = BATCH_TOKENS, keep_text: bool = True) -> DataFrame:
+    """Cut the ``text`` of every document by its tokens and assign the parts to padded batches, as ``pack`` does.
+
+    Every sequence comes with its own ``text`` unless ``keep_text`` is false.
+    """
+    cut = tokens.sequences(docs, vocabulary, max_length)
+    return place(T.saved(cut if keep_text else cut.drop("text"), "packing-sequences"), buckets, batch_tokens)
+
+
+def place(cut: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+    """Add ``bucket_length, batch, slot`` to sequences ``doc_id, part, start, length``; other columns follow.
+
+    Only the histogram, one row per length, reaches the driver.  A
     bucket is dealt into groups by hash, and batches form inside each group,
     so no task holds a whole bucket.
     """
-    sized = T.saved(docs.select("doc_id", F.coalesce("size", F.lit(0)).cast("long").alias("size")), "packing-sizes")
-    cut = pieces(sized, "size", max_length)
     histogram = sorted((r["length"], r["count"]) for r in cut.where("length > 0").groupBy("length").count().collect())
     lengths, counts = (np.array([r[i] for r in histogram], dtype=np.int64) for i in (0, 1))
     ends = boundaries(lengths, counts, buckets)
@@ -91,17 +107,18 @@ def pack(docs: DataFrame, max_length: int = MAX_LENGTH, buckets: int = BUCKETS,
         groups = F.when(inside, F.lit(-(-filled // GROUP_ROWS))).otherwise(groups)
         rows = F.when(inside, F.lit(max(1, batch_tokens // end))).otherwise(rows)
         low = end
+    own = ["doc_id", "part", "start", "length"]
+    more = [c for c in cut.columns if c not in own]
     mixed = F.xxhash64("doc_id", "part")
-    dealt = cut.select("doc_id", "part", "start", "length", bucket.cast("long").alias("bucket_length"),
+    dealt = cut.select(*own, *more, bucket.cast("long").alias("bucket_length"),
                        F.pmod(mixed, groups).alias("_group"), rows.alias("_rows"), mixed.alias("_mixed"))
     order = Window.partitionBy("bucket_length", "_group").orderBy("_mixed", "doc_id", "part")
     number = F.row_number().over(order) - 1
     placed = dealt.where("length > 0").withColumn("_number", number).select(
-        "doc_id", "part", "start", "length", "bucket_length",
+        *own, "bucket_length",
         F.format_string("%d-%d-%d", "bucket_length", "_group", F.floor(F.col("_number") / F.col("_rows"))).alias("batch"),
-        (F.col("_number") % F.col("_rows")).cast("long").alias("slot"))
+        (F.col("_number") % F.col("_rows")).cast("long").alias("slot"), *more)
     empty = dealt.where("length <= 0").select(
-        "doc_id", "part", "start", "length", "bucket_length", F.lit(None).cast("string").alias("batch"),
-        F.lit(None).cast("long").alias("slot"))
+        *own, "bucket_length", F.lit(None).cast("string").alias("batch"), F.lit(None).cast("long").alias("slot"), *more)
     return placed.unionByName(empty)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from candlestack.llm import text as T
 
@@ -28,6 +29,8 @@ LEAF = 64
 #: A pre-token's end depends on up to two characters after it.
 CONTEXT = 2
 CACHED_PIECES = 1 << 18
+#: Longer pre-tokens, as in writing without spaces, seldom recur and are not kept.
+CACHED_CHARS = 64
 
 
 class PieceCounts(dict):
@@ -40,9 +43,11 @@ class PieceCounts(dict):
             base64.b64decode(token): int(rank) for token, rank in pairs})
 
     def __missing__(self, piece: str) -> int:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        self[piece] = n = len(self._encoding.encode_ordinary(piece))
+        n = len(self._encoding.encode_ordinary(piece))
+        if len(piece) <= CACHED_CHARS:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = n
         return n
 
 
@@ -125,6 +130,38 @@ class Tree:
         return edited, position - low
 
 
+def cut(text: str, counts: PieceCounts, most: int) -> list[tuple[str, int]]:
+    """``text`` in parts of at most ``most`` (four or more) tokens, each with the tokens it has by itself.
+
+    Parts end between pre-tokens.  A pre-token of very many characters can be
+    cut inside, so that writing without spaces is cut as well.
+    """
+    pieces, step = _SPLIT.findall(text), most // 4  # a character has up to four bytes, a token at least one
+    if max(map(len, pieces), default=0) <= step:
+        total = sum(map(counts.__getitem__, pieces))
+        if total <= most:
+            return [(text, total)] if text else []
+    else:
+        pieces = [p[i:i + step] for p in pieces for i in range(0, len(p), step)]
+    sizes, parts, first = [counts[p] for p in pieces], [], 0
+    while first < len(pieces):
+        last, total = first, 0
+        while last < len(pieces) and total + sizes[last] <= most:
+            total += sizes[last]
+            last += 1
+        # At its ends a part can split into other pre-tokens than inside the text.
+        while (n := sum(map(counts.__getitem__, _SPLIT.findall(part := "".join(pieces[first:last]))))) > most:
+            last -= 1
+        parts.append((part, n))
+        first = last
+    return parts
+
+
+def default_vocabulary() -> str:
+    """The rank file in the folder that the environment names in ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def _ranks(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
@@ -187,3 +224,34 @@ def recount(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
                 [*(batch[c] for c in rest), *(pa.array(list(c), k) for c, k in zip(columns, kinds))],
                 names=[*rest, text, "tree", "edited_tokens", "encoded_chars"])
     return docs.mapInArrow(run, _with(docs.select(*rest, text, "tree"), edited_tokens=LongType(), encoded_chars=LongType()))
+
+
+def sequences(docs: DataFrame, vocabulary: str, most: int, text: str = "text") -> DataFrame:
+    """One row per part of at most ``most`` tokens: ``doc_id, part, start, length, text``.
+
+    Parts count from 0, ``start`` and ``length`` are in tokens, and the parts of
+    a document joined in order are its text.  A null or empty text gives one
+    row of length 0.
+    """
+    T.small_batches(docs.sparkSession)
+    ranks = _ranks(vocabulary)
+    plain = docs.select("doc_id", docs[text].alias("text"))
+    schema = StructType([plain.schema["doc_id"], *(StructField(c, LongType()) for c in ("part", "start", "length")),
+                         StructField("text", StringType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = _counts(ranks)
+        for batch in batches:
+            rows, out = [], []
+            for row, whole in enumerate(batch["text"].to_pylist()):
+                start = 0
+                for part, (some, n) in enumerate(cut(whole or "", counts, most) or [(whole, 0)]):
+                    rows.append(row)
+                    out.append((part, start, n, some))
+                    start += n
+            columns = zip(*out) if out else ([], [], [], [])
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(rows, pa.int64())), *(pa.array(list(c), k) for c, k in zip(columns, kinds))],
+                names=schema.names)
+    return plain.mapInArrow(run, schema)

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestack.llm import mixing, packing, quality, secrets, simhash
-from candlestack.llm import text as T
+from candlestack.llm import mixing, packing, quality, secrets, simhash, tokens
 from candlestack.session import fresh_folder, prepare
 
 
@@ -39,9 +38,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every sequence in padded batches, with lengths in words."""
+    """Every sequence with its own text and its place in padded batches, with lengths in tokens."""
     prepare(spark)
-    return packing.pack(docs.select("doc_id", T.word_count(F.col("text")).alias("size")))
+    return packing.pack_texts(docs, tokens.default_vocabulary())
 
 
 STAGES = [
