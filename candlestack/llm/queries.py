@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestack.llm import fingerprints, licenses, mixing, packing, quality, secrets, sharding, simhash, urls
-from candlestack.llm import text as T
+from candlestack.llm import fingerprints, licenses, mixing, packing, quality, secrets, sharding, simhash, tokens, urls
 from candlestack.session import prepare
 from candlestack.sources import tables
 
@@ -36,9 +35,8 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def length_buckets(spark: SparkSession, root: str) -> DataFrame:
-    """Padded batches of all documents, with lengths in words."""
-    docs = _read(spark, root, "documents")
-    return packing.pack(docs.select("doc_id", T.word_count(F.col("text")).alias("size")))
+    """Padded batches of all documents, with lengths in tokens."""
+    return packing.pack_texts(_read(spark, root, "documents"), tokens.default_vocabulary(), keep_text=False)
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
