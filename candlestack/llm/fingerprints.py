@@ -74,7 +74,9 @@ def with_next(docs: DataFrame, key: str, value: str, name: str) -> DataFrame:
         F.min("p"), F.percentile_approx("p", steps, 100 * ranges)).first()
     if found[0] is None:
         return docs.withColumn(name, F.col(value))
-    firsts = sorted({found[0], *found[1]})
+    # The quantiles are estimates and need not be keys, so each range starts at its own least key.
+    rough, _ = _range_of(F.col("p"), sorted({found[0], *found[1]}))
+    firsts = sorted(r["p"] for r in docs.select(place.alias("p")).groupBy(rough.alias("r")).agg(F.min("p").alias("p")).collect())
     # The place of a row's range, and for the first row of a range also that of the range before.
     own, is_first = _range_of(F.col("_place"), firsts)
     before = F.pmod(F.col("_own") - 1, F.lit(len(firsts)))

@@ -50,3 +50,10 @@ def test_odd_rows(spark):
     assert fingerprints.compare_with_next(docs).count() == docs.count()
     assert fingerprints.compare_with_next(docs.limit(1)).count() == 1
     assert fingerprints.compare_with_next(docs.limit(0)).count() == 0
+
+
+def test_every_document_with_a_large_id_has_a_next(spark):
+    ids = sorted((i * 0x9E3779B97F4A7C15) % (1 << 64) - (1 << 63) for i in range(1, 1001))
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, value string")
+    found = {r["doc_id"]: r["next"] for r in fingerprints.with_next(docs, "doc_id", "value", "next").collect()}
+    assert found == {i: str(n) for i, n in zip(ids, ids[1:] + ids[:1])}
