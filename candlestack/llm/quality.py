@@ -23,11 +23,12 @@ STOP_WORDS = (
     "als auch auf aus bei das dem den der die ein eine er es für im ist mit nicht sich sie sind und von werden wie zu zum "
     "al como con del el ella ha las lo los más no para pero por si sin son su sus una y"
 ).split()
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a text only while ``measure`` lies within ``least`` and ``most``."""
+    """Keep a text only while ``measure`` lies within ``least`` and ``most``, or is null because it says nothing of the text."""
 
     measure: str
     least: float | None = None
@@ -71,8 +72,26 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) <= WINDOW, F.lit(0)).otherwise(T.let(T.window_hashes(words, WINDOW), count))
 
 
+def _without_stop_words(docs: DataFrame, raw: Column, word_chars: Column) -> Column:
+    """Whether a text is in a language whose stop words are not listed.
+
+    A column ``lang`` says so by its language code.  Without a code, or with a
+    wrong one, a text is still known by letters that are mostly not Latin.
+    """
+    # Such letters take two bytes or more, so most texts are settled without a search.
+    other_letters = ((2 * (F.octet_length(raw) - F.length(raw)) > word_chars)
+                     & (2 * F.regexp_count(raw, F.lit(r"[\p{L}\p{M}&&[^\p{IsLatin}\p{IsCommon}\p{IsInherited}]]")) > word_chars))
+    if dict(docs.dtypes).get("lang") != "string":
+        return other_letters
+    code = F.lower(F.regexp_extract(F.coalesce("lang", F.lit("")), "^[A-Za-z]{2,3}(?![A-Za-z])", 0))
+    return ~code.isin("", "und", *STOP_WORD_LANGUAGES) | other_letters
+
+
 def measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the base counts and the ratios the rules refer to in a struct ``quality``."""
+    """``docs`` with the base counts and the ratios the rules refer to in a struct ``quality``.
+
+    ``stop_word_ratio`` is null for a text in a language whose stop words are not listed.
+    """
     raw = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(raw, "\n"), lambda x: F.btrim(x, F.lit(T.SPACES)) != "")
     w, distinct_lines = F.col("_q_words"), F.size(F.array_distinct("_q_lines"))
@@ -92,7 +111,8 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     q = {k: F.col(f"_q_{k}") for k in counts}
     n_words, n_lines = F.greatest(q["n_words"], F.lit(1)), F.greatest(q["n_lines"], F.lit(1))
     ratios = {"mean_word_chars": q["word_chars"] / n_words, "symbols_per_word": q["n_symbols"] / n_words,
-              "marks_per_word": q["n_marks"] / n_words, "stop_word_ratio": q["n_stop_words"] / n_words,
+              "marks_per_word": q["n_marks"] / n_words, "stop_word_ratio": F.when(
+                  ~_without_stop_words(docs, raw, q["word_chars"]), q["n_stop_words"] / n_words),
               "duplicate_line_ratio": q["n_dup_lines"] / n_lines}
     return counted.withColumn("quality", F.struct(*[v.alias(k) for k, v in (q | ratios).items()])).drop(
         *[f"_q_{k}" for k in counts])
@@ -109,9 +129,9 @@ def verdict(quality: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     for rule in rules:
         value = quality[rule.measure]
         if rule.least is not None:
-            passed = passed & (value >= rule.least)
+            passed = passed & F.coalesce(value >= rule.least, F.lit(True))
         if rule.most is not None:
-            passed = passed & (value <= rule.most)
+            passed = passed & F.coalesce(value <= rule.most, F.lit(True))
     return passed
 
 

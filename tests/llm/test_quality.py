@@ -33,6 +33,20 @@ def test_prose_is_kept_and_symbols_are_not(spark):
     assert {r["doc_id"]: r["kept"] for r in quality.judge(docs).collect()} == {1: True, 2: False, 3: False}
 
 
+def test_languages_without_listed_stop_words_are_kept(spark):
+    texts = {
+        "ru": "Старый каменный мост стоит над тихой рекой, и вечером дети идут домой через него, а рыбаки ещё долго сидят на берегу и ждут.",
+        "el": "Το παλιό πέτρινο γεφύρι στέκει πάνω από το ήσυχο ποτάμι και τα παιδιά γυρίζουν το βράδυ στο σπίτι τους μαζί με τον παππού.",
+        "ar": "يقف الجسر الحجري القديم فوق النهر الهادئ وفي المساء يعود الأطفال إلى بيوتهم مع جدهم بينما يجلس الصيادون على الضفة وينتظرون السمك طويلا",
+        "hi": "पुराना पत्थर का पुल शांत नदी के ऊपर खड़ा है और शाम को बच्चे अपने दादा के साथ घर लौटते हैं जबकि मछुआरे किनारे पर बैठे रहते हैं",
+        "pl": "Stary kamienny most stoi nad cichą rzeką, wieczorem dzieci wracają przez niego do domu, rybacy zaś jeszcze długo siedzą nad brzegiem czekając cierpliwie."}
+    docs = spark.createDataFrame([(k, t) for k, t in texts.items()] + [("en", "zx kq vv " * 3 + "ab cd ef gh ij kl mn op qr st uv wx")],
+                                 "lang string, text string")
+    assert {r["lang"]: r["kept"] for r in quality.judge(docs).collect()} == {**dict.fromkeys(texts, True), "en": False}
+    unnamed = {r["text"]: r["kept"] for r in quality.judge(docs.select("text")).collect()}
+    assert all(unnamed[texts[k]] for k in ("ru", "el", "ar", "hi"))
+
+
 def test_labelled_documents_agree(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet").selectExpr("doc_id", "quality = 1 as good")
