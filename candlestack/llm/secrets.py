@@ -3,9 +3,9 @@
 Three patterns find assignments, access keys and hexadecimal strings.  Every
 other long run of key characters that holds a digit is a candidate, and a
 small convolutional network reads its characters and those around it.  The
-network is trained on labelled findings.  Its scores are calibrated on
-findings kept aside, and its threshold is the highest that still finds a
-required share of the secrets among them.
+network is trained on a sample of labelled findings.  Its threshold is the
+highest that still finds a required share of all labelled secrets outside
+that sample.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ LEAST_RUN = 16
 BEFORE, VALUE, AFTER = 24, 40, 8
 #: Labelled findings used to fit the network, at most, and the share of secrets its threshold must find.
 SAMPLE, RECALL = 6000, 0.95
+#: Steps in which scores are counted, and the fewest secrets whose scores set a threshold.
+STEPS, ENOUGH = 1 << 16, 20
 
 Span = tuple[int, int, int]
 
@@ -169,7 +171,7 @@ def train(windows: list[str], labels: list[bool], recall: float = RECALL) -> Net
     network.scale = _calibrated(logits, truth)
     secrets = np.sort(network.scores([w for w, a in zip(windows, aside) if a])[truth == 1])
     if len(secrets):
-        network.threshold = max(0.5, float(secrets[int((1 - recall) * len(secrets))]))
+        network.threshold = float(secrets[int((1 - recall) * len(secrets))])
     return network
 
 
@@ -212,13 +214,41 @@ def labelled(found: DataFrame) -> DataFrame:
 
 
 def fit(found: DataFrame, sample: int = SAMPLE) -> Network | None:
-    """Train on at most ``sample`` labelled findings, half of each label, the least by hash."""
-    rows = []
+    """Train on at most ``sample`` labelled findings, half of each label, the least by hash.
+
+    A quarter of all findings is never trained on.  The secrets among them and
+    beyond the sample set the threshold.
+    """
+    hashed, rows, last = labelled(found).withColumn("h", F.xxhash64("window")), [], {}
     for label in (True, False):
-        some = labelled(found).where(F.col("label") == label).select("window", F.xxhash64("window").alias("h"))
-        rows += [(r["h"], r["window"], label) for r in some.distinct().sort("h", "window").limit(sample // 2).collect()]
+        some = hashed.where((F.col("label") == label) & (F.pmod("h", F.lit(4)) != 0)).select("window", "h")
+        taken = some.distinct().sort("h", "window").limit(sample // 2).collect()
+        last[label] = taken[-1]["h"] if taken else 0
+        rows += [(r["h"], r["window"], label) for r in taken]
     rows.sort()
-    return train([r[1] for r in rows], [r[2] for r in rows])
+    network = train([r[1] for r in rows], [r[2] for r in rows])
+    if network is not None:
+        outside = hashed.where(F.col("label") & ((F.pmod("h", F.lit(4)) == 0) | (F.col("h") > last[True])))
+        least = threshold(outside, network)
+        network.threshold = network.threshold if least is None else least
+    return network
+
+
+def threshold(secrets: DataFrame, network: Network, recall: float = RECALL) -> float | None:
+    """The highest threshold that finds the share ``recall`` of the secrets in ``window``; None with too few of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = np.floor(network.scores(batch["window"].to_pylist()) * STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(steps)], names=["step"])
+    counts = sorted(tuple(r) for r in secrets.select("window").mapInArrow(run, "step long").groupBy("step").count().collect())
+    total = sum(n for _, n in counts)
+    if total < ENOUGH:
+        return None
+    missed = 0
+    for step, n in counts:
+        missed += n
+        if missed > (1 - recall) * total:
+            return step / STEPS
 
 
 def judged(found: list[dict], network: Network | None) -> list[Span]:

@@ -57,6 +57,15 @@ def test_network_finds_secrets_it_has_not_seen():
     assert found >= 0.9 and false <= 0.05
 
 
+def test_threshold_keeps_its_promise_for_low_scores(spark):
+    network = secrets.Network.fresh()
+    network.scale = (0.0, -2.0)  # every score is 0.12
+    windows = spark.createDataFrame([(w,) for w, bad in findings(100) if bad], "window string")
+    least = secrets.threshold(windows, network)
+    assert 0.11 < least <= network.scores(["x" * 72])[0]
+    assert secrets.threshold(windows.limit(3), network) is None
+
+
 def test_too_few_findings_give_no_network():
     assert secrets.train(["x" * 72] * 12, [True] * 12) is None
 
