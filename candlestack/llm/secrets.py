@@ -35,6 +35,8 @@ KEY_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234
 LEAST_RUN = 16
 
 BEFORE, VALUE, AFTER = 24, 40, 8
+#: The network reads so many characters at once, and a longer window in views that start so far apart.
+VIEW, STRIDE = BEFORE + VALUE + AFTER, VALUE // 2
 #: Labelled findings used to fit the network, at most, and the share of secrets its threshold must find.
 SAMPLE, RECALL = 6000, 0.95
 #: Steps in which scores are counted, and the fewest secrets whose scores set a threshold.
@@ -68,11 +70,17 @@ def candidates(text: str) -> list[tuple[int, int]]:
 
 
 def window(text: str, start: int, end: int) -> str:
-    """A candidate's first characters with those before and after it, each part at a fixed place."""
-    return (text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + text[start:min(end, start + VALUE)].ljust(VALUE, "\0")
+    """A whole candidate with the characters before and after it, filled up to the length of a view."""
+    return (text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + text[start:end].ljust(VALUE, "\0")
             + text[end:end + AFTER].ljust(AFTER, "\0"))
 
 
+def views(window: str) -> list[str]:
+    """Overlapping views that cover a window to its end."""
+    last = len(window) - VIEW
+    return [window[i:i + VIEW] for i in (*range(0, last, STRIDE), last)]
+
+
 @dataclass
 class Network:
     """Character embeddings, one convolution, pooling by part of the window, and a logistic output."""
@@ -93,10 +101,10 @@ class Network:
                    np.zeros(count), np.zeros(3 * count + 1))
 
     @staticmethod
-    def codes(windows: list[str]) -> np.ndarray:
+    def codes(views: list[str]) -> np.ndarray:
         """Characters as numbers below 128; all beyond ASCII are one."""
-        flat = np.frombuffer("".join(windows).encode("utf-32-le"), dtype=np.uint32)
-        return np.minimum(flat, 127).astype(np.int64).reshape(len(windows), BEFORE + VALUE + AFTER)
+        flat = np.frombuffer("".join(views).encode("utf-32-le"), dtype=np.uint32)
+        return np.minimum(flat, 127).astype(np.int64).reshape(len(views), VIEW)
 
     def _forward(self, codes: np.ndarray):
         chars = self.embedding[codes]
@@ -110,11 +118,14 @@ class Network:
         return strips, peaks, features, features @ self.output
 
     def scores(self, windows: list[str]) -> np.ndarray:
-        """The calibrated probability that each window holds a secret."""
+        """The calibrated probability that each window holds a secret, the highest of its views."""
         if not windows:
             return np.zeros(0)
-        logits = np.concatenate([self._forward(self.codes(windows[i:i + 512]))[3] for i in range(0, len(windows), 512)])
-        return 1 / (1 + np.exp(-(self.scale[0] * logits + self.scale[1])))
+        seen = [views(w) for w in windows]
+        flat = [v for some in seen for v in some]
+        logits = np.concatenate([self._forward(self.codes(flat[i:i + 512]))[3] for i in range(0, len(flat), 512)])
+        chances = 1 / (1 + np.exp(-(self.scale[0] * logits + self.scale[1])))
+        return np.maximum.reduceat(chances, np.cumsum([0, *map(len, seen[:-1])]))
 
     def fit(self, codes: np.ndarray, labels: np.ndarray, epochs: int = 8, rate: float = 0.01, seed: int = 6) -> None:
         """Adam over shuffled batches of the logistic loss, both labels weighing the same."""
@@ -151,7 +162,7 @@ class Network:
 
 
 def train(windows: list[str], labels: list[bool], recall: float = RECALL) -> Network | None:
-    """Fit a network, calibrate it and set its threshold; None with under ten findings of either label.
+    """Fit a network to windows of one view, calibrate it and set its threshold; None with under ten findings of either label.
 
     Every fourth finding of a label is kept aside for calibration.  A third of
     the others are also shown without the text before them, so that the network learns
@@ -217,11 +228,13 @@ def fit(found: DataFrame, sample: int = SAMPLE) -> Network | None:
     """Train on at most ``sample`` labelled findings, half of each label, the least by hash.
 
     A quarter of all findings is never trained on.  The secrets among them and
-    beyond the sample set the threshold.
+    beyond the sample set the threshold.  Of a long finding one view is trained on.
     """
+    spare = F.length("window") - VIEW
+    view = F.substring("window", F.least(STRIDE * F.pmod("h", F.ceil(spare / STRIDE) + 1), spare).cast("int") + 1, F.lit(VIEW))
     hashed, rows, last = labelled(found).withColumn("h", F.xxhash64("window")), [], {}
     for label in (True, False):
-        some = hashed.where((F.col("label") == label) & (F.pmod("h", F.lit(4)) != 0)).select("window", "h")
+        some = hashed.where((F.col("label") == label) & (F.pmod("h", F.lit(4)) != 0)).select(view.alias("window"), "h")
         taken = some.distinct().sort("h", "window").limit(sample // 2).collect()
         last[label] = taken[-1]["h"] if taken else 0
         rows += [(r["h"], r["window"], label) for r in taken]

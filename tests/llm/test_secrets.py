@@ -57,6 +57,15 @@ def test_network_finds_secrets_it_has_not_seen():
     assert found >= 0.9 and false <= 0.05
 
 
+def test_a_key_at_the_end_of_a_long_path_is_read():
+    network = secrets.train(*map(list, zip(*findings(1200))))
+    path = "/hooks/red-stone/river-under-the-bright-moon/old-green-house/section_far-hill/"
+    harmless, long = path + "walks-with-1", path + made_up_key(36)
+    scores = network.scores([secrets.window(f" see {x} now", 5, 5 + len(x)) for x in (harmless, long)])
+    assert scores[1] > max(scores[0], network.scores([secrets.window(f" see {long[:40]} now", 5, 45)])[0])
+    assert secrets.views("a" * 172)[-1] == "a" * 72 and len(secrets.views("a" * 172)) == 6
+
+
 def test_threshold_keeps_its_promise_for_low_scores(spark):
     network = secrets.Network.fresh()
     network.scale = (0.0, -2.0)  # every score is 0.12
