@@ -3,7 +3,7 @@
 Three patterns find assignments, access keys and hexadecimal strings.  Every
 other long run of key characters that holds a digit is a candidate, and a
 small convolutional network reads its characters and those around it.  The
-network is trained on a sample of labelled findings.  Its threshold is the
+network is trained on known findings and a sample of the corpus's own.  Its threshold is the
 highest that still finds a required share of all labelled secrets outside
 that sample.
 """
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlestack.llm import known_findings
 from candlestack.llm import text as T
 
 ASSIGN = re.compile(
@@ -224,8 +225,14 @@ def labelled(found: DataFrame) -> DataFrame:
         F.exists("_named", lambda f: (f["start"] <= F.col("c.start")) & (f["end"] >= F.col("c.end"))).alias("label"))
 
 
-def fit(found: DataFrame, sample: int = SAMPLE) -> Network | None:
-    """Train on at most ``sample`` labelled findings, half of each label, the least by hash.
+def known() -> tuple[list[str], list[bool]]:
+    """Views and labels of the known findings; of a secret the view at its end."""
+    rows = [(views(window(text, s, e))[-1], label) for text, label in known_findings.texts() for s, e in candidates(text)]
+    return [r[0] for r in rows], [r[1] for r in rows]
+
+
+def fit(found: DataFrame, sample: int = SAMPLE) -> Network:
+    """Train on the known findings and at most ``sample`` labelled findings, half of each label, the least by hash.
 
     A quarter of all findings is never trained on.  The secrets among them and
     beyond the sample set the threshold.  Of a long finding one view is trained on.
@@ -239,11 +246,11 @@ def fit(found: DataFrame, sample: int = SAMPLE) -> Network | None:
         last[label] = taken[-1]["h"] if taken else 0
         rows += [(r["h"], r["window"], label) for r in taken]
     rows.sort()
-    network = train([r[1] for r in rows], [r[2] for r in rows])
-    if network is not None:
-        outside = hashed.where(F.col("label") & ((F.pmod("h", F.lit(4)) == 0) | (F.col("h") > last[True])))
-        least = threshold(outside, network)
-        network.threshold = network.threshold if least is None else least
+    windows, labels = known()
+    network = train(windows + [r[1] for r in rows], labels + [r[2] for r in rows])
+    outside = hashed.where(F.col("label") & ((F.pmod("h", F.lit(4)) == 0) | (F.col("h") > last[True])))
+    least = threshold(outside, network)
+    network.threshold = network.threshold if least is None else least
     return network
 
 
@@ -264,12 +271,12 @@ def threshold(secrets: DataFrame, network: Network, recall: float = RECALL) -> f
             return step / STEPS
 
 
-def judged(found: list[dict], network: Network | None) -> list[Span]:
+def judged(found: list[dict], network: Network) -> list[Span]:
     """Base spans, and the candidates outside them that the network takes for secrets, in order."""
     base = [(f["start"], f["kind"], f["end"]) for f in found if f["kind"] < 3]
     others = [f for f in found if f["kind"] == 3
               and not any(s < f["end"] and f["start"] < e for s, _, e in base)]
-    if network is None or not others:
+    if not others:
         return sorted(base)
     scores = network.scores([f["window"] for f in others])
     return sorted(base + [(f["start"], 3, f["end"]) for f, p in zip(others, scores) if p >= network.threshold])
@@ -280,8 +287,8 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Places are in characters, the end exclusive.  A null text counts as empty,
     repeated rows give repeated rows, and an empty table gives an empty one.
-    The network learns from the documents' own findings; without enough of
-    them only the patterns count.
+    The network learns from known findings and from the documents' own, so it
+    judges every table.
     """
     found = T.saved(findings(docs, text), "secret-findings")
     network = fit(found)

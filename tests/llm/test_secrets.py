@@ -79,6 +79,14 @@ def test_too_few_findings_give_no_network():
     assert secrets.train(["x" * 72] * 12, [True] * 12) is None
 
 
+def test_a_free_standing_key_is_found_in_a_table_without_labelled_findings(spark):
+    key = made_up_key(32)
+    texts = [f"{prose(9, 1)} {key} {prose(9, 2)}", f"{prose(9, 3)} river-under-the-old-bridge-2024 {prose(9, 4)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact(docs).collect()}
+    assert clean == {0: texts[0].replace(key, "[secret]"), 1: texts[1]}
+
+
 def test_scan_and_redact(spark):
     docs = spark.createDataFrame(list(enumerate([*TEXTS, None])), "doc_id long, text string")
     for r in secrets.scan(docs).collect():
