@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestack.llm import fingerprints, licenses, mixing, packing, quality, secrets, sharding, simhash, tokens, urls
-from candlestack.session import prepare
+from candlestack.llm import fingerprints, licenses, mixing, packing, quality, secrets, sharding, simhash, token_files, tokens, urls
+from candlestack.session import fresh_folder, prepare
 from candlestack.sources import tables
 
 
@@ -72,3 +72,10 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
               for k, name in enumerate(secrets.KINDS)]
     base = secrets.as_text(F.filter("spans", lambda s: s["kind"] < 3))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secrets.as_text(F.col("spans")).alias("spans"))
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to binary files, and report from these where each document's ids are."""
+    path = fresh_folder(spark, "token-ids")
+    token_files.write(_read(spark, root, "documents"), token_files.default_vocabulary(), path)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
