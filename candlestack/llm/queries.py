@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestack.llm import fingerprints, licenses, mixing, packing, quality, secrets, sharding, simhash, token_files, tokens, urls
+from candlestack.llm import (
+    collocations, filter_audit, fingerprints, licenses, mixing, packing, quality, secrets, sharding, simhash, token_files, tokens, urls)
 from candlestack.session import fresh_folder, prepare
 from candlestack.sources import tables
 
@@ -79,3 +80,13 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_folder(spark, "token-ids")
     token_files.write(_read(spark, root, "documents"), token_files.default_vocabulary(), path)
     return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from every language's documents, at each step of each of their orders."""
+    return filter_audit.audit(filter_audit.judge(_read(spark, root, "documents"), _read(spark, root, "labels")))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words keep company most."""
+    return collocations.best(collocations.phrase_counts(_read(spark, root, "documents")))
