@@ -40,7 +40,7 @@ MAGIC = b"TOKENID1"
 TRAILER = struct.Struct("<4q8s")
 BLOCK_IDS = 1 << 16
 #: Bytes of text encoded together, and ids returned together.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 10 << 20
 BATCH_IDS = 1 << 20
 
 #: Text rules under which the words between spaces are encoded independently of each other.
