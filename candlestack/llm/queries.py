@@ -17,7 +17,10 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """The counts, ratios and verdict of the quality rules for every document."""
-    return quality.judge(_read(spark, root, "documents")).select("doc_id", "quality.*", "base_failed", "kept")
+    counts = [f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    judged = quality.judge(_read(spark, root, "documents"))
+    more = [f"quality.{c}" for c in judged.schema["quality"].dataType.names if f"quality.{c}" not in counts]
+    return judged.select("doc_id", *counts, "base_failed", "kept", *more)
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -50,9 +53,10 @@ def shard_documents(spark: SparkSession, root: str, shards: int = 24) -> DataFra
 
     ``grown_shard`` is the shard a document would have with one more shard.
     """
-    path = sharding.write_shards(_read(spark, root, "documents"), shards)
+    docs = _read(spark, root, "documents")
+    path = sharding.write_shards(docs, shards)
     text = F.coalesce("text", F.lit(""))
-    return spark.read.parquet(path).select(
+    return spark.read.schema(sharding.with_places(docs.schema)).parquet(path).select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         sharding.shard_of(F.col("doc_id"), shards + 1, sharding.SEED).alias("grown_shard"))

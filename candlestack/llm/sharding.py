@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from candlestack import session
 from candlestack.llm import text as T
@@ -26,6 +27,12 @@ def shard_of(key: Column, shards: int, seed: int) -> Column:
     return F.array_max(F.array(*drawn))["i"] if shards > 1 else F.lit(0)
 
 
+def with_places(schema: StructType) -> StructType:
+    """The columns of shards written from rows of ``schema``."""
+    own = [f for f in schema.fields if f.name not in ("shard", "slot")]
+    return StructType([*own, StructField("slot", LongType()), StructField("shard", IntegerType())])
+
+
 def write_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text", seed: int = SEED,
                  bucket_bytes: int = BUCKET_BYTES) -> str:
     """Write every row of ``docs`` to one of ``shards`` folders in random order; returns the path.

@@ -12,7 +12,10 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +60,25 @@ def _counts(ranks: bytes) -> PieceCounts:
 
 
 _SPLIT = regex.compile(PATTERN)
+#: Up to here the standard library's expressions find the same pre-tokens, several times as fast.
+_NEAR = 0x250
+_FAR = re.compile(f"[{chr(_NEAR)}-{chr(0x10FFFF)}]")
+
+
+def _near_split() -> re.Pattern[str]:
+    """``PATTERN`` with its classes of letters, numbers and white space spelled out up to ``_NEAR``."""
+    letters, numbers, spaces = ("".join(re.escape(chr(i)) for i in range(_NEAR) if regex.match(kind, chr(i)))
+                                for kind in (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+                      rf"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
+_NEAR_SPLIT = _near_split()
+
+
+def pre_tokens(text: str) -> list[str]:
+    """The pre-tokens of ``text`` in order."""
+    return (_SPLIT if _FAR.search(text) else _NEAR_SPLIT).findall(text)
 
 
 class Tree:
@@ -68,7 +90,7 @@ class Tree:
 
     @classmethod
     def build(cls, text: str, counts: PieceCounts) -> Tree:
-        pieces = _SPLIT.findall(text)
+        pieces = pre_tokens(text)
         n = len(pieces)
         leaves = -(-n // LEAF)
         size = 1 << max(0, leaves - 1).bit_length()
@@ -136,23 +158,25 @@ def cut(text: str, counts: PieceCounts, most: int) -> list[tuple[str, int]]:
     Parts end between pre-tokens.  A pre-token of very many characters can be
     cut inside, so that writing without spaces is cut as well.
     """
-    pieces, step = _SPLIT.findall(text), most // 4  # a character has up to four bytes, a token at least one
-    if max(map(len, pieces), default=0) <= step:
-        total = sum(map(counts.__getitem__, pieces))
-        if total <= most:
-            return [(text, total)] if text else []
-    else:
+    pieces, step = pre_tokens(text), most // 4  # a character has up to four bytes, a token at least one
+    short = max(map(len, pieces), default=0) <= step
+    if not short:
         pieces = [p[i:i + step] for p in pieces for i in range(0, len(p), step)]
-    sizes, parts, first = [counts[p] for p in pieces], [], 0
+    sums = list(accumulate(map(counts.__getitem__, pieces), initial=0))
+    if short and sums[-1] <= most:
+        return [(text, sums[-1])] if text else []
+    parts, first = [], 0
     while first < len(pieces):
-        last, total = first, 0
-        while last < len(pieces) and total + sizes[last] <= most:
-            total += sizes[last]
-            last += 1
-        # At its ends a part can split into other pre-tokens than inside the text.
-        while (n := sum(map(counts.__getitem__, _SPLIT.findall(part := "".join(pieces[first:last]))))) > most:
+        last = bisect_right(sums, sums[first] + most) - 1
+        while True:
+            # Nothing follows the end of a part, so its last white space can split otherwise than inside the text.
+            # Pieces of one long pre-token join again, so there the whole part is split anew.
+            low = max(first, last - CONTEXT) if short else first
+            n = sums[low] - sums[first] + sum(map(counts.__getitem__, pre_tokens("".join(pieces[low:last]))))
+            if n <= most:
+                break
             last -= 1
-        parts.append((part, n))
+        parts.append(("".join(pieces[first:last]), n))
         first = last
     return parts
 

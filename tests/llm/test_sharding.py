@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from candlestack.llm import sharding
+from candlestack.llm import queries, sharding
 from tests.llm.rows import odd_documents, prose
 
 
@@ -53,3 +53,9 @@ def test_places_depend_on_the_seed_alone(spark):
     assert first == places(docs.repartition(7).sortWithinPartitions(F.desc("doc_id")), 1) != places(docs, 2)
     order = sorted(first, key=first.get)
     assert order != sorted(order)
+
+
+def test_report_of_an_empty_table(spark, tmp_path):
+    odd_documents(spark).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.shard_documents(spark, str(tmp_path))
+    assert found.collect() == [] and found.columns[:2] == ["doc_id", "size"]

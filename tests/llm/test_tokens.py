@@ -1,6 +1,7 @@
 import os
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -48,3 +49,19 @@ def test_odd_rows(spark, counts):
     for r in tokens.recount(edits, VOCABULARY).collect():
         assert r["edited_tokens"] == len(counts._encoding.encode_ordinary(r["text"] or ""))
     assert tokens.recount(edits.limit(0), VOCABULARY).count() == 0
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(["word", " ", "\n", "  ", "a", "'s", "9", "漢字", "!?", "x" * 30, "\t"]), max_size=80), st.integers(4, 40))
+def test_parts_are_counted_as_they_stand(counts, some, most):
+    text = "".join(some)
+    parts = tokens.cut(text, counts, most)
+    assert "".join(part for part, _ in parts) == text
+    for part, n in parts:
+        assert 0 < n <= most and n == sum(counts[p] for p in regex.findall(tokens.PATTERN, part))
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.text(alphabet=st.one_of(st.characters(max_codepoint=0x260), st.sampled_from("  \n\n'strev\xa0²"))))
+def test_pre_tokens_follow_the_pattern(text):
+    assert tokens.pre_tokens(text) == regex.findall(tokens.PATTERN, text)
