@@ -80,8 +80,8 @@ currencies AS (
   SELECT c.coin_key, u.currency_key, (SELECT min(interval_key) FROM intervals WHERE interval_name = '1h') AS interval_key,
          l.open_time AS open_time_utc, l.first, l.v
   FROM last l JOIN coins c ON c.coin_code = l.coin_id JOIN currencies u ON u.currency_code = l.vs_currency
-), d AS (
-  SELECT * FROM warehouse_candles a WHERE NOT EXISTS (
+), d AS (  -- repeated candles are repaired by the first batch that loads
+  SELECT * FROM warehouse_candles a WHERE NOT EXISTS (SELECT 1 FROM loadable) OR NOT EXISTS (
     SELECT 1 FROM warehouse_candles b
     WHERE b.coin_key = a.coin_key AND b.currency_key = a.currency_key
       AND b.interval_key = a.interval_key AND b.open_time_utc = a.open_time_utc

@@ -7,15 +7,25 @@ result the stream has built.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlestack import session
 from candlestack.plans.warehouse import with_codes
-from candlestack.sources import tables
+from candlestack.sources import klines, tables
 from candlestack.sources.warehouse_store import WarehouseStore
 from candlestack.streaming import batches as SB
 from candlestack.streaming import payloads as SP
+from candlestack.streaming import responses as SR
 from candlestack.streaming import snapshots as SS
+from candlestack.streaming.epochs import EpochTable
+
+#: A finished candle as delivered.
+FEED = ("coin_slug string, open_time_utc timestamp_ntz, close_time_utc timestamp_ntz, open_price double, high_price double, "
+        "low_price double, close_price double, volume double, quote_asset_volume double, number_of_trades bigint")
 
 
 def stream_snapshots_to_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +69,58 @@ def stream_batches_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
     query.awaitTermination()
     version, wh, _ = store.current()
     return with_codes(wh)
+
+
+def finished_candle_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every finished candle once, as responses stream in: the first one received after its close."""
+    session.prepare(spark)
+    work = session.fresh_folder(spark, "stream-finished")
+    responses = SR.together(tables.stream(spark, root, "kline_payloads"), tables.stream(spark, root, "kline_range_payloads"))
+    return _committed(responses, SR.deliver, FEED, work).read()
+
+
+def followed_exchange(spark: SparkSession, root: str) -> DataFrame:
+    """Every finished candle once, from following the exchange itself with a stop half way.
+
+    The exchange answers from the recorded candles, and the stream asks it for
+    all hours since the first one.
+    """
+    session.prepare(spark)
+    work = session.fresh_folder(spark, "follow-exchange")
+    SR.served_candles(SR.together(*(tables.read(spark, root, name) for name in ("kline_payloads", "kline_range_payloads")))
+                      ).write.parquet(f"{work}/exchange")
+    served = spark.read.parquet(f"{work}/exchange")
+    first, last = served.agg(F.min("open_time"), F.max("open_time")).first()
+    klines.register(spark)
+    coins = [r[0] for r in served.select("coin_slug").distinct().collect()]  # one name per coin, as for a request
+    options = {"coins": json.dumps(coins), "transport": "candles", "candles_path": f"{work}/exchange", "time_scale": "0"}
+    for until in ((first + last) // 2, last + klines.HOUR_MS) if coins else ():
+        responses = spark.readStream.format("klines").options(**options, since=str(first), until=str(until)).load()
+        table = _committed(responses.withColumn("origin", F.lit(0)), SR.deliver, FEED, work)
+    return table.read() if coins else spark.createDataFrame([], FEED)
+
+
+def silent_coin_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """An alarm for each time that a coin went unfetched for longer than one fetch covers."""
+    session.prepare(spark)
+    work = session.fresh_folder(spark, "stream-alarms")
+    schema = "coin_slug string, last_received timestamp_ntz, raised_at timestamp_ntz, cleared_at timestamp_ntz"
+    return SR.alarms(_committed(tables.stream(spark, root, "kline_payloads"), SR.raise_alarms, schema, work))
+
+
+def landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Candles fetched but not landed within a day, or landed without a fetch, from both streams."""
+    session.prepare(spark)
+    work = session.fresh_folder(spark, "stream-audit")
+    seen = SR.sightings(tables.stream(spark, root, "kline_payloads"), tables.stream(spark, root, "raw_snapshots"))
+    query, table = SS.run_to_table(seen, SR.earliest, f"{work}/table", f"{work}/checkpoint")
+    query.awaitTermination()
+    return SR.lost(table.read())
+
+
+def _committed(stream: DataFrame, process, schema: str, work: str) -> EpochTable:
+    """The table that ``process`` has committed to when the available input is used up."""
+    table = EpochTable(stream.sparkSession, f"{work}/table", StructType.fromDDL(schema)).for_stream(f"{work}/checkpoint")
+    writer = stream.writeStream.foreachBatch(lambda batch, epoch: process(batch, epoch, table))
+    writer.option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return table

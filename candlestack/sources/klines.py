@@ -14,10 +14,18 @@ pluggable: ``http`` calls the exchange at ``base_url``, ``replay`` serves respon
 recorded earlier (a table of ``run_stamp, coin_slug, attempt,
 http_status, body``), so tests never touch a network.  Decoding the body
 is left to the DataFrame that reads this source.
+
+``spark.readStream.format("klines")`` follows the exchange.  Its position is
+the open time up to which every coin has been asked for, and each
+micro-batch asks for the finished candles since then, a page of ``limit``
+candles at a time.  A request that fails for good stops the stream, which
+goes on from its checkpoint and so asks again.  The transport ``candles``
+answers from a table of candles (``coin_slug, open_time, kline``).
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import time
@@ -27,7 +35,7 @@ import urllib.request
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 # Request defaults of the extractor.
 DEFAULT_INTERVAL = "1h"
@@ -37,6 +45,9 @@ SPACING_SECONDS = 0.5
 MAX_RETRIES = 3
 FIRST_BACKOFF_SECONDS = 1.0
 RATE_LIMITED = 429
+HOUR_MS = 3_600_000
+#: The most candles that one request may ask for.
+MAX_LIMIT = 1000
 
 SCHEMA = ("payload_id long, run_stamp string, coin_slug string, interval_name string, row_limit int, "
           "attempt int, http_status int, received_at timestamp_ntz, body string")
@@ -72,8 +83,8 @@ class HttpTransport:
         self.base_url, self.timeout = base_url, timeout
         self.api_key, self.api_key_header = api_key, api_key_header
 
-    def __call__(self, coin, pair, interval, limit, attempt):
-        query = urllib.parse.urlencode({"symbol": pair, "interval": interval, "limit": limit})
+    def __call__(self, coin, pair, interval, limit, attempt, **window):
+        query = urllib.parse.urlencode({"symbol": pair, "interval": interval, "limit": limit} | window)
         request = urllib.request.Request(f"{self.base_url}?{query}")
         if self.api_key and self.api_key_header:
             request.add_header(self.api_key_header, self.api_key)
@@ -100,6 +111,75 @@ class ReplayTransport:
         return self.recorded.get((coin, attempt), (599, "no recorded response"))
 
 
+class CandleTransport:
+    """Answers requests for a span of time from stored candles, ``kline`` being one as the exchange writes it."""
+
+    def __init__(self, path: str, spans: list[tuple[str, int, int]]):
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+
+        store, folder = fs.FileSystem.from_uri(path)
+        table = pq.read_table(folder, filesystem=store, filters=[
+            ("coin_slug", "in", [s[0] for s in spans]), ("open_time", ">=", min(s[1] for s in spans)),
+            ("open_time", "<", max(s[2] for s in spans))])
+        self.candles = {}
+        for row in table.sort_by("open_time").to_pylist():
+            self.candles.setdefault(row["coin_slug"], []).append((row["open_time"], row["kline"]))
+
+    def __call__(self, coin, pair, interval, limit, attempt, startTime, endTime):
+        found = [kline for opened, kline in self.candles.get(coin, ()) if startTime <= opened <= endTime]
+        return 200, f"[{','.join(found[:limit])}]"
+
+
+class CoinSpans(InputPartition):
+    def __init__(self, spans: list[tuple[str, int, int]]):
+        self.spans = spans
+
+
+class KlineStreamReader(DataSourceStreamReader):
+    """Hourly candles since ``since`` (epoch ms), up to the current hour or to ``until``."""
+
+    def __init__(self, options):
+        self.options = options
+        self.coins = json.loads(options["coins"])
+        self.pairs = json.loads(options.get("pairs", "{}"))
+        self.since = int(options["since"]) // HOUR_MS * HOUR_MS
+        self.limit = min(int(options.get("limit", MAX_LIMIT)), MAX_LIMIT)
+        self.groups = max(1, int(options.get("partitions", "4")))
+
+    def initialOffset(self):
+        return {coin: self.since for coin in self.coins}
+
+    def latestOffset(self):
+        now = int(self.options.get("until", time.time() * 1000))
+        return {coin: max(self.since, now // HOUR_MS * HOUR_MS) for coin in self.coins}
+
+    def partitions(self, start, end):
+        spans = [(coin, start.get(coin, self.since), last) for coin, last in end.items() if start.get(coin, self.since) < last]
+        return [CoinSpans(spans[i::self.groups]) for i in range(min(self.groups, len(spans)))]
+
+    def read(self, partition: CoinSpans):
+        if self.options.get("transport", "http") == "candles":
+            transport = CandleTransport(self.options["candles_path"], partition.spans)
+        else:
+            transport = HttpTransport(self.options["base_url"], float(self.options.get("timeout_seconds", TIMEOUT_SECONDS)),
+                                      self.options.get("api_key"), self.options.get("api_key_header"))
+        scale = float(self.options.get("time_scale", "1"))
+        spacing = float(self.options.get("spacing_seconds", SPACING_SECONDS)) * self.groups
+        for coin, start, end in partition.spans:
+            pair = self.pairs.get(coin, coin.upper() + "USDT")
+            for first in range(start, end, self.limit * HOUR_MS):
+                last = min(end, first + self.limit * HOUR_MS)
+                ask = functools.partial(transport, startTime=first, endTime=last - 1)
+                stamp = datetime.fromtimestamp(first / 1000, timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+                for attempt, status, body in attempts(ask, coin, pair, DEFAULT_INTERVAL, self.limit, time_scale=scale):
+                    yield (payload_id(stamp, coin, attempt), stamp, coin, DEFAULT_INTERVAL, self.limit, attempt, status,
+                           datetime.now(timezone.utc).replace(tzinfo=None), body)
+                if status != 200:
+                    raise ConnectionError(f"{coin} from {stamp}: status {status}")
+                time.sleep(spacing * scale)
+
+
 class KlineReader(DataSourceReader):
     def __init__(self, options):
         self.options = options
@@ -137,7 +217,7 @@ class KlineReader(DataSourceReader):
 
 
 class KlineSource(DataSource):
-    """``spark.read.format("klines")``: one row per attempt to fetch a coin in a run."""
+    """One row per attempt: ``spark.read`` fetches a run's newest candles, ``spark.readStream`` those since a time."""
 
     @classmethod
     def name(cls):
@@ -149,6 +229,9 @@ class KlineSource(DataSource):
     def reader(self, schema):
         return KlineReader(self.options)
 
+    def streamReader(self, schema):
+        return KlineStreamReader(self.options)
+
 
 def register(spark) -> None:
     spark.dataSource.register(KlineSource)

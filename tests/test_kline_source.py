@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
+from candlestack.operators import requests
 from candlestack.plans import ingest
 from candlestack.plans.warehouse_load import load_newest_batch
 from candlestack.sources import csv
-from candlestack.sources.klines import attempts, record
+from candlestack.sources.klines import attempts, record, register
 from candlestack.sources.warehouse_store import WarehouseStore
 
 GOOD = json.dumps([[1770724800000, "100.50", "110.00", "99.25", "105.75", "12.5", 1770728399999,
@@ -59,3 +60,29 @@ def test_recorded_run_goes_from_the_source_to_the_fact(spark):
     assert sorted(tuple(r) for r in wh.dim_coin.select("coin_code", "symbol", "name").collect()) == \
         [("bitcoin", "btc", "Bitcoin"), ("shiba inu", "shiba inu", "Shiba inu")]
     assert wh.fact_candle.count() == 2
+
+
+HOUR = 3_600_000
+
+
+def test_a_stream_of_candles_resumes_where_it_stopped(spark, tmp_path):
+    """Made-up candles: coin a has all hours but one, coin b begins late."""
+    opened = [("a", h) for h in range(2500) if h != 7] + [("b", h) for h in range(1200, 2500)]
+    kline = lambda h: json.dumps([h * HOUR, "1", "2", "1", "2", "5", (h + 1) * HOUR - 1, "7", 3, "0", "0", "0"])
+    pq.write_table(pa.table({"coin_slug": [c for c, _ in opened], "open_time": [h * HOUR for _, h in opened],
+                             "kline": [kline(h) for _, h in opened]}), f"{tmp_path}/candles.parquet")
+    register(spark)
+
+    def follow(until):
+        stream = spark.readStream.format("klines").options(
+            coins='["a", "b"]', since="0", until=str(until * HOUR + 5), transport="candles", time_scale="0",
+            candles_path=f"{tmp_path}/candles.parquet").load()
+        query = stream.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/checkpoint").option(
+            "path", f"{tmp_path}/out").trigger(availableNow=True).start()
+        query.awaitTermination()
+        rows = requests.decoded_klines(spark.read.parquet(f"{tmp_path}/out").where("body != '[]'").withColumn(
+            "payload_id", F.col("coin_slug"))).collect()
+        return sorted((r["payload_id"], r["open_time"] // HOUR) for r in rows)
+
+    for until in (1100, 1100, 2300):
+        assert follow(until) == [o for o in opened if o[1] < until]
