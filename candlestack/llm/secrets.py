@@ -3,9 +3,10 @@
 Three patterns find assignments, access keys and hexadecimal strings.  Every
 other long run of key characters that holds a digit is a candidate, and a
 small convolutional network reads its characters and those around it.  The
-network is trained on known findings and a sample of the corpus's own.  Its threshold is the
-highest that still finds a required share of all labelled secrets outside
-that sample.
+network is trained on known findings and a sample of the corpus's own.  Its
+threshold finds a required share of all labelled secrets outside that sample,
+with the words hidden that announce them, and is no higher than harmless runs
+require.
 """
 
 from __future__ import annotations
@@ -40,8 +41,13 @@ BEFORE, VALUE, AFTER = 24, 40, 8
 VIEW, STRIDE = BEFORE + VALUE + AFTER, VALUE // 2
 #: Labelled findings used to fit the network, at most, and the share of secrets its threshold must find.
 SAMPLE, RECALL = 6000, 0.95
-#: Steps in which scores are counted, and the fewest secrets whose scores set a threshold.
-STEPS, ENOUGH = 1 << 16, 20
+#: Steps in which scores are counted, and the share of harmless runs that may pass before the threshold rises above a half.
+STEPS, HARMLESS = 1 << 16, 0.001
+#: Unannounced runs that look like this may be keys, so they are no examples of harmless ones: capital and small
+#: letters and digits without a break, or letters and digits in turn.
+KEY_LIKE = (r"(?=[A-Za-z0-9+]*[a-z])(?=[A-Za-z0-9+]*[A-Z])(?=[A-Za-z0-9+]*[0-9])[A-Za-z0-9+]{16}|([A-Za-z]+[0-9]+){4}")
+#: A candidate that a pattern for announced secrets covers; an example, and no span of its own.
+EXAMPLE = 4
 
 Span = tuple[int, int, int]
 
@@ -70,6 +76,32 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def unjudged(text: str, base: list[Span]) -> list[Span]:
+    """Candidates that the network must judge (kind 3), less what base spans hold of them, and labelled secrets."""
+    covered = []  # the text under base spans, as separate ranges in order
+    for start, kind, end in base:
+        if covered and start <= covered[-1][1]:
+            covered[-1] = (covered[-1][0], max(end, covered[-1][1]), covered[-1][2] or kind < 2)
+        else:
+            covered.append((start, end, kind < 2))
+    found, at = [], 0
+    for start, end in candidates(text):
+        while at < len(covered) and covered[at][1] <= start:
+            at += 1
+        inside = at
+        while inside < len(covered) and covered[inside][0] < end:
+            low, high, announced = covered[inside]
+            if low <= start and high >= end and announced:
+                found.append((start, EXAMPLE, end))
+            if low > start:
+                found.append((start, 3, low))
+            start = max(start, high)
+            inside += 1
+        if start < end:
+            found.append((start, 3, end))
+    return [f for f in found if f[2] - f[0] >= LEAST_RUN and DIGIT.search(text, f[0], f[2])]
+
+
 def window(text: str, start: int, end: int) -> str:
     """A whole candidate with the characters before and after it, filled up to the length of a view."""
     return (text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + text[start:end].ljust(VALUE, "\0")
@@ -197,6 +229,13 @@ def _calibrated(logits: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
     return float(w[0] / max(1.0, np.abs(logits).max())), float(w[1])
 
 
+def _found(text: str) -> list[dict]:
+    """Base spans, and candidates with their windows."""
+    base = base_spans(text)
+    return ([{"start": s, "kind": k, "end": e, "window": None} for s, k, e in base]
+            + [{"start": s, "kind": k, "end": e, "window": window(text, s, e)} for s, k, e in unjudged(text, base)])
+
+
 FINDINGS = "array<struct<start:int,kind:int,end:int,window:string>>"
 
 
@@ -210,19 +249,17 @@ def findings(docs: DataFrame, text: str = "text") -> DataFrame:
             rows = []
             for t in batch["text"].to_pylist():
                 t = t or ""
-                rows.append([{"start": s, "kind": k, "end": e, "window": None} for s, k, e in base_spans(t)]
-                            + [{"start": s, "kind": 3, "end": e, "window": window(t, s, e)} for s, e in candidates(t)])
+                rows.append(_found(t))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, kind)], names=["doc_id", "found"])
     plain = docs.select("doc_id", F.col(text).alias("text"))
     return plain.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, found {FINDINGS}")
 
 
 def labelled(found: DataFrame) -> DataFrame:
-    """``window, label`` of every candidate: a secret if an assignment or access key pattern covers it."""
-    named = F.filter("found", lambda f: f["kind"] < 2)
-    return found.select(named.alias("_named"), F.explode(F.filter("found", lambda f: f["kind"] == 3)).alias("c")).select(
-        F.col("c.window").alias("window"),
-        F.exists("_named", lambda f: (f["start"] <= F.col("c.start")) & (f["end"] >= F.col("c.end"))).alias("label"))
+    """``window, label`` of every candidate that is a secret by its pattern, or harmless because nothing speaks for a key."""
+    rows = found.select(F.explode(F.filter("found", lambda f: f["kind"] >= 3)).alias("c")).select("c.window", (F.col("c.kind") == EXAMPLE).alias("label"))
+    run = F.substr("window", F.lit(BEFORE + 1), F.length("window") - BEFORE - AFTER)
+    return rows.where(F.col("label") | ~F.regexp_like(run, F.lit(KEY_LIKE)))
 
 
 def known() -> tuple[list[str], list[bool]]:
@@ -234,8 +271,8 @@ def known() -> tuple[list[str], list[bool]]:
 def fit(found: DataFrame, sample: int = SAMPLE) -> Network:
     """Train on the known findings and at most ``sample`` labelled findings, half of each label, the least by hash.
 
-    A quarter of all findings is never trained on.  The secrets among them and
-    beyond the sample set the threshold.  Of a long finding one view is trained on.
+    A quarter of all findings is never trained on.  These and the ones beyond
+    the sample set the threshold.  Of a long finding one view is trained on.
     """
     spare = F.length("window") - VIEW
     view = F.substring("window", F.least(STRIDE * F.pmod("h", F.ceil(spare / STRIDE) + 1), spare).cast("int") + 1, F.lit(VIEW))
@@ -248,38 +285,42 @@ def fit(found: DataFrame, sample: int = SAMPLE) -> Network:
     rows.sort()
     windows, labels = known()
     network = train(windows + [r[1] for r in rows], labels + [r[2] for r in rows])
-    outside = hashed.where(F.col("label") & ((F.pmod("h", F.lit(4)) == 0) | (F.col("h") > last[True])))
-    least = threshold(outside, network)
-    network.threshold = network.threshold if least is None else least
+    aside = (F.pmod("h", F.lit(4)) == 0) | (F.col("h") > F.when(F.col("label"), last[True]).otherwise(last[False]))
+    network.threshold = threshold(hashed.where(aside).select("window", "label"), network)
     return network
 
 
-def threshold(secrets: DataFrame, network: Network, recall: float = RECALL) -> float | None:
-    """The highest threshold that finds the share ``recall`` of the secrets in ``window``; None with too few of them."""
+def threshold(findings: DataFrame, network: Network, recall: float = RECALL, harmless: float = HARMLESS) -> float:
+    """Where to part the scores of ``window, label``, the known findings among them, with nothing before any run.
+
+    It finds at least the share ``recall`` of the secrets.  If a lower one would
+    do, a half or the lowest that spares all but the share ``harmless`` of the others.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            steps = np.floor(network.scores(batch["window"].to_pylist()) * STEPS).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(steps)], names=["step"])
-    counts = sorted(tuple(r) for r in secrets.select("window").mapInArrow(run, "step long").groupBy("step").count().collect())
-    total = sum(n for _, n in counts)
-    if total < ENOUGH:
-        return None
-    missed = 0
-    for step, n in counts:
-        missed += n
-        if missed > (1 - recall) * total:
-            return step / STEPS
+            windows = ["\0" * BEFORE + w[BEFORE:] for w in batch["window"].to_pylist()]
+            steps = np.floor(network.scores(windows) * STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(steps), batch["label"]], names=["step", "label"])
+    own = findings.sparkSession.createDataFrame(list(zip(*known())), "window string, label boolean")
+    counts = sorted(tuple(r) for r in findings.unionByName(own).mapInArrow(run, "step long, label boolean").groupBy("step", "label").count().collect())
+
+    def quantile(label: bool, share: float) -> int:
+        """The highest step that leaves at most ``share`` of the label's scores below."""
+        some = [(step, n) for step, of, n in counts if of == label]
+        below, total = 0, sum(n for _, n in some)
+        for step, n in some:
+            below += n
+            if below > share * total:
+                return step
+        return some[-1][0]
+    return min(quantile(True, 1 - recall), max(quantile(False, 1 - harmless) + 1, STEPS // 2)) / STEPS
 
 
 def judged(found: list[dict], network: Network) -> list[Span]:
-    """Base spans, and the candidates outside them that the network takes for secrets, in order."""
-    base = [(f["start"], f["kind"], f["end"]) for f in found if f["kind"] < 3]
-    others = [f for f in found if f["kind"] == 3
-              and not any(s < f["end"] and f["start"] < e for s, _, e in base)]
-    if not others:
-        return sorted(base)
+    """Base spans, and what the network takes for secrets beside them, in order."""
+    base, others = ([f for f in found if low <= f["kind"] <= high] for low, high in ((0, 2), (3, 3)))
     scores = network.scores([f["window"] for f in others])
-    return sorted(base + [(f["start"], 3, f["end"]) for f, p in zip(others, scores) if p >= network.threshold])
+    return sorted((f["start"], f["kind"], f["end"]) for f in base + [f for f, p in zip(others, scores) if p >= network.threshold])
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -309,10 +350,8 @@ def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataF
     def clean(t: str | None) -> str | None:
         if not t:
             return t
-        found = [{"start": s, "kind": k, "end": e} for s, k, e in base_spans(t)]
-        found += [{"start": s, "kind": 3, "end": e, "window": window(t, s, e)} for s, e in candidates(t)]
         parts, position = [], 0
-        for start, _, end in judged(found, network):
+        for start, _, end in judged(_found(t), network):
             if start >= position:
                 parts += [t[position:start], mark]
             position = max(position, end)

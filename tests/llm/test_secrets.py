@@ -69,10 +69,9 @@ def test_a_key_at_the_end_of_a_long_path_is_read():
 def test_threshold_keeps_its_promise_for_low_scores(spark):
     network = secrets.Network.fresh()
     network.scale = (0.0, -2.0)  # every score is 0.12
-    windows = spark.createDataFrame([(w,) for w, bad in findings(100) if bad], "window string")
-    least = secrets.threshold(windows, network)
-    assert 0.11 < least <= network.scores(["x" * 72])[0]
-    assert secrets.threshold(windows.limit(3), network) is None
+    windows = spark.createDataFrame(findings(100), "window string, label boolean")
+    for some in (windows, windows.limit(3), windows.limit(0)):
+        assert 0.11 < secrets.threshold(some, network) <= network.scores(["x" * 72])[0]
 
 
 def test_too_few_findings_give_no_network():
@@ -101,3 +100,27 @@ def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert secrets.scan(docs).count() == docs.count() and secrets.scan(docs.limit(0)).count() == 0
     assert sorted(map(str, secrets.redact(docs).collect())) == sorted(map(str, docs.collect()))
+
+
+def test_free_standing_keys_are_found_beside_labelled_ones(spark):
+    """Also where the table holds many of them, and slugs are left alone."""
+    keys = [made_up_key(32) for _ in range(100)]
+    texts = [f"{prose(9, i)} {k} {prose(9, i + 1)}" for i, k in enumerate(keys)]
+    texts += [f'{prose(9, i)} token = "{made_up_key(32)}" {prose(9, i + 1)}' for i in range(500)]
+    texts += [f"{prose(9, i)} {prose(5, i).replace(' ', '-')}-{i} {prose(9, i + 1)}" for i in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kinds = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in secrets.scan(docs).collect()}
+    assert sum(kinds[i] == [3] for i in range(100)) >= 90
+    assert sum(len(kinds[i]) for i in range(600, 1100)) <= 5
+
+
+def test_the_rest_of_a_key_beside_a_pattern_is_judged(spark):
+    key = made_up_key(36)
+    docs = spark.createDataFrame([(1, f"see /hooks/deadbeefdeadbeef00/{key} now")], "doc_id long, text string")
+    assert secrets.redact(docs).first()["text"].count("[secret]") == 2 and key not in secrets.redact(docs).first()["text"]
+
+
+def test_parts_outside_base_spans():
+    text = "9" + "x" * 20 + "deadbeef" * 2 + "-" + "y" * 9 + " token=" + "ab1" * 8
+    spans = secrets.unjudged(text, secrets.base_spans(text))
+    assert [(text[s:e], k) for s, k, e in spans] == [("9" + "x" * 20, 3), ("token=" + "ab1" * 8, secrets.EXAMPLE)]
