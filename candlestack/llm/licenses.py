@@ -68,9 +68,12 @@ def _creative_commons() -> dict[str, str]:
 
 
 _VERSION = "(?: version| v)? ?"
+#: Short names that also mean other things need the word license, or the form of a license identifier.
+_NAMED = [rf"(?:{name}) licen[sc]e|(?<=spdx license identifier )(?:{name})|(?:{name})(?= (?:or|and) [a-z0-9 ]{{2,30}} licen[sc]es?\b)"
+          for name in ("mit|expat", "isc")]
 #: How notices name a license, in small letters and digits with single spaces.
 NAMES = {
-    "Apache-2.0": f"apache(?: software)?(?: licen[sc]e)?{_VERSION}2(?: 0)?", "MIT": "(?:mit|expat)", "ISC": "isc",
+    "Apache-2.0": f"apache(?: software)?(?: licen[sc]e)?{_VERSION}2(?: 0)?", "MIT": f"(?:{_NAMED[0]})", "ISC": f"(?:{_NAMED[1]})",
     "BSD-2-Clause": "(?:bsd 2 clause|(?:2|two) clause bsd|simplified bsd|freebsd)",
     "BSD-3-Clause": "(?:bsd 3 clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd)", "BSD": "bsd(?! [0-9] clause)",
     "MPL-1.1": f"(?:mozilla public licen[sc]e|mpl){_VERSION}1 1", "MPL-2.0": f"(?:mozilla public licen[sc]e|mpl){_VERSION}2(?: 0)?",

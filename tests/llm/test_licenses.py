@@ -24,6 +24,8 @@ def test_versions_and_variants_are_told_apart(spark):
                "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
                "you can redistribute it and/or modify it under the terms of version 2.1": None,
                "SPDX-License-Identifier: MPL-2.0": "MPL-2.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+               "The course was offered under MIT supervision": None, "provided under ISC rules": None,
+               "SPDX-License-Identifier: MIT": "MIT", "released under the ISC license": "ISC",
                "distributed under the 3-clause BSD license": "BSD-3-Clause", "Licensed under GPLv3": "GPL-3.0", "released under the LGPL v2.1": "LGPL-2.1"}
     texts = [prose(30, 1) + "\n" + licenses.TEMPLATES[n] + "\n" + prose(30, 2) for n in whole] + [f"{prose(30, 3)}. {n} {prose(9, 4)}" for n in notices]
     found = names(licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())

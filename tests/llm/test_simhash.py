@@ -4,6 +4,8 @@ import string
 import pytest
 import xxhash
 
+from pyspark.sql import functions as F
+
 from candlestack.llm import simhash
 from candlestack.llm.components import components
 from tests.llm.rows import odd_documents, prose, words
@@ -78,3 +80,13 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert simhash.near_duplicates(odd_documents(spark).limit(0)).count() == 0
+
+
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    from candlestack.llm import components
+    written, keep = [], components.T.saved
+    monkeypatch.setattr(components.T, "saved", lambda df, label: written.append(label) or keep(df, label))
+    links = spark.range(1000).select((1001 - F.col("id")).alias("a"), (1000 - F.col("id")).alias("b"))
+    roots = components.components(links.union(spark.range(1).selectExpr("5000L", "6000L"))).collect()
+    assert {r["node"]: r["root"] for r in roots} == {n: 1 for n in range(1, 1002)} | {5000: 5000, 6000: 5000}
+    assert written.count("roots") <= 2 * 20
