@@ -36,6 +36,9 @@ ROUTE_BYTES = 24 << 20
 #: Words counted together; their numbers fit 21 bits, three of them a 64-bit key.
 CHUNK_WORDS = (1 << 21) - MAX_WORDS
 
+#: Buckets in which rare phrases are told from frequent ones, a power of two.
+BUCKETS = 1 << 20
+
 SPACE, BREAK = 1, 2
 _CLASS = byte_words.classes(space=b" \t", piece_end=b".,;:!?\n\x0b\f\r")
 
@@ -103,10 +106,13 @@ def frequent(phrases: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.nd
     word of the middle row into smaller, equal and greater ones, goes on to the
     next word among the equal ones, and leaves partitions with too small a sum.
     """
-    # Most words lead too few phrases here; their partitions are found and left at once.
-    enough = np.ones(len(phrases), bool)
+    # Most phrases are rare.  Those whose bucket of all phrases holds too few occurrences are left before the sort.
+    mixed = np.zeros(len(phrases), np.uint64)
     for k in range(phrases.shape[1]):
-        enough &= np.bincount(phrases[:, k] + 1, counts)[phrases[:, k] + 1] >= least
+        mixed = (mixed ^ phrases[:, k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    bucket = (mixed & np.uint64(BUCKETS - 1)).astype(np.int64)
+    enough = np.bincount(bucket, counts)[bucket] >= least
     found, sums = [], []
     waiting = [(np.flatnonzero(enough), 0)]
     while waiting:
