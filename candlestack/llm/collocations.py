@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from candlestack.llm import byte_words
 from candlestack.llm import text as T
@@ -31,8 +31,8 @@ TOP = 2000
 #: A phrase goes if a longer one has this percentage of its occurrences.
 COVERED_PERCENT = 50
 #: Text counted together in one task before phrases are sent on, and text whose phrases meet in one task.
-CHUNK_BYTES = 12 << 20
-ROUTE_BYTES = 24 << 20
+CHUNK_BYTES = 10 << 20
+ROUTE_BYTES = 16 << 20
 #: Words counted together; their numbers fit 21 bits, three of them a 64-bit key.
 CHUNK_WORDS = (1 << 21) - MAX_WORDS
 
@@ -57,9 +57,9 @@ def pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def count_phrases(codes: np.ndarray, piece: np.ndarray, starts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct phrases of 1 to ``MAX_WORDS`` words that begin at the first ``starts`` words, and their counts.
+    """The distinct phrases that begin at the first ``starts`` words, and their counts, for each length up to ``MAX_WORDS``.
 
-    A phrase is a row of word numbers, -1 where it is shorter.
+    A phrase is a row of word numbers; rows ascend.
     """
     key = np.zeros(len(codes), np.int64)
     for n in range(1, MAX_WORDS + 1):
@@ -68,35 +68,52 @@ def count_phrases(codes: np.ndarray, piece: np.ndarray, starts: int) -> Iterator
             return
         key = key[:last] << 21 | codes[n - 1:]
         found, counts = np.unique(key[:starts][(piece[:last] == piece[n - 1:])[:starts]], return_counts=True)
-        rows = np.full((len(found), MAX_WORDS), -1, np.int32)
-        for k in range(n):
-            rows[:, k] = found >> 21 * (n - 1 - k) & (1 << 21) - 1
-        yield rows, counts
+        yield np.stack([found >> 21 * (n - 1 - k) & (1 << 21) - 1 for k in range(n)], axis=1), counts
 
 
-def routed(words: pa.Array, piece: np.ndarray, routes: int) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
-    """The counted phrases by route: ``route, words, phrases, counts``, where phrases number the route's own words."""
+def _mixed(columns: Iterable[np.ndarray], rows: int) -> np.ndarray:
+    """One number for each row of numbers, from 0 to 2 to the power of 64, less one."""
+    mixed = np.zeros(rows, np.uint64)
+    for column in columns:
+        mixed = (mixed ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def routed(words: pa.Array, piece: np.ndarray, routes: int) -> Iterator[tuple[int, bytes, np.ndarray]]:
+    """The counted phrases by route: ``route``, its phrases as sorted lines of text, and their counts."""
+    space, end, nothing = (pa.scalar(b, pa.large_binary()) for b in (b" ", b"\n", b""))
     for start in range(0, len(words), CHUNK_WORDS):
         some = words[start:start + CHUNK_WORDS + MAX_WORDS - 1].dictionary_encode()
-        hashes = np.array([zlib.crc32(w) for w in some.dictionary.to_pylist()] + [0], np.uint64)  # the last for no word
-        codes = some.indices.to_numpy().astype(np.int64)
-        found = list(count_phrases(codes, piece[start:start + len(codes)], CHUNK_WORDS))
-        rows, counts = (np.concatenate([f[k] for f in found]) for k in (0, 1))
-        mixed = np.zeros(len(rows), np.uint64)
-        for k in range(MAX_WORDS):
-            mixed = (mixed ^ hashes[rows[:, k]]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(29)
-        route = (mixed % np.uint64(routes)).astype(np.int32)
+        order = pc.sort_indices(some.dictionary).to_numpy()  # sorted lines are much smaller when compressed
+        names, rank = some.dictionary.take(pa.array(order)), np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        last_names = pc.binary_join_element_wise(names, end, nothing)
+        hashes = np.array([zlib.crc32(w) for w in names.to_pylist()], np.uint64)
+        lines, counts, route = [], [], []
+        for rows, n in count_phrases(rank[some.indices.to_numpy()], piece[start:start + len(some)], CHUNK_WORDS):
+            spelled = [(names if k < rows.shape[1] - 1 else last_names).take(pa.array(rows[:, k])) for k in range(rows.shape[1])]
+            lines.append(pc.binary_join_element_wise(*spelled, space))
+            counts.append(n)
+            route.append((_mixed((hashes[rows[:, k]] for k in range(rows.shape[1])), len(rows)) % np.uint64(routes)).astype(np.int32))
+        route, counts = np.concatenate(route), np.concatenate(counts)
         order = np.argsort(route, kind="stable")
-        ends = np.searchsorted(route[order], np.arange(routes + 1)) if routes < len(order) else np.append(
-            np.flatnonzero(np.diff(route[order], prepend=-1)), len(order))
-        for low, high in zip(ends[:-1], ends[1:]):
-            if low < high:
-                own = rows[order[low:high]]
-                used, numbers = np.unique(own, return_inverse=True)
-                missing = int(used[0] == -1)
-                yield (int(route[order[low]]), some.dictionary.take(pa.array(used[missing:])),
-                       numbers.reshape(own.shape).astype(np.int32) - missing, counts[order[low:high]])
+        text, places = byte_words.bytes_of(pa.concat_arrays(lines).take(pa.array(order)))
+        route, counts = route[order], counts[order]
+        firsts = np.flatnonzero(np.diff(route, prepend=-1))
+        for low, high in zip(firsts, [*firsts[1:], len(route)]):
+            yield int(route[low]), text[places[low]:places[high]].tobytes(), counts[low:high]
+
+
+def numbered(lines: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Lines of phrases as rows of word numbers, -1 where a phrase is shorter, and the words that these number."""
+    data, _ = byte_words.bytes_of(lines)
+    ended, inside = data == ord("\n"), (data != ord("\n")) & (data != ord(" "))
+    first = byte_words.first_of_run(inside, np.array([0, len(data)]))
+    words, line = byte_words.cut(data, inside, first).dictionary_encode(), np.cumsum(ended, dtype=np.int32)[first]
+    rows = np.full((int(ended.sum()), MAX_WORDS), -1, np.int32)
+    rows[line, np.arange(len(line)) - np.searchsorted(line, line)] = words.indices.to_numpy()
+    return rows, words.dictionary
 
 
 def frequent(phrases: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,11 +124,7 @@ def frequent(phrases: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.nd
     next word among the equal ones, and leaves partitions with too small a sum.
     """
     # Most phrases are rare.  Those whose bucket of all phrases holds too few occurrences are left before the sort.
-    mixed = np.zeros(len(phrases), np.uint64)
-    for k in range(phrases.shape[1]):
-        mixed = (mixed ^ phrases[:, k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    bucket = (mixed & np.uint64(BUCKETS - 1)).astype(np.int64)
+    bucket = (_mixed(phrases.T, len(phrases)) & np.uint64(BUCKETS - 1)).astype(np.int64)
     enough = np.bincount(bucket, counts)[bucket] >= least
     found, sums = [], []
     waiting = [(np.flatnonzero(enough), 0)]
@@ -142,39 +155,34 @@ def phrase_counts(docs: DataFrame, least: int = MIN_COUNT) -> DataFrame:
     plain = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     size = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     routes = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // ROUTE_BYTES))
-    numbers = ArrayType(IntegerType())
-    counted = StructType([StructField("route", IntegerType()), StructField("lang", StringType()), StructField("words", ArrayType(StringType())),
-                          StructField("phrases", numbers), StructField("counts", numbers)])
+    counted = StructType([StructField("route", IntegerType()), StructField("lang", StringType()), StructField("lines", BinaryType()),
+                          StructField("counts", ArrayType(IntegerType()))])
     summed = StructType([StructField("lang", StringType()), StructField("phrase", ArrayType(StringType())), StructField("count", LongType())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in byte_words.chunks(batches, "text", CHUNK_BYTES):
             for lang in chunk["lang"].unique():
                 own = chunk.filter(pc.equal(chunk["lang"], lang))["text"]
-                for route, words, phrases, counts in routed(*pieces(own), routes):
+                for route, lines, counts in routed(*pieces(own), routes):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([route], pa.int32()), pa.array([lang.as_py()]), *(_one_list(v) for v in (
-                            words.cast(pa.string()), pa.array(phrases.ravel()), pa.array(counts.astype(np.int32))))], names=counted.names)
+                        [pa.array([route], pa.int32()), pa.array([lang.as_py()]), pa.array([lines], pa.binary()),
+                         pa.array([counts.astype(np.int32)], pa.list_(pa.int32()))], names=counted.names)
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = defaultdict(list)
         for batch in batches:
             for i, lang in enumerate(batch["lang"].to_pylist()):
-                met[lang].append([batch[c][i].values for c in ("words", "phrases", "counts")])
+                met[lang].append((batch["lines"][i:i + 1], batch["counts"][i].values.to_numpy()))
         while met:
             lang, parts = met.popitem()
-            words = pa.concat_arrays([p[0] for p in parts]).dictionary_encode()
-            numbers, start, rows = np.append(words.indices.to_numpy(), -1), 0, []
-            for own, phrases, _ in parts:  # numbers of a part's own words become numbers of all words
-                phrases = phrases.to_numpy()
-                rows.append(numbers[np.where(phrases < 0, -1, phrases + start)].reshape(-1, MAX_WORDS))
-                start += len(own)
-            rows, counts = np.concatenate(rows), np.concatenate([p[2].to_numpy() for p in parts]).astype(np.int64)
+            rows, words = numbered(pa.concat_arrays([p[0] for p in parts]))
+            counts = np.concatenate([p[1] for p in parts]).astype(np.int64)
+            del parts
             single = int(counts[rows[:, 1] < 0].sum())
             found, sums = frequent(rows, counts, least)
             lengths = (found >= 0).sum(axis=1)
             offsets = pa.array(np.append(0, np.cumsum(np.append(lengths, 0))).astype(np.int32))
-            spelled = words.dictionary.take(pa.array(found[found >= 0]))
+            spelled = words.take(pa.array(found[found >= 0])).cast(pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * (len(found) + 1)), pa.ListArray.from_arrays(offsets, spelled), pa.array(np.append(sums, single))],
                 names=summed.names)
@@ -183,10 +191,6 @@ def phrase_counts(docs: DataFrame, least: int = MIN_COUNT) -> DataFrame:
     return found.where(F.size("phrase") > 0).unionByName(words)
 
 
-def _one_list(values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
 def best(counts: DataFrame, top: int = TOP) -> DataFrame:
     """The ``top`` phrases of two or more words of each language: ``lang, rank, phrase, a, l, r, n, score``.
 

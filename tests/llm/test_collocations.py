@@ -56,9 +56,10 @@ def test_phrases_across_chunks(letters, words_at_a_time):
     collocations.CHUNK_WORDS = words_at_a_time
     try:
         found = Counter()
-        for _, words, phrases, counts in collocations.routed(*collocations.pieces(pa.array([text, None, text])), 3):
+        for _, lines, counts in collocations.routed(*collocations.pieces(pa.array([text, None, text])), 3):
+            phrases, words = collocations.numbered(pa.array([lines]))
             words = [w.decode() for w in words.to_pylist()]
-            for phrase, n in zip(phrases.tolist(), counts.tolist()):
+            for phrase, n in zip(phrases.tolist(), counts.tolist(), strict=True):
                 found[tuple(words[w] for w in phrase if w >= 0)] += n
     finally:
         collocations.CHUNK_WORDS = kept
