@@ -31,7 +31,7 @@ TOP = 2000
 #: A phrase goes if a longer one has this percentage of its occurrences.
 COVERED_PERCENT = 50
 #: Text counted together in one task before phrases are sent on, and text whose phrases meet in one task.
-CHUNK_BYTES = 10 << 20
+CHUNK_BYTES = 4 << 20
 ROUTE_BYTES = 16 << 20
 #: Words counted together; their numbers fit 21 bits, three of them a 64-bit key.
 CHUNK_WORDS = (1 << 21) - MAX_WORDS
@@ -116,6 +116,17 @@ def numbered(lines: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return rows, words.dictionary
 
 
+def joined(parts: list[pa.Array]) -> tuple[np.ndarray, pa.Array]:
+    """``numbered`` for many parts, one after the other, so that only their numbers are held at once."""
+    found = [numbered(lines) for lines in parts]
+    words, start, rows = pa.concat_arrays([w for _, w in found]).dictionary_encode(), 0, []
+    numbers = np.append(words.indices.to_numpy(), np.int32(-1))
+    for own, known in found:
+        rows.append(numbers[np.where(own < 0, -1, own + start)])
+        start += len(known)
+    return np.concatenate(rows), words.dictionary
+
+
 def frequent(phrases: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of ``phrases`` whose ``counts`` add up to ``least``, and these sums.
 
@@ -175,9 +186,8 @@ def phrase_counts(docs: DataFrame, least: int = MIN_COUNT) -> DataFrame:
                 met[lang].append((batch["lines"][i:i + 1], batch["counts"][i].values.to_numpy()))
         while met:
             lang, parts = met.popitem()
-            rows, words = numbered(pa.concat_arrays([p[0] for p in parts]))
             counts = np.concatenate([p[1] for p in parts]).astype(np.int64)
-            del parts
+            rows, words = joined([p[0] for p in parts])
             single = int(counts[rows[:, 1] < 0].sum())
             found, sums = frequent(rows, counts, least)
             lengths = (found >= 0).sum(axis=1)
