@@ -18,6 +18,7 @@ from candlestack.plans.warehouse import with_codes
 from candlestack.sources import klines, tables
 from candlestack.sources.warehouse_store import WarehouseStore
 from candlestack.streaming import batches as SB
+from candlestack.streaming import follow
 from candlestack.streaming import payloads as SP
 from candlestack.streaming import responses as SR
 from candlestack.streaming import snapshots as SS
@@ -100,6 +101,17 @@ def followed_exchange(spark: SparkSession, root: str) -> DataFrame:
     return table.read() if coins else spark.createDataFrame([], FEED)
 
 
+def follow_exchange_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The fact, with codes, kept current from the responses of the exchange as they stream in, finished candles only."""
+    session.prepare(spark)
+    work = session.fresh_folder(spark, "follow-into-warehouse")
+    pairs = tables.read(spark, root, "coin_pairs")
+    store = WarehouseStore(spark, f"{work}/warehouse", base=tables.read_warehouse(spark, root))
+    responses = SR.together(tables.stream(spark, root, "kline_payloads"), tables.stream(spark, root, "kline_range_payloads"))
+    _committed(responses, lambda batch, epoch, table: follow.load_finished(batch, epoch, table, store, pairs), FEED, work)
+    return with_codes(store.current()[1])
+
+
 def silent_coin_alarms(spark: SparkSession, root: str) -> DataFrame:
     """An alarm for each time that a coin went unfetched for longer than one fetch covers."""
     session.prepare(spark)

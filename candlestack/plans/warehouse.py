@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from candlestack import schemas, session
 from candlestack.operators import analytics as A
+from candlestack.operators import keys
 from candlestack.operators import staging as S
 from candlestack.operators import warehouse as W
-from candlestack.operators.batches import newest_batch
+from candlestack.operators.batches import load_order, newest_batch
 from candlestack.operators.sizing import broadcast_if_small
 from candlestack.plans import ingest
 from candlestack.plans import warehouse_load as WL
@@ -271,3 +272,20 @@ def load_history(spark: SparkSession, root: str) -> DataFrame:
     store = WarehouseStore(spark, session.fresh_folder(spark, "warehouse"), base=wh)
     WL.replay_into_store(_tidy(spark, root), store, record_history=True)
     return WL.read_history(store)
+
+
+def candle_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every candle that loading the batches in order inserts, updates or deletes, as recorded with the new versions.
+
+    Tables downstream follow by asking for the changes after the version they have.
+    """
+    wh = _wh(spark, root)
+    store = WarehouseStore(spark, session.fresh_folder(spark, "warehouse"), base=wh)
+    tidy = _tidy(spark, root)
+    WL.replay_into_store(tidy, store, record_changes=True)
+    changes = WL.read_changes(store)
+    if changes is None:  # no batch at all
+        changes = WL.candle_changes(wh, wh, tidy)
+    order = keys.assign_surrogate_keys(tidy.groupBy("batch_file").agg(F.max(load_order()).alias("load_key")), "load_order", ["load_key"], 0)
+    return changes.join(broadcast_if_small(order.select("batch_file", "load_order")), "batch_file").select(
+        "load_order", "batch_file", "change", "changed_columns", *schemas.FACT_WITH_CODES)

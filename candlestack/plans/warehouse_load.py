@@ -33,6 +33,7 @@ from candlestack.sources.warehouse_store import WarehouseStore
 
 
 HISTORY = "load_history"
+CHANGES = "candle_changes"
 
 
 @dataclass
@@ -86,7 +87,16 @@ def load_batch(wh: W.Warehouse, batch_rows: DataFrame, dedupe: bool = True,
     """
     batch_rows = materialize(batch_rows.select(*schemas.TIDY_NAMES))
     staging.check_batch(batch_rows)
-    staged = materialize(staging.typed(batch_rows))
+    return load_typed(wh, batch_rows, materialize(staging.typed(batch_rows)), dedupe, interval)
+
+
+def load_typed(wh: W.Warehouse, batch_rows: DataFrame, staged: DataFrame, dedupe: bool = True,
+               interval=W.ONE_HOUR) -> LoadResult:
+    """The warehouse after loading rows that are known to be good.
+
+    ``batch_rows`` names the coins and currencies, ``staged`` holds the typed
+    candles; both are read several times.
+    """
     fact = W.dedupe_fact(wh.fact_candle) if dedupe else wh.fact_candle
     floors = key_floors(wh)
     coins, currencies, intervals, time_dim = next_dimensions(wh, batch_rows, staged, interval, floors)
@@ -250,21 +260,16 @@ def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
                         None if dedupe else open_dates(incoming))
 
 
-def batch_changes(wh: W.Warehouse, tidy: DataFrame) -> DataFrame:
-    """What loading each batch of ``tidy`` in order inserts, updates, leaves as it is and drops.
+def _compared(wh: W.Warehouse, rows: DataFrame) -> DataFrame:
+    """Each candle that a loadable batch of ``rows`` gives, ``_v``, with what the fact held of it before, ``_before``.
 
     A candle is compared with the loadable batch before it that names it, or
     else with the fact after duplicate repair.  The rows of one candle meet in
     one place; they are as many as the batches that name it.
     """
-    verdicts = session.materialize(batch_verdicts(tidy))
-    loadable = broadcast_if_small(verdicts.where("reason is null").select("batch_file", "load_key"))
-    rows = tidy.join(loadable, "batch_file")
-    keyed = staging.candle_key_present()
-    sums = rows.groupBy("batch_file").agg(F.count_if(~keyed).alias("dropped"))
     values = ["close_time", *schemas.MEASURES, "number_of_trades"]
     key = ["coin_id", "vs_currency", "open_time"]
-    given = staging.typed(rows.where(keyed), carry=("batch_file", "load_key")).select(
+    given = staging.typed(rows.where(staging.candle_key_present()), carry=("batch_file", "load_key")).select(
         "batch_file", "load_key", *key, F.struct(*values).alias("_v"))
     bounds = given.agg(F.min("open_time"), F.max("open_time")).first()
     stored = W.fact_with_codes(W.dedupe_fact(W.opened_between(wh.fact_candle, *bounds)), wh.dim_coin, wh.dim_currency,
@@ -276,7 +281,20 @@ def batch_changes(wh: W.Warehouse, tidy: DataFrame) -> DataFrame:
         F.struct(F.col("close_time_utc").alias("close_time"), *schemas.MEASURES,
                  F.col("number_of_trades").cast("long").alias("number_of_trades")).alias("_v"))
     before = F.lag("_v").over(Window.partitionBy(*key).orderBy(F.col("load_key").asc_nulls_first()))
-    compared = given.unionByName(stored).withColumn("_before", before).where("batch_file is not null")
+    return given.unionByName(stored).withColumn("_before", before).where("batch_file is not null")
+
+
+def _loadable(tidy: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of the batches that load, with their ``load_key``."""
+    return tidy.join(broadcast_if_small(verdicts.where("reason is null").select("batch_file", "load_key")), "batch_file")
+
+
+def batch_changes(wh: W.Warehouse, tidy: DataFrame) -> DataFrame:
+    """What loading each batch of ``tidy`` in order inserts, updates, leaves as it is and drops."""
+    verdicts = session.materialize(batch_verdicts(tidy))
+    rows = _loadable(tidy, verdicts)
+    sums = rows.groupBy("batch_file").agg(F.count_if(~staging.candle_key_present()).alias("dropped"))
+    compared = _compared(wh, rows)
     held = F.col("_before").isNotNull()
     changes = compared.groupBy("batch_file").agg(
         F.count_if(~held).alias("inserts"), F.count_if(held & (F.col("_v") != F.col("_before"))).alias("updates"),
@@ -286,6 +304,50 @@ def batch_changes(wh: W.Warehouse, tidy: DataFrame) -> DataFrame:
     return verdicts.select("batch_file", "load_key", "reasons").join(counts, "batch_file", "left")
 
 
+def candle_changes(before: W.Warehouse, after: W.Warehouse, tidy: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Every fact row that loading the batches of ``tidy`` in order inserts, updates or deletes.
+
+    ``after`` is the warehouse with these batches loaded; new candles have
+    their ids from there.  With ``dedupe`` the copies that the duplicate
+    repair removes are deleted by the first batch that loads.
+    """
+    verdicts = session.materialize(batch_verdicts(tidy))
+    compared = _compared(before, _loadable(tidy, verdicts))
+    held = F.col("_before").isNotNull()
+    differing = F.array_compact(F.array(*[
+        F.when(held & ~F.col(f"_v.{mine}").eqNullSafe(F.col(f"_before.{mine}")), F.lit(name))
+        for mine, name in zip(["close_time", *schemas.MEASURES, "number_of_trades"], W.TRACKED)]))
+    written = compared.select(
+        "load_key", "batch_file", F.when(held, "update").otherwise("insert").alias("change"), differing.alias("changed_columns"),
+        F.col("coin_id").alias("coin_code"), F.col("vs_currency").alias("currency_code"), F.lit(W.ONE_HOUR[0]).alias("interval_name"),
+        F.col("open_time").alias("open_time_utc"), F.col("_v.close_time").alias("close_time_utc"),
+        *[F.col(f"_v.{m}").alias(m) for m in schemas.MEASURES], F.col("_v.number_of_trades").cast("int").alias("number_of_trades")
+    ).where((F.col("change") == "insert") | (F.size("changed_columns") > 0))
+    key = ["coin_code", "currency_code", "interval_name", "open_time_utc"]
+    bounds = written.agg(F.min("open_time_utc"), F.max("open_time_utc")).first()
+    ids = W.fact_with_codes(W.opened_between(after.fact_candle, *bounds), after.dim_coin, after.dim_currency, after.dim_interval)
+    columns = ["load_key", "batch_file", "change", "changed_columns", *schemas.FACT_WITH_CODES]
+    changes = written.join(ids.select("candle_id", *key), key).select(*columns)
+    first = verdicts.where("reason is null").agg(F.min("load_key").alias("load_key")).where("load_key is not null")
+    if not dedupe:
+        return changes
+    removed = before.fact_candle.join(W.dedupe_fact(before.fact_candle).select("candle_id"), "candle_id", "left_anti")
+    removed = W.fact_with_codes(removed, before.dim_coin, before.dim_currency, before.dim_interval)
+    return changes.unionByName(removed.join(F.broadcast(first)).select(  # one row at most
+        "load_key", F.col("load_key.batch_file").alias("batch_file"), F.lit("delete").alias("change"),
+        F.array().cast("array<string>").alias("changed_columns"), *schemas.FACT_WITH_CODES))
+
+
+def read_changes(store: WarehouseStore, after: int = 0) -> DataFrame | None:
+    """The recorded changes of every version later than ``after``, with ``version``; none without such a version."""
+    found = None
+    for version in store.committed_versions():
+        if version > after:
+            part = store.read_extra(version, CHANGES).withColumn("version", F.lit(version).cast("long"))
+            found = part if found is None else found.unionByName(part)
+    return found
+
+
 def read_history(store: WarehouseStore) -> DataFrame:
     """Every batch that ``store`` has covered with recorded history, in load order.
 
@@ -305,7 +367,7 @@ def read_history(store: WarehouseStore) -> DataFrame:
 
 
 def replay_into_store(tidy: DataFrame, store: WarehouseStore, commit_every: str = "all",
-                      record_history: bool = False) -> int:
+                      record_history: bool = False, record_changes: bool = False) -> int:
     """Replay the batches ``store`` has not yet covered, committing as it goes.
 
     ``commit_every`` is ``"all"`` (one version for the whole backlog),
@@ -316,7 +378,8 @@ def replay_into_store(tidy: DataFrame, store: WarehouseStore, commit_every: str
     the first batch not yet committed, and a rerun with nothing new changes
     nothing.  Failed batches are kept in each version's ``batch_failures``
     table with their reason.  ``record_history`` also stores what each batch
-    changed, for ``read_history``.
+    changed, for ``read_history``, and ``record_changes`` the changed
+    candles themselves, for ``read_changes``.
     """
     version, _, manifest = store.current()
     pending = _after(tidy, manifest.get("through"))
@@ -343,6 +406,8 @@ def replay_into_store(tidy: DataFrame, store: WarehouseStore, commit_every: str
         extra = {"batch_failures": result.failures}
         if record_history:
             extra[HISTORY] = batch_changes(wh, segment)
+        if record_changes:
+            extra[CHANGES] = candle_changes(wh, result.warehouse, segment, not manifest.get("key_enforced", False))
         enforced = result.loaded or manifest.get("key_enforced", False)
         version = store.commit(result.warehouse, {"through": through, "key_enforced": enforced}, extra=extra,
                                touched_dates=result.touched_dates)

@@ -86,6 +86,11 @@ class EpochTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def read_epoch(self, epoch: int) -> DataFrame:
+        """The rows that one committed epoch of the current stream wrote."""
+        folder = json.loads(fs.read_text(self.spark, self._marker(epoch)))["folder"]
+        return self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
+
     def compact(self, collapse) -> int:
         """Fold every committed epoch into one base folder; returns the last epoch folded.
 
