@@ -49,6 +49,15 @@ class Warehouse:
                 "dim_interval": self.dim_interval, "dim_time": self.dim_time,
                 "fact_candle": self.fact_candle}
 
+    def largest_keys(self) -> tuple[int, int, int]:
+        """The largest coin key, currency key and candle id in the fact, 0 where it has none."""
+        found = self.fact_candle.agg(F.max("coin_key"), F.max("currency_key"), F.max("candle_id")).first()
+        return tuple(int(k or 0) for k in found)
+
+    def split_fact(self, dates: list) -> tuple[DataFrame, DataFrame | None]:
+        """The candles among which those opened on ``dates`` are, and all others if they are apart."""
+        return self.fact_candle, None
+
 
 def conform(df: DataFrame, schema) -> DataFrame:
     """Columns of ``schema`` in order and type; absent ones null."""
@@ -264,13 +273,14 @@ def opened_between(fact: DataFrame, first, last) -> DataFrame:
     return fact.where(F.col("open_time_utc").between(times.ntz_literal(first), times.ntz_literal(last)))
 
 
-def fact_with_codes(fact: DataFrame, coins: DataFrame, currencies: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The fact with dimension codes in place of keys (null when null or unknown)."""
+def fact_with_codes(fact: DataFrame, coins: DataFrame, currencies: DataFrame, intervals: DataFrame,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """The fact with dimension codes in place of keys (null when null or unknown), and its columns ``carry``."""
     c = broadcast_if_small(coins.select("coin_key", "coin_code"))
     cur = broadcast_if_small(currencies.select("currency_key", "currency_code"))
     i = broadcast_if_small(intervals.select("interval_key", "interval_name"))
     out = fact.join(c, "coin_key", "left").join(cur, "currency_key", "left").join(i, "interval_key", "left")
-    return out.select(*schemas.FACT_WITH_CODES)
+    return out.select(*carry, *schemas.FACT_WITH_CODES)
 
 
 # ---------------------------------------------------------------- checks

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlestack import schemas, session
 from candlestack.operators import analytics as A
-from candlestack.operators import keys
+from candlestack.operators import differences, keys
 from candlestack.operators import staging as S
 from candlestack.operators import warehouse as W
 from candlestack.operators.batches import load_order, newest_batch
@@ -253,6 +253,18 @@ def replay_batches_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return with_codes(store.read_version(version))
 
 
+def warehouse_differences(spark: SparkSession, root: str) -> DataFrame:
+    """What loading all batches leaves different in the fact: candles added, changed and removed.
+
+    The stored tables are committed as a first version, the loads as a second one.
+    """
+    wh = _wh(spark, root)
+    store = WarehouseStore(spark, session.fresh_folder(spark, "warehouse"))
+    before = store.commit(wh, {})
+    after = WL.replay_into_store(_tidy(spark, root), store)
+    return differences.fact_differences(store, before, after)
+
+
 def exchange_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """From recorded responses to the star schema: extract every run to a CSV batch and load it from its file.
 

@@ -42,6 +42,8 @@ class LoadResult:
     inserts: int
     updates: int
     touched_dates: list | None = None
+    #: All candles of the touched dates, where the rest of the fact is not read for them.
+    touched_fact: DataFrame | None = None
     #: Whether a load that changed no candle changed a dimension.
     members_changed: bool = False
 
@@ -55,12 +57,29 @@ def key_floors(wh: W.Warehouse) -> tuple[int, int, int]:
 
     Coin and currency keys start above every dimension key and every key the
     fact refers to, so a fact row pointing at a missing member never gets
-    attached to a new one.  The fact is scanned once, for all three maxima.
+    attached to a new one.  A committed version knows the fact's keys; else
+    it is scanned once, for all three maxima.
     """
-    f = wh.fact_candle.agg(F.max("coin_key"), F.max("currency_key"), F.max("candle_id")).first()
-    coin = max(next_key_floor(wh.dim_coin.select("coin_key")), f[0] or 0)
-    cur = max(next_key_floor(wh.dim_currency.select("currency_key")), f[1] or 0)
-    return coin, cur, int(f[2] or 0)
+    coin, currency, candle = wh.largest_keys()
+    return (max(next_key_floor(wh.dim_coin.select("coin_key")), coin),
+            max(next_key_floor(wh.dim_currency.select("currency_key")), currency), candle)
+
+
+def merge_candles(wh: W.Warehouse, incoming: DataFrame, dedupe: bool, id_floor: int,
+                  id_order: list[str] | None = None) -> tuple[W.FactMerge, list | None, DataFrame | None]:
+    """Merge ``incoming`` into the fact of ``wh``; also the dates this touches and all their candles.
+
+    The duplicate repair may touch any date.  Without it only the dates of
+    the incoming candles are opened, where the warehouse keeps them apart.
+    """
+    if dedupe:
+        return W.upsert_fact_candle(W.dedupe_fact(wh.fact_candle), incoming, id_floor, id_order), None, None
+    dates = open_dates(incoming)
+    touched, rest = wh.split_fact(dates)
+    merge = W.upsert_fact_candle(touched, incoming, id_floor, id_order)
+    if rest is None:
+        return merge, dates, None
+    return W.FactMerge(merge.fact.unionByName(rest), merge.inserts, merge.updates), dates, merge.fact
 
 
 def next_dimensions(wh: W.Warehouse, batch_rows: DataFrame, staged: DataFrame,
@@ -97,16 +116,15 @@ def load_typed(wh: W.Warehouse, batch_rows: DataFrame, staged: DataFrame, dedupe
     ``batch_rows`` names the coins and currencies, ``staged`` holds the typed
     candles; both are read several times.
     """
-    fact = W.dedupe_fact(wh.fact_candle) if dedupe else wh.fact_candle
     floors = key_floors(wh)
     coins, currencies, intervals, time_dim = next_dimensions(wh, batch_rows, staged, interval, floors)
     incoming = materialize(W.project_fact_rows(staged, coins, currencies, intervals, time_dim, interval[0]))
     validate(coins, currencies, intervals, time_dim, incoming)
-    merge = W.upsert_fact_candle(fact, incoming, id_floor=floors[2])
+    merge, dates, touched = merge_candles(wh, incoming, dedupe, floors[2])
     nxt = W.Warehouse(coins, currencies, intervals, time_dim, merge.fact)
     # Asked only where the candles do not already call for a new version.
     members_changed = merge.inserts == merge.updates == 0 and _members_differ(wh, nxt)
-    return LoadResult(nxt, merge.inserts, merge.updates, None if dedupe else open_dates(incoming), members_changed)
+    return LoadResult(nxt, merge.inserts, merge.updates, dates, touched, members_changed)
 
 
 def _members_differ(before: W.Warehouse, after: W.Warehouse) -> bool:
@@ -160,7 +178,7 @@ def load_newest_batch(tidy: DataFrame, store: WarehouseStore) -> tuple[int, Load
     if result.changed or version == 0:
         version = store.commit(result.warehouse, {"batch": name, "key_enforced": True,
                                                   "inserts": result.inserts, "updates": result.updates},
-                               touched_dates=result.touched_dates)
+                               touched_dates=result.touched_dates, touched_fact=result.touched_fact)
     return version, result
 
 
@@ -193,6 +211,7 @@ class ReplayResult:
     failures: DataFrame
     through: tuple | None
     touched_dates: list | None = None
+    touched_fact: DataFrame | None = None
     #: Whether any batch loaded; without one the warehouse is as it was, duplicate candles included.
     loaded: bool = True
 
@@ -212,7 +231,6 @@ def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
 
     if not any_loadable:
         return ReplayResult(wh, failures, through, touched_dates=[], loaded=False)
-    fact = W.dedupe_fact(wh.fact_candle) if dedupe else wh.fact_candle
     coin_floor, cur_floor, id_floor = key_floors(wh)
 
     labels = rows.where(F.col("coin_id").isNotNull()).groupBy(F.col("coin_id").alias("coin_code")).agg(
@@ -255,9 +273,9 @@ def replay_batches(wh: W.Warehouse, tidy: DataFrame, dedupe: bool = True,
         F.col("open_time").alias("open_time_utc"), F.col("close_time").alias("close_time_utc"),
         *[F.col(mm).cast(schemas.MONEY) for mm in schemas.MEASURES],
         F.col("number_of_trades").cast("int").alias("number_of_trades"), "_first"))
-    merge = W.upsert_fact_candle(fact, incoming, id_floor=id_floor, id_order=["_first", *W.KEY])
+    merge, dates, touched = merge_candles(wh, incoming, dedupe, id_floor, ["_first", *W.KEY])
     return ReplayResult(W.Warehouse(coins, currencies, intervals, time_dim, merge.fact), failures, through,
-                        None if dedupe else open_dates(incoming))
+                        dates, touched)
 
 
 def _compared(wh: W.Warehouse, rows: DataFrame) -> DataFrame:
@@ -410,7 +428,7 @@ def replay_into_store(tidy: DataFrame, store: WarehouseStore, commit_every: str
             extra[CHANGES] = candle_changes(wh, result.warehouse, segment, not manifest.get("key_enforced", False))
         enforced = result.loaded or manifest.get("key_enforced", False)
         version = store.commit(result.warehouse, {"through": through, "key_enforced": enforced}, extra=extra,
-                               touched_dates=result.touched_dates)
+                               touched_dates=result.touched_dates, touched_fact=result.touched_fact)
     return version
 
 

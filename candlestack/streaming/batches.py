@@ -25,7 +25,7 @@ def load_micro_batch(batch: DataFrame, epoch: int, store: WarehouseStore, stream
     result = WL.replay_batches(wh, batch, dedupe=not manifest.get("key_enforced", False))
     enforced = result.loaded or manifest.get("key_enforced", False)
     store.commit(result.warehouse, {"streams": {**streams, stream: epoch}, "key_enforced": enforced},
-                 extra={"batch_failures": result.failures}, touched_dates=result.touched_dates)
+                 extra={"batch_failures": result.failures}, touched_dates=result.touched_dates, touched_fact=result.touched_fact)
 
 
 def run(tidy_stream: DataFrame, store: WarehouseStore, checkpoint: str, available_now: bool = True):

@@ -52,4 +52,4 @@ def load_finished(batch: DataFrame, epoch: int, delivered: EpochTable, store: Wa
     result = WL.load_typed(wh, rows, rows, dedupe=not manifest.get("key_enforced", False))
     store.commit(result.warehouse, {"streams": {**covered, stream: epoch}, "key_enforced": True,
                                     "inserts": result.inserts, "updates": result.updates},
-                 extra={QUARANTINE: candles.where("reason is not null")}, touched_dates=result.touched_dates)
+                 extra={QUARANTINE: candles.where("reason is not null")}, touched_dates=result.touched_dates, touched_fact=result.touched_fact)
