@@ -92,7 +92,8 @@ def place(cut: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKE
 
     Only the histogram, one row per length, reaches the driver.  A
     bucket is dealt into groups by hash, and batches form inside each group,
-    so no task holds a whole bucket.
+    so no task holds a whole bucket.  A group's sequences are dealt to its
+    batches in turn, so that copies of a document go to different batches.
     """
     histogram = sorted((r["length"], r["count"]) for r in cut.where("length > 0").groupBy("length").count().collect())
     lengths, counts = (np.array([r[i] for r in histogram], dtype=np.int64) for i in (0, 1))
@@ -102,9 +103,9 @@ def place(cut: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKE
     low = 0
     for end in ends:
         inside = (F.col("length") > low) & (F.col("length") <= end)
-        filled = int(counts[(lengths > low) & (lengths <= end)].sum())
+        held = int(counts[(lengths > low) & (lengths <= end)].sum())
         bucket = F.when(inside, F.lit(end)).otherwise(bucket)
-        groups = F.when(inside, F.lit(-(-filled // GROUP_ROWS))).otherwise(groups)
+        groups = F.when(inside, F.lit(-(-held // GROUP_ROWS))).otherwise(groups)
         rows = F.when(inside, F.lit(max(1, batch_tokens // end))).otherwise(rows)
         low = end
     own = ["doc_id", "part", "start", "length"]
@@ -113,11 +114,13 @@ def place(cut: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKE
     dealt = cut.select(*own, *more, bucket.cast("long").alias("bucket_length"),
                        F.pmod(mixed, groups).alias("_group"), rows.alias("_rows"), mixed.alias("_mixed"))
     order = Window.partitionBy("bucket_length", "_group").orderBy("_mixed", "doc_id", "part")
-    number = F.row_number().over(order) - 1
-    placed = dealt.where("length > 0").withColumn("_number", number).select(
+    filled = dealt.where("length > 0")
+    batches = filled.groupBy("bucket_length", "_group").agg(F.ceil(F.count("*") / F.first("_rows")).alias("_batches"))
+    numbered = filled.withColumn("_number", F.row_number().over(order) - 1).join(batches, ["bucket_length", "_group"])
+    placed = numbered.select(
         *own, "bucket_length",
-        F.format_string("%d-%d-%d", "bucket_length", "_group", F.floor(F.col("_number") / F.col("_rows"))).alias("batch"),
-        (F.col("_number") % F.col("_rows")).cast("long").alias("slot"), *more)
+        F.format_string("%d-%d-%d", "bucket_length", "_group", F.col("_number") % F.col("_batches")).alias("batch"),
+        F.floor(F.col("_number") / F.col("_batches")).cast("long").alias("slot"), *more)
     empty = dealt.where("length <= 0").select(
         *own, "bucket_length", F.lit(None).cast("string").alias("batch"), F.lit(None).cast("long").alias("slot"), *more)
     return placed.unionByName(empty)

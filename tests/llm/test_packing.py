@@ -37,3 +37,11 @@ def test_every_token_is_packed_once(spark, monkeypatch):
         assert len(members) * members[0]["bucket_length"] <= 640
         assert sorted(r["slot"] for r in members) == list(range(len(members)))
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_copies_of_a_document_go_to_different_batches(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "100L as size", "explode(array(1, 2, 3)) as copy").drop("copy")
+    batches = {}
+    for r in packing.pack(docs, batch_tokens=1000).collect():
+        batches.setdefault(r["doc_id"], set()).add(r["batch"])
+    assert len(batches) == 300 and all(len(b) == 3 for b in batches.values())
