@@ -95,16 +95,43 @@ def _hashed(text: str) -> Column:
     return F.xxhash64("doc_id", text)
 
 
-def plan(docs: DataFrame, cycle: tuple[float, ...], share: float, most: float, text: str) -> tuple[DataFrame, DataFrame]:
-    """The size and hash of every document, and the target, passes and cut of every source."""
+def _same() -> Column:
+    """What rows equal in ``doc_id``, text and source share."""
+    return F.xxhash64("_hash", "source")
+
+
+def _told_apart(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` with a ``_hash`` of its own for each copy of the ``repeated`` ones.
+
+    Copies are numbered from 1 without gaps, so reruns give the same hashes.
+    Each task numbers the copies it has, after those of the tasks before it.
+    """
+    if repeated.isEmpty():
+        return rows
+    marked = rows.withColumn("_same", _same())
+    copies = T.saved(marked.join(repeated, "_same", "left_semi").withColumn("_task", F.spark_partition_id())
+                     .withColumn("_at", F.monotonically_increasing_id()), "mixing-copies")
+    counts = copies.groupBy("_same", "_task").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("_same").orderBy("_task")) - F.col("_n")
+    number = F.row_number().over(Window.partitionBy("_same", "_task").orderBy("_at"))
+    numbered = copies.withColumn("_number", number).join(counts.withColumn("_before", before), ["_same", "_task"])
+    own = numbered.withColumn("_hash", F.xxhash64("_hash", F.col("_before") + F.col("_number")))
+    return marked.join(repeated, "_same", "left_anti").select(*rows.columns).unionByName(own.select(*rows.columns))
+
+
+def plan(docs: DataFrame, cycle: tuple[float, ...], share: float, most: float, text: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The size and hash of every document, the target, passes and cut of every source, and which rows are repeated."""
     rows = T.saved(docs.select("doc_id", "source", T.word_count(F.col(text)).alias("size"), _hashed(text).alias("_hash")),
                    "mixing-sizes")
+    repeated = T.saved(rows.groupBy(_same().alias("_same")).count().where("count > 1").select("_same"), "mixing-repeated")
+    if not repeated.isEmpty():
+        rows = T.saved(_told_apart(rows, repeated), "mixing-rows")
     sources = T.saved(rows.groupBy("source").agg(F.sum("size").alias("source_size")), "mixing-sources")
     sources = T.saved(with_targets(with_weights(sources, cycle), share, most), "mixing-targets")
     passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     sources = sources.withColumn("passes", passes).withColumn(
         "budget", F.col("target") - F.col("passes") * F.col("source_size"))
-    return rows, T.saved(_joined(sources, thresholds(rows, sources)).select("*", "_s.cut").drop("_s"), "mixing-plan")
+    return rows, T.saved(_joined(sources, thresholds(rows, sources)).select("*", "_s.cut").drop("_s"), "mixing-plan"), repeated
 
 
 def _copies() -> Column:
@@ -118,11 +145,11 @@ def mix(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), share: float = 1.
 
     Returns ``doc_id, source, size, source_size, target, taken``: ``taken`` is
     0, ``size`` or, for a document repeated, twice that.  A source's taken
-    words come as near its target as whole documents allow.  Rows equal in
-    ``doc_id`` and text are taken together.  A null text has no words, a null
+    words come as near its target as whole documents allow.  Repeated rows are
+    taken as often as the target asks for.  A null text has no words, a null
     source is a source of its own, and an empty table gives an empty mix.
     """
-    rows, sources = plan(docs, cycle, share, most, text)
+    rows, sources, _ = plan(docs, cycle, share, most, text)
     return _joined(rows, sources).select(
         "doc_id", "source", "size", "_s.source_size", "_s.target", (F.col("size") * _copies()).cast("long").alias("taken"))
 
@@ -130,7 +157,7 @@ def mix(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), share: float = 1.
 def mixed(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
           text: str = "text") -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken."""
-    _, sources = plan(docs, cycle, share, most, text)
+    _, sources, repeated = plan(docs, cycle, share, most, text)
     copies = F.array_repeat(F.lit(0), _copies().cast("int"))
-    return _joined(docs.withColumn("_hash", _hashed(text)), sources).withColumn("_copy", F.explode(copies)).select(
+    return _joined(_told_apart(docs.withColumn("_hash", _hashed(text)), repeated), sources).withColumn("_copy", F.explode(copies)).select(
         *[f"`{c}`" for c in docs.columns])

@@ -55,6 +55,18 @@ def test_the_mix_repeats_rows(many):
     assert mixed.columns == many.columns and Counter(r["doc_id"] for r in mixed.collect()) == want
 
 
+def test_repeated_rows_meet_the_target(spark):
+    rows = [(7, "one text of five words", "a")] * 1000 + [(i, prose(9, i), "b") for i in range(100, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    mix = mixing.mix(docs).collect()
+    copies = [r for r in mix if r["source"] == "a"]
+    assert len(copies) == 1000 and abs(sum(r["taken"] for r in copies) - copies[0]["target"]) <= 2.5
+    assert 0 < copies[0]["target"] % 5000 < 5000
+    again = mixing.mix(docs.repartition(3)).collect()
+    assert sorted((r["doc_id"], r["taken"]) for r in mix) == sorted((r["doc_id"], r["taken"]) for r in again)
+    assert mixing.mixed(docs).where("doc_id = 7").count() == sum(r["taken"] for r in copies) // 5
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = mixing.mix(docs).collect()
