@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlestack import schemas
@@ -156,8 +157,6 @@ def test_snapshots_to_tidy_keeps_stamps_when_one_fails(spark):
 
 
 def test_staging_read_is_strict_and_picks_finished_batches(spark):
-    import pytest
-
     root = tempfile.mkdtemp() + "/landing"
     good = [("b1", "2026-02-10T12:57:21Z", "x", "x", "X", "usd", "2026-02-10T12:00:00Z", "2026-02-10T12:59:59Z",
              1.0, 2.0, 0.5, 1.5, 3.0, 4.0, 5)]
@@ -174,3 +173,13 @@ def test_staging_read_is_strict_and_picks_finished_batches(spark):
         csv.read_staging(spark, f"{root}/two")
     newest = csv.newest_finished_batch(spark, root)
     assert newest.endswith("/two")
+
+
+def test_a_scan_reads_each_file_once_and_keeps_lone_nulls(spark, tmp_path):
+    rows = [("a.csv", "x", None), ("a.csv", None, None), ("b.csv", None, 2.0), ("b.csv", "y", 1.0)]
+    df = spark.createDataFrame(rows, "batch_file string, coin_id string, volume double")
+    tidy = df.select("batch_file", *[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in schemas.TIDY_COLUMNS])
+    scanned = csv.scan_by_header(spark, files.write_legacy_style(tidy, f"{tmp_path}/legacy"))
+    assert _rows(scanned.select("batch_file", "coin_id", F.col("volume").cast("double"))) == _rows(df)
+    plan = scanned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan
