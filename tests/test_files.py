@@ -175,6 +175,22 @@ def test_staging_read_is_strict_and_picks_finished_batches(spark):
     assert newest.endswith("/two")
 
 
+def test_batches_are_files_of_their_own_names(spark, tmp_path):
+    # Made-up names, among them ones that a file can't have or that readers skip.
+    names = ["a.csv", "b", "c/d: 1%2F+é.csv", "_e.csv", ".f", "007", "g.gz"]
+    df = spark.createDataFrame([(n, n) for n in names], "batch_file string, coin_id string")
+    csv.write_batches(df.repartition(3), f"{tmp_path}/new", columns=["coin_id"])
+    files_written = [p for p in (tmp_path / "new").rglob("*.csv") if p.is_file() and not p.name.startswith(".")]
+    assert len(files_written) == len(names) and "a.csv" in {p.name for p in files_written}
+    assert len(list((tmp_path / "new").glob("part=*"))) < len(names)
+    df.write.options(**csv.WRITE_OPTIONS).partitionBy("batch_file").csv(f"{tmp_path}/folders")
+    for folder in ("new", "folders"):
+        back = csv.read_batches(spark, f"{tmp_path}/{folder}", df.select("coin_id").schema)
+        assert _rows(back) == sorted(((n, n) for n in names), key=repr)
+    with pytest.raises(FileExistsError):
+        csv.write_batches(df, f"{tmp_path}/new", columns=["coin_id"])
+
+
 def test_a_scan_reads_each_file_once_and_keeps_lone_nulls(spark, tmp_path):
     rows = [("a.csv", "x", None), ("a.csv", None, None), ("b.csv", None, 2.0), ("b.csv", "y", 1.0)]
     df = spark.createDataFrame(rows, "batch_file string, coin_id string, volume double")
