@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlestack import schemas
+from candlestack import schemas, session
 from candlestack.functions import times
 from candlestack.operators.sizing import broadcast_if_small
 from candlestack.operators.tidy import stamp_readable, stamp_to_iso
@@ -39,7 +39,7 @@ def batch_plans(tidy: DataFrame) -> DataFrame:
 
 def backfill(tidy: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Converted rows of every convertible batch, and the batches left unconverted."""
-    plans = batch_plans(tidy)
+    plans = session.materialize(batch_plans(tidy))  # every use would read all batches again
     rows = tidy.join(broadcast_if_small(plans.where("convertible")), BATCH)
     converted = rows.select(
         BATCH,

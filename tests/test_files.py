@@ -199,3 +199,12 @@ def test_a_scan_reads_each_file_once_and_keeps_lone_nulls(spark, tmp_path):
     assert _rows(scanned.select("batch_file", "coin_id", F.col("volume").cast("double"))) == _rows(df)
     plan = scanned._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1 and "Join" not in plan
+
+
+def test_backfill_reads_the_batches_once_for_its_plans(spark, tmp_path):
+    spark.createDataFrame([("a", "1770724800000")], "batch_file string, open_time string").select("batch_file", *[
+        F.col(c) if c == "open_time" else F.lit(None).cast(t).alias(c) for c, t in schemas.TIDY_COLUMNS]).write.parquet(f"{tmp_path}/tidy")
+    converted, left = BF.backfill(spark.read.parquet(f"{tmp_path}/tidy"))
+    assert [r["open_time"] for r in converted.collect()] == ["2026-02-10T12:00:00Z"]
+    scans = [df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") for df in (converted, left)]
+    assert scans == [1, 0]
