@@ -78,3 +78,12 @@ def test_snapshot_reports(spark):
     assert rows(T.snapshot_coin_mismatch(docs)) == {(3, "b", "a", 1), (3, "b", None, 1)}
     (newest,) = T.newest_candle_values(docs).collect()
     assert (newest["coin_id"], newest["close_price"], newest["snapshot_id"]) == ("a", 3.0, 2)
+
+
+def test_overlap_tasks_grow_with_the_batches(tidy, monkeypatch):
+    expected = rows(B.batch_overlap_report(tidy))
+    monkeypatch.setattr(B, "ROWS_A_TASK", 1)
+    report = B.batch_overlap_report(tidy)
+    assert rows(report) == expected
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("RepartitionByExpression")[1].split("\n")[0].endswith(f", {tidy.count() + 1}")
