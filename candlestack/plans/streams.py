@@ -24,6 +24,8 @@ from candlestack.streaming import responses as SR
 from candlestack.streaming import snapshots as SS
 from candlestack.streaming.epochs import EpochTable
 
+#: The candles that one task asks the exchange for, on average.  Their responses are held in memory together.
+CANDLES_A_TASK = 250_000
 #: A finished candle as delivered.
 FEED = ("coin_slug string, open_time_utc timestamp_ntz, close_time_utc timestamp_ntz, open_price double, high_price double, "
         "low_price double, close_price double, volume double, quote_asset_volume double, number_of_trades bigint")
@@ -89,12 +91,13 @@ def followed_exchange(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     work = session.fresh_folder(spark, "follow-exchange")
     SR.served_candles(SR.together(*(tables.read(spark, root, name) for name in ("kline_payloads", "kline_range_payloads")))
-                      ).write.parquet(f"{work}/exchange")
+                      ).repartitionByRange("coin_slug").sortWithinPartitions("coin_slug").write.parquet(f"{work}/exchange")
     served = spark.read.parquet(f"{work}/exchange")
-    first, last = served.agg(F.min("open_time"), F.max("open_time")).first()
+    first, last, candles = served.agg(F.min("open_time"), F.max("open_time"), F.count("*")).first()
     klines.register(spark)
     coins = [r[0] for r in served.select("coin_slug").distinct().collect()]  # one name per coin, as for a request
-    options = {"coins": json.dumps(coins), "transport": "candles", "candles_path": f"{work}/exchange", "time_scale": "0"}
+    options = {"coins": json.dumps(coins), "transport": "candles", "candles_path": f"{work}/exchange", "time_scale": "0",
+               "partitions": str(max(4, candles // CANDLES_A_TASK + 1))}
     for until in ((first + last) // 2, last + klines.HOUR_MS) if coins else ():
         responses = spark.readStream.format("klines").options(**options, since=str(first), until=str(until)).load()
         table = _committed(responses.withColumn("origin", F.lit(0)), SR.deliver, FEED, work)

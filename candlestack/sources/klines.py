@@ -115,6 +115,7 @@ class CandleTransport:
     """Answers requests for a span of time from stored candles, ``kline`` being one as the exchange writes it."""
 
     def __init__(self, path: str, spans: list[tuple[str, int, int]]):
+        import pyarrow.compute as pc
         import pyarrow.parquet as pq
         from pyarrow import fs
 
@@ -122,13 +123,16 @@ class CandleTransport:
         table = pq.read_table(folder, filesystem=store, filters=[
             ("coin_slug", "in", [s[0] for s in spans]), ("open_time", ">=", min(s[1] for s in spans)),
             ("open_time", "<", max(s[2] for s in spans))])
-        self.candles = {}
-        for row in table.sort_by("open_time").to_pylist():
-            self.candles.setdefault(row["coin_slug"], []).append((row["open_time"], row["kline"]))
+        table = table.sort_by([("coin_slug", "ascending"), ("open_time", "ascending")]).combine_chunks()
+        self.opened, self.klines = table["open_time"].to_numpy(), table["kline"]
+        runs = pc.run_end_encode(table["coin_slug"].combine_chunks())
+        ends = runs.run_ends.to_pylist()
+        self.rows = dict(zip(runs.values.to_pylist(), zip([0, *ends], ends)))
 
     def __call__(self, coin, pair, interval, limit, attempt, startTime, endTime):
-        found = [kline for opened, kline in self.candles.get(coin, ()) if startTime <= opened <= endTime]
-        return 200, f"[{','.join(found[:limit])}]"
+        start, end = self.rows.get(coin, (0, 0))
+        first, last = (start + int(self.opened[start:end].searchsorted(t)) for t in (startTime, endTime + 1))
+        return 200, f"[{','.join(self.klines.slice(first, min(last - first, limit)).to_pylist())}]"
 
 
 class CoinSpans(InputPartition):
@@ -155,8 +159,10 @@ class KlineStreamReader(DataSourceStreamReader):
         return {coin: max(self.since, now // HOUR_MS * HOUR_MS) for coin in self.coins}
 
     def partitions(self, start, end):
-        spans = [(coin, start.get(coin, self.since), last) for coin, last in end.items() if start.get(coin, self.since) < last]
-        return [CoinSpans(spans[i::self.groups]) for i in range(min(self.groups, len(spans)))]
+        """Neighbours by name go together, so that a task finds its coins close to each other in a stored table."""
+        spans = sorted((coin, start.get(coin, self.since), last) for coin, last in end.items() if start.get(coin, self.since) < last)
+        groups = min(self.groups, len(spans))
+        return [CoinSpans(spans[i * len(spans) // groups:(i + 1) * len(spans) // groups]) for i in range(groups)]
 
     def read(self, partition: CoinSpans):
         if self.options.get("transport", "http") == "candles":

@@ -15,7 +15,7 @@ from candlestack.operators import requests
 from candlestack.plans import ingest
 from candlestack.plans.warehouse_load import load_newest_batch
 from candlestack.sources import csv
-from candlestack.sources.klines import attempts, record, register
+from candlestack.sources.klines import KlineStreamReader, attempts, record, register
 from candlestack.sources.warehouse_store import WarehouseStore
 
 GOOD = json.dumps([[1770724800000, "100.50", "110.00", "99.25", "105.75", "12.5", 1770728399999,
@@ -86,3 +86,9 @@ def test_a_stream_of_candles_resumes_where_it_stopped(spark, tmp_path):
 
     for until in (1100, 1100, 2300):
         assert follow(until) == [o for o in opened if o[1] < until]
+
+
+def test_a_task_asks_for_neighbouring_coins():
+    reader = KlineStreamReader({"coins": '["d", "a", "c", "b", "e"]', "since": "0", "until": str(HOUR), "partitions": "2"})
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert [[coin for coin, _, _ in p.spans] for p in parts] == [["a", "b"], ["c", "d", "e"]]
