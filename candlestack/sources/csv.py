@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlestack import schemas
+from candlestack.operators.sizing import file_bytes
 from candlestack.sources import fs, named_files
 
 BATCH = "batch_file"
@@ -29,7 +30,10 @@ WRITE_OPTIONS = {
 }
 # Text that no CSV field holds; an empty unquoted field still reads as null.
 NULL_SENTINEL = "\u0000null\u0000"
-READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "nullValue": NULL_SENTINEL}
+# A small batch needs no buffer of two megabytes, the default for each file.
+READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "nullValue": NULL_SENTINEL, "inputBufferSize": str(1 << 16)}
+# Text that a task reads, in however many files.
+TASK_BYTES = 32 << 20
 # Marker in a folder once a write to it has finished.
 FINISHED_MARKER = "_SUCCESS"
 
@@ -48,17 +52,24 @@ def _file_name(batch: Column) -> Column:
 
 
 def _read_with_names(reader: DataFrameReader, schema: T.StructType, root: str) -> DataFrame:
-    """Rows of CSV files with their batch: from a file's folder if that names one, else from the file's name."""
+    """Rows of CSV files with their batch: from a file's folder if that names one, else from the file's name.
+
+    Spark counts a file as several megabytes at least, so that small batches
+    would make a task for every few of them.  Here tasks go by the size of the text.
+    """
     rows = reader.schema(schema).csv(root)
+    tasks = max(4 * rows.sparkSession.sparkContext.defaultParallelism, file_bytes(rows) // TASK_BYTES)
     if BATCH in rows.columns:  # read again, so that a name of digits stays text
-        return reader.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])).csv(root)
+        return reader.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])).csv(root).coalesce(tasks)
 
     def decoded(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     # Spark gives the name as it stands in a URI, so with percent codes of its own.
-    name = F.regexp_replace(decoded(F.col("_metadata.file_name")), r"%\.csv$", "")
-    return rows.withColumn(BATCH, F.nullif(decoded(name), F.lit("")))
+    file_name = F.col("_metadata.file_name")
+    name = F.regexp_replace(decoded(file_name), r"%\.csv$", "")
+    plain = ~file_name.contains("%")  # as most are; decoding a name takes nearly as long as reading a row
+    return rows.withColumn(BATCH, F.when(plain, file_name).otherwise(F.nullif(decoded(name), F.lit("")))).coalesce(tasks)
 
 
 def write_batches(rows: DataFrame, out_root: str, columns: list[str] | None = None) -> str:

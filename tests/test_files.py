@@ -191,6 +191,22 @@ def test_batches_are_files_of_their_own_names(spark, tmp_path):
         csv.write_batches(df, f"{tmp_path}/new", columns=["coin_id"])
 
 
+def test_many_small_batches_are_read_by_few_tasks(spark, tmp_path):
+    df = spark.range(120).selectExpr("concat('b', id % 40, '.csv') as batch_file", "cast(id as string) as coin_id", "id * 0.5 as volume")
+    small = {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    before = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        csv.write_batches(df, f"{tmp_path}/new", columns=["coin_id", "volume"])
+        back = csv.read_batches(spark, f"{tmp_path}/new", spark.createDataFrame([], "coin_id string, volume double").schema)
+        assert back.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism < 40
+        assert _rows(back) == _rows(df.withColumn("volume", F.col("volume").cast("double")))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_a_scan_reads_each_file_once_and_keeps_lone_nulls(spark, tmp_path):
     rows = [("a.csv", "x", None), ("a.csv", None, None), ("b.csv", None, 2.0), ("b.csv", "y", 1.0)]
     df = spark.createDataFrame(rows, "batch_file string, coin_id string, volume double")
